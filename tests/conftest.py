@@ -64,6 +64,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
         return v
     if hasattr(v, "tolist"):
         v = v.tolist()
@@ -79,7 +81,16 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, "" if x is None else (round(x, 6) if isinstance(x, float) else str(x))) for x in row)
+    def k(x):
+        if x is None:
+            return (0, 0.0, "")
+        if isinstance(x, bool):
+            return (1, float(x), "")
+        if isinstance(x, (int, float)):
+            return (1, round(float(x), 6), "")
+        return (2, 0.0, str(x))
+
+    return tuple(k(x) for x in row)
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9, abs_: float = 1e-9):
@@ -89,14 +100,17 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
     a = sorted((tuple(_norm(v) for v in r) for r in actual.itertuples(index=False)), key=_key)
     e = sorted((tuple(_norm(v) for v in r) for r in expected.itertuples(index=False)), key=_key)
     for ra, re_ in zip(a, e):
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
-                if x is None or y is None:
-                    assert x is None and y is None, (ra, re_)
-                else:
-                    assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_), (ra, re_)
-            else:
-                assert x == y, (ra, re_)
+        assert _close(ra, re_, rel, abs_), (ra, re_)
+
+
+def _close(x, y, rel, abs_) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q, rel, abs_) for p, q in zip(x, y))
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is None and y is None
+        return math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_)
+    return x == y
 
 
 def compare_with_sql(df, con, sql: str, **tol):

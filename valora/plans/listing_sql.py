@@ -84,34 +84,34 @@ sampled_rows AS (
 
 
 
-def coefficient_ctes(model_name: str) -> str:
-    """CTEs ``coef`` (labels), ``coef_intercept`` and ``coef_kitchen`` of one model."""
+def coefficient_ctes(model_name: str, alias: str = "coef") -> str:
+    """CTEs ``<alias>`` (labels), ``<alias>_intercept`` and ``<alias>_kitchen`` of one model."""
     return f"""
-coef AS (
+{alias} AS (
   SELECT DISTINCT feature, category, coefficient FROM model_coefficients
   WHERE model_name = '{model_name}' AND category IS NOT NULL
     AND feature NOT IN ('(intercept)', 'kitchen_area')
 ),
-coef_intercept AS (
+{alias}_intercept AS (
   SELECT coalesce(max(coefficient), 0) AS b FROM model_coefficients
   WHERE model_name = '{model_name}' AND feature = '(intercept)'
 ),
-coef_kitchen AS (
+{alias}_kitchen AS (
   SELECT coalesce(max(coefficient), 0) AS w FROM model_coefficients
   WHERE model_name = '{model_name}' AND feature = 'kitchen_area'
 )"""
 
 
-def scored_sql(source: str, cols: str = "*") -> str:
+def scored_sql(source: str, cols: str = "*", alias: str = "coef") -> str:
     """SELECT scoring ``source`` (with the six label columns and kitchen_area) using the coef CTEs."""
     feats = ["building_type", "object_type", "rooms_label", "level_group", "levels_group", "open_kitchen"]
     joins = "\n".join(
-        f"  LEFT JOIN coef c{i} ON c{i}.feature = '{f}' AND c{i}.category = s.{f}"
+        f"  LEFT JOIN {alias} c{i} ON c{i}.feature = '{f}' AND c{i}.category = s.{f}"
         for i, f in enumerate(feats)
     )
     terms = " + ".join(f"coalesce(c{i}.coefficient, 0)" for i in range(len(feats)))
     return f"""
-  SELECT {cols}, (SELECT b FROM coef_intercept) + {terms}
-         + (SELECT w FROM coef_kitchen) * s.kitchen_area AS log_prediction
+  SELECT {cols}, (SELECT b FROM {alias}_intercept) + {terms}
+         + (SELECT w FROM {alias}_kitchen) * s.kitchen_area AS log_prediction
   FROM {source} s
 {joins}"""
