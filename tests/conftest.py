@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -77,6 +78,8 @@ def _norm(v):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
@@ -88,7 +91,7 @@ def _key(row):
             return (1, float(x), "")
         if isinstance(x, (int, float)):
             return (1, round(float(x), 6), "")
-        return (2, 0.0, str(x))
+        return (2, 0.0, str(x))  # dates, texts and arrays sort by their text
 
     return tuple(k(x) for x in row)
 
