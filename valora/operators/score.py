@@ -28,6 +28,19 @@ class LinearModel:
     kitchen_weight: float = 0.0
     weights: dict = field(default_factory=dict)  # feature -> {label: weight}
 
+    @classmethod
+    def from_rows(cls, name: str, rows) -> "LinearModel":
+        """Build from (model_name, feature, category, coefficient) tuples of one model."""
+        m = cls(name)
+        for _, feature, category, coef in rows:
+            if feature == spec.INTERCEPT_FEATURE:
+                m.intercept = coef
+            elif feature == spec.NUMERIC_FEATURE:
+                m.kitchen_weight = coef
+            elif category is not None:
+                m.weights.setdefault(feature, {})[category] = coef
+        return m
+
     def label_weight(self, feature: str, label: Column) -> Column:
         table = self.weights.get(feature)
         if not table:
