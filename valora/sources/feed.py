@@ -109,14 +109,16 @@ def headers(feed: DataFrame) -> DataFrame:
     )
 
 
-def classify(feed: DataFrame) -> DataFrame:
+def classify(feed: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
     """Every data line (after line 1) with its kind (blank, field_count, bad_listing_id, row) and parsed cells.
 
-    The work is staged in three projections (split, clean, parse) so each cell
+    ``header_lines`` supplies the header rows when they are kept apart from
+    the lines, as in a stream.  The work is staged in three projections (split, clean, parse) so each cell
     expression is computed once and the generated code stays compact.
     """
     lines = feed.filter(F.col("line_no") > 1)
-    joined = join_small(lines, headers(feed), "file_name", "left")
+    hdr = headers(feed if header_lines is None else header_lines)
+    joined = join_small(lines, hdr, "file_name", "left")
     text = F.regexp_replace("line", "\r$", "")
     split_ = joined.select(
         "file_name",
@@ -131,7 +133,7 @@ def classify(feed: DataFrame) -> DataFrame:
 
     def cell(f: str) -> Column:
         pos = F.col(f"_pos_{f}")
-        return F.when(pos > 0, clean_cell(F.element_at(F.col("_cells"), pos)))
+        return F.when(pos > 0, clean_cell(F.try_element_at(F.col("_cells"), pos)))
 
     base = ["file_name", "line_no", "received_at", "line", "header_fields", "_text", "_cells"]
     raw = split_.select(*base, *[cell(f).alias(f"_r_{f}") for f in spec.FEED_FIELDS])
