@@ -16,12 +16,13 @@ from valora import spec
 from valora.functions import labels, rules
 from valora.functions import requests as jr
 from valora.operators.score import LinearModel
+from valora.session import spread
 
 
 def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the parsed request fields (``_rq_*`` columns) next to the input columns."""
     v = jr.parse(F.col(payload))
-    return df.withColumn("_rq_v", v).select(
+    return spread(df).withColumn("_rq_v", v).select(
         "*",
         jr.is_object(F.col("_rq_v")).alias("_rq_well_formed"),
         *[jr.has_key(F.col("_rq_v"), k).alias(f"_rq_has_{k}") for k in spec.REQUIRED_KEYS],
