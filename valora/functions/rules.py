@@ -27,6 +27,24 @@ def floor_ok(level: Column, levels: Column) -> Column:
     return level <= levels
 
 
+def consistent_filter(area: Column, kitchen_area: Column, level: Column, levels: Column) -> Column:
+    """The four consistency rules as a plain conjunction, for filters.
+
+    A filter drops rows whose predicate is null, so no null guard is needed,
+    and the simple comparisons (``area > 10``, ``kitchen_area >= 0``, not-null
+    checks) reach the Parquet scan as pushed filters.
+    """
+    return (
+        is_finite(area) & is_finite(kitchen_area) & is_finite(level) & is_finite(levels)
+        & area_ok(area) & (kitchen_area >= 0) & (kitchen_area < area) & floor_ok(level, levels)
+    )
+
+
+def priced_filter(price: Column, area: Column, band=spec.PRICE_M2_BAND) -> Column:
+    """Price rules as a plain conjunction, for filters."""
+    return (price > 0) & in_price_band(unit_price(price, area), band)
+
+
 def consistent(area: Column, kitchen_area: Column, level: Column, levels: Column) -> Column:
     """The four consistency rules; false (never null) when a value is missing or not finite."""
     present = is_finite(area) & is_finite(kitchen_area) & is_finite(level) & is_finite(levels)

@@ -55,13 +55,13 @@ def label_columns(df: DataFrame, profile: spec.Profile = spec.CONSISTENT) -> dic
 def consistent_rows(df: DataFrame) -> DataFrame:
     """Rows passing the four consistency rules (no price used)."""
     return df.filter(
-        rules.consistent(F.col("area"), F.col("kitchen_area"), F.col("level"), F.col("levels"))
+        rules.consistent_filter(F.col("area"), F.col("kitchen_area"), F.col("level"), F.col("levels"))
     )
 
 
 def priced_rows(df: DataFrame, band=spec.PRICE_M2_BAND) -> DataFrame:
     """Rows passing every rule of the training table, price rules included."""
-    return consistent_rows(df).filter(rules.priced(F.col("price"), F.col("area"), band))
+    return consistent_rows(df).filter(rules.priced_filter(F.col("price"), F.col("area"), band))
 
 
 def prepare_labelled(
