@@ -15,7 +15,15 @@ from valora.sources.tables import LISTINGS_DDL
 
 def read_listings_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     """Listings from CSV files, typed by the declared listing schema; absent columns are null."""
-    raw = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("sep", sep)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .csv(path)
+    )
     present = {c.strip().lower(): c for c in raw.columns}
     cols = []
     for item in LISTINGS_DDL.split(", "):
