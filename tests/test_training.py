@@ -22,6 +22,7 @@ CASES = [
     ("request_category_drift", T.request_category_drift, T.REQUEST_CATEGORY_DRIFT_SQL),
     ("population_stability_index", T.population_stability_index, T.POPULATION_STABILITY_INDEX_SQL),
     ("validation_parity_check", T.validation_parity_check, T.VALIDATION_PARITY_CHECK_SQL),
+    ("feature_parity_check", T.feature_parity_check, T.FEATURE_PARITY_CHECK_SQL),
 ]
 
 

@@ -13,7 +13,7 @@ from valora.functions import labels as L
 from valora.functions import rules
 from valora.operators import encode, fit, prepare, score, split
 from valora.operators import requests as rq
-from valora.plans.listing_sql import SAMPLED_TRAINING_ROWS_CTE, TRAINING_ROWS_CTE
+from valora.plans.listing_sql import PRICED_LISTINGS_CTE, SAMPLED_TRAINING_ROWS_CTE
 from valora.plans.requests import REQUEST_INPUTS_CTE
 from valora.sources import listing_csv, tables
 
@@ -347,3 +347,28 @@ FROM flat_listings
 WHERE area IS NOT NULL AND kitchen_area IS NOT NULL AND level IS NOT NULL AND levels IS NOT NULL
 GROUP BY 1, 2
 """
+
+FEATURE_PARITY_CHECK_SQL = f"""
+WITH {PRICED_LISTINGS_CTE},
+scoring AS (
+  SELECT material AS s_building_type, market AS s_object_type, rooms_label AS s_rooms_label,
+         level_group AS s_level_group, levels_group AS s_levels_group, open_kitchen AS s_open_kitchen,
+         material, market, bt_market, ot_material, rooms_label, level_group, levels_group, open_kitchen
+  FROM priced_listings
+),
+per_profile AS (
+  SELECT 'consistent' AS profile, material AS building_type, market AS object_type, * EXCLUDE (material, market, bt_market, ot_material)
+  FROM scoring
+  UNION ALL
+  SELECT 'as_trained', bt_market, ot_material, * EXCLUDE (material, market, bt_market, ot_material)
+  FROM scoring
+)
+SELECT profile, feature, count(*) AS rows, count(*) FILTER (WHERE mismatch) AS mismatches FROM (
+  SELECT profile, 'building_type' AS feature, building_type IS DISTINCT FROM s_building_type AS mismatch FROM per_profile
+  UNION ALL SELECT profile, 'object_type', object_type IS DISTINCT FROM s_object_type FROM per_profile
+  UNION ALL SELECT profile, 'rooms_label', rooms_label IS DISTINCT FROM s_rooms_label FROM per_profile
+  UNION ALL SELECT profile, 'level_group', level_group IS DISTINCT FROM s_level_group FROM per_profile
+  UNION ALL SELECT profile, 'levels_group', levels_group IS DISTINCT FROM s_levels_group FROM per_profile
+  UNION ALL SELECT profile, 'open_kitchen', open_kitchen IS DISTINCT FROM s_open_kitchen FROM per_profile
+) GROUP BY profile, feature
+"""
