@@ -127,3 +127,31 @@ def test_feature_parity(spark):
     for f in spec.CATEGORICAL_FEATURES:
         assert res[("consistent", f)]["mismatches"] == 0
     assert res[("as_trained", "building_type")]["mismatches"] == res[("as_trained", "building_type")]["rows"]
+
+
+def test_training_job_writes_metrics_and_model(spark, scratch_dir):
+    import json
+    folder = table_dir("sf0.001")
+    metrics_path = os.path.join(scratch_dir, "metrics")
+    model_path = os.path.join(scratch_dir, "model")
+    out = {r["sample"]: r for r in T.training_job(spark, os.path.join(folder, "flat_listings.parquet"), metrics_path, model_path).collect()}
+    part = [f for f in os.listdir(metrics_path) if f.endswith(".json")][0]
+    with open(os.path.join(metrics_path, part), encoding="utf-8") as fh:
+        doc = json.loads(fh.read())
+    assert set(doc["rmse"]) == set(out)
+    for k in out:
+        assert math.isclose(doc["rmse"][k], out[k]["rmse"], rel_tol=1e-12)
+    assert fit.load_signature(spark, model_path) == fit.DEFAULT_SIGNATURE
+    assert fit.load_pipeline(model_path) is not None
+
+
+def test_split_share_and_stability(spark):
+    folder = table_dir("sf0.1")
+    s = T.train_test_split(spark, folder)
+    per_listing = s.groupBy("listing_id").agg(F.count_distinct("sample").alias("n"), F.first("sample").alias("sample"))
+    assert per_listing.filter("n > 1").count() == 0
+    n = per_listing.count()
+    share = per_listing.filter("sample = 'train'").count() / n
+    assert (abs(share - 0.7) <= 0.01) if n >= 10000 else (abs(share - 0.7) <= 0.05)
+    again = T.train_test_split(spark, folder).repartition(7)
+    assert again.exceptAll(s).count() == 0

@@ -112,7 +112,11 @@ def group_percentile(
         F.max(F.when(F.col("_which") == 0, F.col("_x"))).alias("_x0"),
         F.max(F.when(F.col("_which") == 1, F.col("_x"))).alias("_x1"),
     )
-    return out.select(*keys, (F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0"))).alias(name))
+    result = checkpoint(
+        out.select(*keys, (F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0"))).alias(name))
+    )
+    base.unpersist()
+    return result
 
 
 def with_group_percentile(df: DataFrame, summary: DataFrame, keys: list[str], value: str, p: float, name: str) -> DataFrame:

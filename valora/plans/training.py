@@ -15,6 +15,7 @@ from valora.operators import encode, fit, prepare, score, split
 from valora.operators import requests as rq
 from valora.plans.listing_sql import PRICED_LISTINGS_CTE, SAMPLED_TRAINING_ROWS_CTE
 from valora.plans.requests import REQUEST_INPUTS_CTE
+from valora.session import checkpoint
 from valora.sources import listing_csv, tables
 
 PARAMS = spec.ModelParams()
@@ -62,17 +63,24 @@ def elastic_net_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _train_and_evaluate(spark, rows: DataFrame, params=PARAMS, model_name="flat_value_fit"):
-    """Fit on the train sample of prepared ``rows``; return (pipeline, coefficient model, metrics)."""
+    """Fit on the train sample of prepared ``rows``; return (pipeline, coefficient model, metrics).
+
+    The prepared rows are computed once and cached for the fit and the
+    evaluation; the small metrics table is checkpointed before the cache is
+    released.
+    """
     sampled = _with_sample(rows, params).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit.fit(sampled.filter(F.col("sample") == "train"), params)
     linear = score.LinearModel.from_rows(model_name, fit.coefficient_rows(model, model_name))
     scored = sampled.withColumn("prediction", linear.log_score(score.feature_cols(sampled)))
-    return sampled, model, linear, fit.rmse_by_sample(scored)
+    metrics = checkpoint(fit.rmse_by_sample(scored))
+    sampled.unpersist()
+    return model, linear, metrics
 
 
 def train_valuation_model(spark: SparkSession, folder: str, profile: str = "consistent") -> DataFrame:
     """Train on listings and report (sample, rows, rmse) on the log scale for train and test."""
-    _, _, _, metrics = _train_and_evaluate(spark, _prepared(spark, folder, profile))
+    _, _, metrics = _train_and_evaluate(spark, _prepared(spark, folder, profile))
     return metrics
 
 
@@ -110,18 +118,16 @@ def training_job(
         else spark.read.schema(tables.LISTINGS_DDL).parquet(listings_path)
     )
     prepared = prepare.prepare_labelled(raw)
-    sampled, model, _, metrics = _train_and_evaluate(spark, prepared, params, model_name)
-    metrics = metrics.cache()
+    model, _, metrics = _train_and_evaluate(spark, prepared, params, model_name)
     rmse_map = F.map_from_entries(F.collect_list(F.struct("sample", "rmse")))
     save_metrics(metrics.groupBy().agg(rmse_map.alias("value")).select(F.lit("rmse").alias("metric"), "value"), metrics_path)
     fit.save_model(spark, model, model_path, model_name)
-    sampled.unpersist()
     return metrics
 
 
 def train_then_score_requests(spark: SparkSession, folder: str, model_name: str = "flat_value_fit") -> DataFrame:
     """Train on listings, then answer every stored request with the freshly trained model."""
-    _, _, linear, _ = _train_and_evaluate(spark, _prepared(spark, folder), PARAMS, model_name)
+    _, linear, _ = _train_and_evaluate(spark, _prepared(spark, folder), PARAMS, model_name)
     return rq.score_requests(tables.requests(spark, folder), linear)
 
 
