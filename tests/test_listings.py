@@ -41,3 +41,25 @@ def test_odd_tables_run(spark):
     folder = table_dir("odd")
     for _, job, _ in CASES[:-1]:
         job(spark, folder).count()
+
+
+def test_price_history_splits_hot_listings(spark, duck_sf001):
+    """Cutting every listing into time ranges gives the same history as ranking each whole listing."""
+    compare_with_sql(Q.listing_price_history(spark, table_dir("sf0.01"), hot_rows=2), duck_sf001, Q.LISTING_PRICE_HISTORY_SQL)
+
+
+def test_price_history_one_hot_listing(spark):
+    import datetime
+    from valora.operators import versions
+    base = datetime.datetime(2020, 1, 1)
+    # made-up history: one listing with many versions, some sharing a time, one without a price
+    rows = [(1, base + datetime.timedelta(hours=i // 3), None if i == 7 else 1000 + (i * 37) % 101) for i in range(600)]
+    rows += [(2, base, 5), (2, base + datetime.timedelta(days=3), 4)]
+    df = spark.createDataFrame(rows, "listing_id long, ingested_at timestamp_ntz, price long")
+    split = versions.price_history(df, hot_rows=50, splits=16).orderBy("listing_id", "version_no").collect()
+    whole = versions.price_history(df, hot_rows=10**9).orderBy("listing_id", "version_no").collect()
+    def key(r):
+        return (r["listing_id"], r["version_no"], r["ingested_at"], r["price"], r["prev_price"], r["_prev_at"])
+
+    assert [key(r) for r in split] == [key(r) for r in whole]
+    assert [r["version_no"] for r in split if r["listing_id"] == 1] == list(range(1, 601))

@@ -23,5 +23,9 @@ def whole_days_between(later: Column, earlier: Column) -> Column:
     return F.floor(micros_between(later, earlier) / (DAY_SECONDS * 1_000_000)).cast("int")
 
 
+def epoch_micros(ts: Column) -> Column:
+    return micros_between(ts, F.expr(_EPOCH))
+
+
 def epoch_seconds(ts: Column) -> Column:
     return micros_between(ts, F.expr(_EPOCH)) / 1_000_000

@@ -7,9 +7,10 @@ being gathered whole into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from valora.functions.times import epoch_micros
 from valora.sources.tables import LISTING_COLUMNS
 
 
@@ -43,3 +44,60 @@ def exact_duplicates(df: DataFrame) -> DataFrame:
         .filter(F.col("copies") >= 2)
         .select("listing_id", "ingested_at", "copies")
     )
+
+
+HOT_LISTING_ROWS = 1_000_000
+HOT_SPLITS = 64
+
+
+def price_history(rows: DataFrame, hot_rows: int = HOT_LISTING_ROWS, splits: int = HOT_SPLITS) -> DataFrame:
+    """Versions of listings with at least two rows, numbered in time order with the previous price.
+
+    ``rows`` holds ``listing_id, ingested_at, price`` (one row per distinct
+    listing row).  Versions are ordered by ingestion time, then price with
+    nulls first.  A listing with more than ``hot_rows`` versions is cut into
+    up to ``splits`` time ranges at approximate quantiles, so its ranking is
+    shared by many tasks; the ranges are then stitched with per-range row
+    offsets and the last row of the range before.
+    """
+    counts = rows.groupBy("listing_id").agg(F.count("*").alias("_n")).filter(F.col("_n") >= 2)
+    hot = counts.filter(F.col("_n") > hot_rows).select("listing_id")
+    fractions = [i / splits for i in range(1, splits)]
+    splitters = (
+        rows.join(hot, "listing_id", "left_semi")
+        .groupBy("listing_id")
+        .agg(F.percentile_approx(epoch_micros(F.col("ingested_at")), fractions, 10000).alias("_cuts"))
+    )
+    keyed = rows.join(counts.select("listing_id"), "listing_id", "left_semi").join(splitters, "listing_id", "left")
+    ts = epoch_micros(F.col("ingested_at"))
+    keyed = keyed.withColumn(
+        "_b", F.coalesce(F.size(F.filter(F.array_distinct("_cuts"), lambda c: c <= ts)), F.lit(0))
+    ).drop("_cuts")
+
+    order = Window.partitionBy("listing_id", "_b").orderBy(F.col("ingested_at"), F.col("price").asc_nulls_first())
+    local = (
+        keyed.withColumn("_r", F.row_number().over(order))
+        .withColumn("_prev_price", F.lag("price").over(order))
+        .withColumn("_prev_at", F.lag("ingested_at").over(order))
+    )
+    last_key = F.struct(F.col("ingested_at"), F.col("price").isNotNull(), F.col("price"))
+    ranges = local.groupBy("listing_id", "_b").agg(
+        F.count("*").alias("_c"), F.max_by(F.struct("price", "ingested_at"), last_key).alias("_last")
+    )
+    w = Window.partitionBy("listing_id").orderBy("_b")
+    ranges = ranges.select(
+        "listing_id",
+        "_b",
+        F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(w).alias("_before"),
+    )
+    joined = local.join(ranges, ["listing_id", "_b"])
+    first = F.col("_r") == 1
+    return joined.select(
+        "listing_id",
+        (F.col("_r") + F.col("_offset")).cast("int").alias("version_no"),
+        "ingested_at",
+        "price",
+        F.when(first, F.col("_before.price")).otherwise(F.col("_prev_price")).alias("prev_price"),
+        F.when(first, F.col("_before.ingested_at")).otherwise(F.col("_prev_at")).alias("_prev_at"),
+    )

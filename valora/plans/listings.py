@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valora.functions.times import epoch_seconds, seconds_between, whole_days_between
@@ -24,19 +24,10 @@ def exact_duplicate_listings(spark: SparkSession, folder: str) -> DataFrame:
     return versions.exact_duplicates(tables.listings(spark, folder))
 
 
-def listing_price_history(spark: SparkSession, folder: str) -> DataFrame:
+def listing_price_history(spark: SparkSession, folder: str, hot_rows: int = versions.HOT_LISTING_ROWS) -> DataFrame:
     """Each version of listings with at least two distinct rows, with the change from the previous version."""
-    distinct_rows = tables.listings(spark, folder).distinct()
-    by_listing = Window.partitionBy("listing_id")
-    order = by_listing.orderBy(F.col("ingested_at"), F.col("price").asc_nulls_first())
-    hist = (
-        distinct_rows.select("listing_id", "ingested_at", "price")
-        .withColumn("_n", F.count("*").over(by_listing))
-        .filter(F.col("_n") >= 2)
-        .withColumn("version_no", F.row_number().over(order).cast("int"))
-        .withColumn("prev_price", F.lag("price").over(order))
-        .withColumn("_prev_at", F.lag("ingested_at").over(order))
-    )
+    distinct_rows = tables.listings(spark, folder).distinct().select("listing_id", "ingested_at", "price")
+    hist = versions.price_history(distinct_rows, hot_rows=hot_rows)
     return hist.select(
         "listing_id",
         "version_no",
