@@ -8,6 +8,7 @@ as pushed filters; the cross-column rules are evaluated right above it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,15 @@ UNLABELLED_COLUMNS = [
 
 
 def label_columns(df: DataFrame, profile: spec.Profile = spec.CONSISTENT) -> dict:
-    return labels.feature_columns(
+    """The six label expressions of listing columns under ``profile``."""
+    return dict(_listing_labels(profile.name))
+
+
+@lru_cache(maxsize=None)
+def _listing_labels(profile_name: str) -> tuple:
+    # built once per process: the expressions name columns and are reused by every plan
+    profile = spec.PROFILES[profile_name]
+    return tuple(labels.feature_columns(
         building_type=F.col("building_type"),
         object_type=F.col("object_type"),
         rooms=F.col("rooms"),
@@ -49,7 +58,7 @@ def label_columns(df: DataFrame, profile: spec.Profile = spec.CONSISTENT) -> dic
         levels=F.col("levels"),
         kitchen_area=F.col("kitchen_area"),
         profile=profile,
-    )
+    ).items())
 
 
 def consistent_rows(df: DataFrame) -> DataFrame:

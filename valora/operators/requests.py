@@ -9,6 +9,8 @@ no join and no Python per row.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,6 +105,13 @@ def error_message(kind: Column) -> Column:
 
 def request_features(profile: spec.Profile = spec.CONSISTENT) -> dict:
     """The six labels and kitchen area of a parsed request, with the listing definitions."""
+    return dict(_request_features(profile.name))
+
+
+@lru_cache(maxsize=None)
+def _request_features(profile_name: str) -> tuple:
+    # built once per process: the expressions name columns and are reused by every plan
+    profile = spec.PROFILES[profile_name]
     feats = labels.feature_columns(
         building_type=F.col("_rq_building_type"),
         object_type=F.col("_rq_object_type"),
@@ -113,7 +122,7 @@ def request_features(profile: spec.Profile = spec.CONSISTENT) -> dict:
         profile=profile,
     )
     feats[spec.NUMERIC_FEATURE] = F.col("_rq_kitchen_area")
-    return feats
+    return tuple(feats.items())
 
 
 def check_keys(df: DataFrame, keep=("request_id", "received_at")) -> DataFrame:

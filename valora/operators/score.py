@@ -77,15 +77,11 @@ def load_models(coefficients: DataFrame, names: list[str] | None = None) -> dict
     df = coefficients
     if names is not None:
         df = df.filter(F.col("model_name").isin(names))
-    rows = (
-        df.select("model_name", "feature", "category", "coefficient")
-        .distinct()
-        .limit(MAX_MODEL_ROWS + 1)
-        .collect()
-    )
+    rows = df.select("model_name", "feature", "category", "coefficient").limit(MAX_MODEL_ROWS + 1).collect()
     if len(rows) > MAX_MODEL_ROWS:
         raise ValueError(f"coefficient table exceeds {MAX_MODEL_ROWS} rows")
     models: dict[str, LinearModel] = {}
+    # repeated rows are copies of one coefficient, so the last one read stands for all
     for r in rows:
         m = models.setdefault(r["model_name"], LinearModel(r["model_name"]))
         if r["feature"] == spec.INTERCEPT_FEATURE:
