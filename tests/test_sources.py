@@ -18,3 +18,24 @@ def test_listing_csv_binds_by_name_and_nulls_bad_cells(spark, scratch_dir):
     assert rows[1]["price"] == 4250000 and rows[1]["area"] == 42.5 and rows[1]["rooms"] == 3
     assert rows[2]["price"] is None and rows[2]["area"] is None and rows[2]["rooms"] is None
     assert rows[1]["level"] is None  # absent from the header
+
+
+def test_tolerant_parquet_reader_nulls_mistyped_values(spark, scratch_dir):
+    from valora.sources import tables
+
+    path = os.path.join(scratch_dir, "listings")
+    # made-up rows with area stored as text and no price column
+    spark.createDataFrame([(1, "42.5"), (2, "big")], "listing_id long, AREA string").write.parquet(path)
+    rows = {r["listing_id"]: r for r in tables.read_listings_tolerant(spark, path).collect()}
+    assert rows[1]["area"] == 42.5 and rows[2]["area"] is None and rows[1]["price"] is None
+
+
+def test_prepare_job_splits_rows(spark, scratch_dir):
+    from tests.conftest import table_dir
+    from valora.plans import preparation
+
+    folder = table_dir("sf0.001")
+    preparation.prepare_job(spark, os.path.join(folder, "flat_listings.parquet"), scratch_dir)
+    prepared = spark.read.parquet(os.path.join(scratch_dir, "prepared")).count()
+    quarantined = spark.read.parquet(os.path.join(scratch_dir, "quarantine")).count()
+    assert prepared + quarantined == spark.read.parquet(os.path.join(folder, "flat_listings.parquet")).count()

@@ -26,6 +26,17 @@ def prepare_unlabelled_listings(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.prepare_unlabelled(tables.listings(spark, folder))
 
 
+def prepare_job(spark: SparkSession, listings_path: str, out_dir: str, profile: str = "consistent") -> None:
+    """Write the training table and, next to it, the quarantine of the rows it drops."""
+    import os
+
+    listings = tables.read_listings_tolerant(spark, listings_path)
+    prepare.prepare_labelled(listings, spec.PROFILES[profile]).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "prepared")
+    )
+    prepare.quarantine(listings).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+
+
 def listing_rule_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking each cleaning rule, and rows passing all of them."""
     return prepare.rule_failure_counts(tables.listings(spark, folder))

@@ -115,7 +115,7 @@ def training_job(
     raw = (
         listing_csv.read_listings_csv(spark, listings_path)
         if input_format == "csv"
-        else spark.read.schema(tables.LISTINGS_DDL).parquet(listings_path)
+        else tables.read_listings_tolerant(spark, listings_path)
     )
     prepared = prepare.prepare_labelled(raw)
     model, _, metrics = _train_and_evaluate(spark, prepared, params, model_name)

@@ -68,3 +68,22 @@ def regions(spark: SparkSession, folder: str) -> DataFrame:
 
 def coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "model_coefficients")
+
+
+def read_listings_tolerant(spark: SparkSession, path: str) -> DataFrame:
+    """Listings from Parquet files of any physical types, bound by column name.
+
+    Each declared column is converted with ``try_cast``, so a value that does
+    not fit its type (text in a number column, say) becomes null instead of
+    failing the job; columns the files lack are null.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(path)
+    present = {c.lower(): c for c in raw.columns}
+    cols = []
+    for item in LISTINGS_DDL.split(", "):
+        name, dtype = item.split()
+        src = present.get(name)
+        cols.append((F.col(f"`{src}`").try_cast(dtype) if src else F.lit(None).cast(dtype)).alias(name))
+    return raw.select(*cols)
