@@ -127,15 +127,16 @@ def classify(feed: DataFrame, header_lines: DataFrame | None = None) -> DataFram
         "line",
         "header_fields",
         text.alias("_text"),
-        F.split(text, ";", -1).alias("_cells"),
+        F.transform(F.split(text, ";", -1), clean_cell).alias("_clean"),
+        F.size(F.split(text, ";", -1)).alias("_fields"),
         *[F.col(f"_pos_{f}") for f in spec.FEED_FIELDS],
     )
 
     def cell(f: str) -> Column:
         pos = F.col(f"_pos_{f}")
-        return F.when(pos > 0, clean_cell(F.try_element_at(F.col("_cells"), pos)))
+        return F.when(pos > 0, F.try_element_at(F.col("_clean"), pos))
 
-    base = ["file_name", "line_no", "received_at", "line", "header_fields", "_text", "_cells"]
+    base = ["file_name", "line_no", "received_at", "line", "header_fields", "_text", "_fields"]
     raw = split_.select(*base, *[cell(f).alias(f"_r_{f}") for f in spec.FEED_FIELDS])
     parsed = raw.select(
         *base,
@@ -144,7 +145,7 @@ def classify(feed: DataFrame, header_lines: DataFrame | None = None) -> DataFram
     )
     kind = (
         F.when(strip_ws(F.col("_text")) == "", "blank")
-        .when(F.col("header_fields").isNull() | (F.size("_cells") != F.col("header_fields")), "field_count")
+        .when(F.col("header_fields").isNull() | (F.col("_fields") != F.col("header_fields")), "field_count")
         .when(F.col("_p_listing_id").isNull(), "bad_listing_id")
         .otherwise("row")
     )
