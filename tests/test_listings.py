@@ -63,3 +63,22 @@ def test_price_history_one_hot_listing(spark):
 
     assert [key(r) for r in split] == [key(r) for r in whole]
     assert [r["version_no"] for r in split if r["listing_id"] == 1] == list(range(1, 601))
+
+
+def test_hot_listing_is_ranked_by_many_tasks(spark):
+    import datetime
+    from pyspark.sql import functions as F
+    from valora.operators import versions
+    base = datetime.datetime(2020, 1, 1)
+    # made-up history of one listing with many versions
+    df = spark.range(4000).select(
+        (F.col("id") - F.col("id") + 1).alias("listing_id"),
+        (F.lit(base) + F.make_interval(mins=F.col("id").cast("int"))).cast("timestamp_ntz").alias("ingested_at"),
+        (F.col("id") % 97).alias("price"),
+    )
+    hist = versions.price_history(df, hot_rows=100, splits=8)
+    hist.write.format("noop").mode("overwrite").save()
+    plan = hist._jdf.queryExecution().executedPlan().toString()
+    import re
+    assert re.search(r"hashpartitioning\(listing_id#\d+L?, _b#\d+", plan)
+    assert sorted(r[0] for r in hist.select("version_no").collect()) == list(range(1, 4001))
