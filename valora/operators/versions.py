@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valora.functions.times import epoch_micros
-from valora.session import join_small
+from valora.session import BROADCAST_ROW_LIMIT, checkpoint, join_small
 from valora.sources.tables import LISTING_COLUMNS
 
 
@@ -56,56 +56,50 @@ def price_history(rows: DataFrame, hot_rows: int = HOT_LISTING_ROWS, splits: int
 
     ``rows`` holds ``listing_id, ingested_at, price`` (one row per distinct
     listing row).  Versions are ordered by ingestion time, then price with
-    nulls first.  Ordinary listings are ranked by a window per listing.  A
-    listing with more than ``hot_rows`` versions is cut into up to ``splits``
-    time ranges at approximate quantiles and explicitly repartitioned by
-    (listing, range), so its ranking is shared by many tasks; the ranges are
-    then stitched with per-range row offsets and the last row of the range
-    before.  Returns ``listing_id, version_no, ingested_at, price,
-    prev_price, _prev_at``.
+    nulls first.
+
+    A listing with more than ``hot_rows`` versions is cut into up to
+    ``splits`` time ranges at approximate quantiles (a small table, one row
+    per such listing, computed first).  All rows are then partitioned by
+    (listing, range) and ranked within their range, so no listing is ranked
+    whole in one task; ranges after the first are stitched with per-range row
+    offsets and the last row of the range before, which only hot listings
+    have.  Returns ``listing_id, version_no, ingested_at, price, prev_price,
+    _prev_at``.
     """
-    counts = rows.groupBy("listing_id").agg(F.count("*").alias("_n")).filter(F.col("_n") >= 2)
+    # hot listings: one aggregation of counts, kept as a small checkpointed table
+    hot = checkpoint(rows.groupBy("listing_id").agg(F.count("*").alias("_n")).filter(F.col("_n") > hot_rows).select("listing_id"))
     fractions = [i / splits for i in range(1, splits)]
-    splitters = (
-        counts.filter(F.col("_n") > hot_rows)
-        .select("listing_id")
-        .join(rows, "listing_id")
+    splitters = checkpoint(
+        join_small(rows, hot, "listing_id", "left_semi")
         .groupBy("listing_id")
         .agg(F.percentile_approx(epoch_micros(F.col("ingested_at")), fractions, 10000).alias("_cuts"))
     )
-    kept = rows.join(counts.select("listing_id"), "listing_id", "left_semi")
-    marked = join_small(kept, splitters, "listing_id", "left")
-    out_cols = ["listing_id", "version_no", "ingested_at", "price", "prev_price", "_prev_at"]
+    n_hot = splitters.count()
 
-    def ordered(*keys):
-        return Window.partitionBy(*keys).orderBy(F.col("ingested_at"), F.col("price").asc_nulls_first())
-
-    w = ordered("listing_id")
-    normal = marked.filter(F.col("_cuts").isNull()).select(
+    ts = epoch_micros(F.col("ingested_at"))
+    marked = join_small(rows, splitters, "listing_id", "left").select(
         "listing_id",
-        F.row_number().over(w).cast("int").alias("version_no"),
         "ingested_at",
         "price",
-        F.lag("price").over(w).alias("prev_price"),
-        F.lag("ingested_at").over(w).alias("_prev_at"),
-    )
-
-    ts = epoch_micros(F.col("ingested_at"))
-    hot = (
-        marked.filter(F.col("_cuts").isNotNull())
-        .withColumn("_b", F.size(F.filter(F.array_distinct("_cuts"), lambda c: c <= ts)))
-        .drop("_cuts")
-        .repartition("listing_id", "_b")
+        F.col("_cuts").isNotNull().alias("_hot"),
+        F.coalesce(F.size(F.filter(F.array_distinct("_cuts"), lambda c: c <= ts)), F.lit(0)).alias("_b"),
     )
-    wb = ordered("listing_id", "_b")
+    part = Window.partitionBy("listing_id", "_b")
+    order = part.orderBy(F.col("ingested_at"), F.col("price").asc_nulls_first())
     local = (
-        hot.withColumn("_r", F.row_number().over(wb))
-        .withColumn("_prev_price", F.lag("price").over(wb))
-        .withColumn("_prev_at", F.lag("ingested_at").over(wb))
+        marked.repartition("listing_id", "_b")
+        .withColumn("_r", F.row_number().over(order))
+        .withColumn("_prev_price", F.lag("price").over(order))
+        .withColumn("_prev_at", F.lag("ingested_at").over(order))
+        .withColumn("_c", F.count("*").over(part))
+        .filter(F.col("_hot") | (F.col("_c") >= 2))
     )
     last_key = F.struct(F.col("ingested_at"), F.col("price").isNotNull(), F.col("price"))
-    ranges = local.groupBy("listing_id", "_b").agg(
-        F.count("*").alias("_c"), F.max_by(F.struct("price", "ingested_at"), last_key).alias("_last")
+    ranges = (
+        local.filter("_hot")
+        .groupBy("listing_id", "_b")
+        .agg(F.first("_c").alias("_c"), F.max_by(F.struct("price", "ingested_at"), last_key).alias("_last"))
     )
     wr = Window.partitionBy("listing_id").orderBy("_b")
     ranges = ranges.select(
@@ -114,13 +108,15 @@ def price_history(rows: DataFrame, hot_rows: int = HOT_LISTING_ROWS, splits: int
         F.coalesce(F.sum("_c").over(wr.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.lag("_last").over(wr).alias("_before"),
     )
-    first = F.col("_r") == 1
-    stitched = local.join(ranges, ["listing_id", "_b"]).select(
+    if n_hot * splits <= BROADCAST_ROW_LIMIT:
+        ranges = F.broadcast(ranges)
+    stitched = local.join(ranges, ["listing_id", "_b"], "left")
+    first = (F.col("_r") == 1) & F.col("_before").isNotNull()
+    return stitched.select(
         "listing_id",
-        (F.col("_r") + F.col("_offset")).cast("int").alias("version_no"),
+        (F.col("_r") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int").alias("version_no"),
         "ingested_at",
         "price",
         F.when(first, F.col("_before.price")).otherwise(F.col("_prev_price")).alias("prev_price"),
         F.when(first, F.col("_before.ingested_at")).otherwise(F.col("_prev_at")).alias("_prev_at"),
     )
-    return normal.select(*out_cols).unionByName(stitched.select(*out_cols))
