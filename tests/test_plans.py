@@ -50,3 +50,18 @@ def test_ranked_reports_limit_before_shuffle(spark):
 def test_no_all_pairs(spark, job):
     plan = _executed_plan(job(spark, table_dir("sf0.01")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_salted_join_spreads_a_hot_key(spark):
+    from pyspark.sql import functions as F
+    from valora.session import salted_join
+    # made-up rows: key 1 holds most rows of the big side
+    big = spark.range(5000).select(F.when(F.col("id") < 4000, 1).otherwise(F.col("id")).alias("k"), F.col("id").alias("v"))
+    dim = spark.range(5000).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    salted = salted_join(big, dim, ["k"], hot_rows=100, salts=8)
+    plain = big.join(dim, ["k"])
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    left = salted_join(big.union(spark.createDataFrame([(99999, 1)], "k long, v long")), dim, ["k"], how="left", hot_rows=100)
+    assert left.count() == 5001
+    plan = _executed_plan(salted)
+    assert "_salt" in plan

@@ -11,7 +11,7 @@ from valora import spec
 from valora.operators import prepare, score, split, stats, versions
 from valora.plans import listings as listing_jobs
 from valora.plans.listing_sql import LABELLED_LISTINGS_CTE, PRICED_LISTINGS_CTE, coefficient_ctes, scored_sql
-from valora.session import join_small
+from valora.session import join_small, salted_join
 from valora.sources import tables
 
 KEEP = ("listing_id", "ingested_at", "posted_at", "region_code", "geo_lat", "geo_lon", "level", "levels")
@@ -219,7 +219,7 @@ def price_change_summary_by_region(spark: SparkSession, folder: str) -> DataFram
     region = versions.latest_versions(tables.listings(spark, folder).select("listing_id", "ingested_at", "region_code")).select(
         "listing_id", "region_code"
     )
-    j = hist.join(region, "listing_id")
+    j = salted_join(hist, region, ["listing_id"])
     return j.groupBy("region_code").agg(
         F.count("*").alias("revisions"),
         F.count_if(F.col("price_change") < 0).alias("cuts"),

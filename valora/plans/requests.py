@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from valora.operators import requests as rq
 from valora.operators import score, versions
 from valora.plans.listing_sql import coefficient_ctes, scored_sql
+from valora.session import salted_join
 from valora.sources import tables
 
 DEFAULT_MODEL = "flat_value_a"
@@ -134,7 +135,7 @@ def asking_vs_estimate(spark: SparkSession, folder: str, model_name: str = DEFAU
     current = _current_listings(spark, folder, ["listing_id", "ingested_at", "price"]).select(
         "listing_id", F.col("price").alias("asking_price")
     )
-    return r.join(current, "listing_id").select(
+    return salted_join(r, current, ["listing_id"]).select(
         "request_id",
         "received_at",
         "listing_id",
@@ -152,7 +153,7 @@ def request_listing_consistency(spark: SparkSession, folder: str) -> DataFrame:
     current = _current_listings(
         spark, folder, ["listing_id", "ingested_at", "area", "kitchen_area", "rooms", "level", "levels"]
     ).select("listing_id", *[F.col(c).alias(f"_cur_{c}") for c in ["area", "kitchen_area", "rooms", "level", "levels"]])
-    joined = passed.join(current, "listing_id")
+    joined = salted_join(passed, current, ["listing_id"])
 
     def differs(name, tol):
         cur, req = F.col(f"_cur_{name}"), F.col(f"_rq_{name}")

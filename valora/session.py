@@ -82,3 +82,43 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+HOT_KEY_ROWS = 1_000_000
+SALTS = 64
+
+
+def hot_keys(big: DataFrame, keys: list[str], hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys holding more than ``hot_rows`` rows of ``big``, as a small checkpointed table.
+
+    There are at most ``rows(big) / hot_rows`` of them.
+    """
+    counts = big.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return checkpoint(counts.filter(F.col("_rows") > hot_rows).select(*keys))
+
+
+def salted_join(
+    big: DataFrame,
+    dim: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    hot_rows: int = HOT_KEY_ROWS,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Join ``big`` with ``dim`` (at most one row per key) when a key of ``big`` may be hot.
+
+    Rows of a hot key are spread over ``salts`` salt values by a hash of the
+    whole row, and that key's single ``dim`` row is repeated once per salt, so
+    the hot key is joined by many tasks.  Other keys join as usual.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(how)
+    hot = hot_keys(big, keys, hot_rows)
+    if bounded_count(hot, 0) is not None:
+        return big.join(dim, keys, how)
+    flag = F.broadcast(hot.withColumn("_hot", F.lit(True)))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(0)
+    big_s = big.join(flag, keys, "left").withColumn("_salt", salt.cast("int")).drop("_hot")
+    fan = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    dim_s = dim.join(flag, keys, "left").withColumn("_salt", F.explode(fan)).drop("_hot")
+    return big_s.join(dim_s, keys + ["_salt"], how).drop("_salt")
