@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import duckdb
 import pytest
 
 from tests.conftest import compare_with_sql, table_dir

@@ -11,9 +11,7 @@ from tests.conftest import assert_same_rows, table_dir
 from valora.operators import score
 from valora.plans import feed as FJ
 from valora.plans import listings as LJ
-from valora.plans import preparation as PJ
 from valora.plans import requests as RJ
-from valora.plans import valuation as VJ
 from valora.sources import tables
 from valora.streaming import io
 from valora.streaming import jobs as SJ

@@ -32,7 +32,6 @@ def test_matches_sql(spark, duck_sf001, name, job, sql):
 
 def test_fixed_model_example(spark):
     """The example request under a small hand-made model gives 11.632 on the log scale."""
-    from pyspark.sql import functions as F
     from valora.operators import score
     coefs = spark.createDataFrame(
         [

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from valora import spec
 from valora.operators import prepare, score
 from valora.plans import feed as feed_plans
 from valora.plans import listings as listing_plans
