@@ -35,6 +35,7 @@ def _feed(spark, files):
 
 
 def test_dirty_lines(spark):
+    # a made-up incoming file with one line for each kind of dirt
     files = {
         "a.csv": [
             "﻿ Listing_ID ;price;AREA;date;time;level;postal_code",

@@ -28,6 +28,7 @@ def test_matches_sql(spark, duck_sf001, name, job, sql):
     compare_with_sql(job(spark, table_dir("sf0.01")), duck_sf001, sql)
 
 
+# a made-up listing: the worked example flat, priced at 100,000 per m²
 BASE = dict(
     listing_id=1, posted_at=None, ingested_at=None, region_code=1, house_id=None, address=None,
     geo_lat=None, geo_lon=None, building_type=4, object_type=0, level=5, levels=10, rooms=3,

@@ -31,7 +31,7 @@ def test_matches_sql(spark, duck_sf001, name, job, sql):
 
 
 def test_fixed_model_example(spark):
-    """The example request under a small hand-made model gives 11.632 on the log scale."""
+    """The example request under a small made-up model gives 11.632 on the log scale."""
     from valora.operators import score
     coefs = spark.createDataFrame(
         [

@@ -6,7 +6,7 @@ of the training table.  They are written for DuckDB and standard SQL.
 """
 
 # Consistent rows and their labels.  material/market follow the service;
-# bt_market/ot_material are the swapped recodes of the original training code.
+# bt_market/ot_material are the swapped recodes of the as_trained profile.
 LABELLED_LISTINGS_CTE = """
 consistent_listings AS (
   SELECT * FROM flat_listings

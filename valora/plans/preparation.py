@@ -17,7 +17,7 @@ def prepare_training_table(spark: SparkSession, folder: str, profile: str = "con
 
 
 def prepare_training_table_as_trained(spark: SparkSession, folder: str) -> DataFrame:
-    """The training table as the original training code labelled it (codes recoded the other way)."""
+    """The training table under the as_trained profile: market and material recodes swapped."""
     return prepare_training_table(spark, folder, profile="as_trained")
 
 

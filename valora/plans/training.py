@@ -85,7 +85,7 @@ def train_valuation_model(spark: SparkSession, folder: str, profile: str = "cons
 
 
 def train_model_as_trained(spark: SparkSession, folder: str) -> DataFrame:
-    """The original training run, with its swapped recodes, for comparison with the consistent profile."""
+    """Training on the as_trained profile (swapped recodes), for comparison with the consistent profile."""
     return train_valuation_model(spark, folder, profile="as_trained")
 
 

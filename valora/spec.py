@@ -53,7 +53,7 @@ MATERIAL_LABELS = {
     6: "madera",
 }
 MATERIAL_DEFAULT = "desconocido"
-# The original training code capitalised the default, a label apart from code 0.
+# The as_trained profile capitalises the unknown-material label, a label apart from code 0.
 MATERIAL_DEFAULT_AS_TRAINED = "Desconocido"
 
 OPEN_KITCHEN_YES = "yes"
@@ -130,8 +130,8 @@ class Profile:
 
     ``consistent`` gives ``building_type`` its material label and
     ``object_type`` its market label, as the scoring service does.
-    ``as_trained`` reproduces the original training table, where the two
-    recodes were applied the other way round.
+    ``as_trained`` swaps them (market label on ``building_type``, material
+    label on ``object_type``), as models trained on such tables expect.
     """
 
     name: str
