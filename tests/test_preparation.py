@@ -20,6 +20,7 @@ CASES = [
     ("listing_rule_failures", P.listing_rule_failures, P.LISTING_RULE_FAILURES_SQL),
     ("quarantine_invalid_listings", P.quarantine_invalid_listings, P.QUARANTINE_INVALID_LISTINGS_SQL),
     ("unit_price_by_rooms", P.unit_price_by_rooms, P.UNIT_PRICE_BY_ROOMS_SQL),
+    ("rule_failures_by_region", P.rule_failures_by_region, P.RULE_FAILURES_BY_REGION_SQL),
 ]
 
 

@@ -42,6 +42,20 @@ def listing_rule_failures(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.rule_failure_counts(tables.listings(spark, folder))
 
 
+def rule_failures_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region (null its own group): listing rows, rows breaking each cleaning rule, and rows passing all."""
+    df = tables.listings(spark, folder)
+    flags = prepare.rule_flags(df)
+    any_failed = None
+    for c in flags.values():
+        any_failed = c if any_failed is None else (any_failed | c)
+    return df.groupBy("region_code").agg(
+        F.count("*").alias("rows"),
+        *[F.count_if(c).alias(name) for name, c in flags.items()],
+        F.count_if(~any_failed).alias("all_passed"),
+    )
+
+
 def quarantine_invalid_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Every listing row the training table drops, with the rules it breaks."""
     return prepare.quarantine(tables.listings(spark, folder))
@@ -133,3 +147,18 @@ WITH {PRICED_LISTINGS_CTE}
 SELECT rooms_label, count(*) AS rows, avg(price_m2) AS mean_price_m2, avg(target) AS mean_target
 FROM priced_listings GROUP BY rooms_label
 """
+
+RULE_FAILURES_BY_REGION_SQL = f"""
+WITH {_RULE_FLAGS_CTE.replace("SELECT listing_id, ingested_at,", "SELECT listing_id, ingested_at, region_code,")}
+SELECT region_code, count(*) AS rows,
+  count(*) FILTER (WHERE missing_value) AS missing_value,
+  count(*) FILTER (WHERE min_area) AS min_area,
+  count(*) FILTER (WHERE kitchen_fits) AS kitchen_fits,
+  count(*) FILTER (WHERE floor_in_building) AS floor_in_building,
+  count(*) FILTER (WHERE kitchen_non_negative) AS kitchen_non_negative,
+  count(*) FILTER (WHERE positive_price) AS positive_price,
+  count(*) FILTER (WHERE unit_price_band) AS unit_price_band,
+  count(*) FILTER (WHERE NOT (missing_value OR min_area OR kitchen_fits OR floor_in_building
+                              OR kitchen_non_negative OR positive_price OR unit_price_band)) AS all_passed
+FROM flags GROUP BY region_code
+"""
