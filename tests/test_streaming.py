@@ -134,3 +134,11 @@ SQL_CASES = [
 def test_matches_sql(spark, duck_sf001, name, job, sql):
     from tests.conftest import compare_with_sql
     compare_with_sql(job(spark, table_dir(FOLDER)), duck_sf001, sql)
+
+
+def test_compacted_state_equals_log_view(spark, scratch_dir):
+    f = table_dir("sf0.001")
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    io.run_to_end(SJ.start_listing_state(spark, io.table_glob(f, "flat_listings"), out, ck))
+    compacted = io.compact(spark, out, tables.LISTINGS_DDL, ["listing_id"], os.path.join(scratch_dir, "compacted"))
+    _same(compacted.select(*tables.LISTING_COLUMNS), SJ.read_listing_state(spark, out))

@@ -58,3 +58,13 @@ def run_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     """A fresh (output, checkpoint) pair of folders in the shared work area."""
     root = new_work_dir(spark, name)
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
+
+
+def compact(spark: SparkSession, root: str, ddl: str, keys: list[str], out: str) -> DataFrame:
+    """Fold a keyed changelog into a plain table holding each key's latest entry.
+
+    The compacted table is written to ``out`` (a new folder) and returned as
+    read back; readers can then scan it instead of aggregating the whole log.
+    """
+    read_latest_by_key(spark, root, ddl, keys).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
