@@ -8,10 +8,6 @@ numbers as float32, in the order of the model's input signature.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,25 +31,33 @@ def read_model_bytes(spark: SparkSession, path: str) -> bytes:
     return bytes(row["content"])
 
 
-def _scorer(model_bc, output_col: str):
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import onnxruntime as rt
+def _scorer(model_bc, output_col: str, numeric_inputs: tuple):
+    """The per-task function: one runtime session, whole batches in, one column out.
+
+    It refers only to numpy, pandas and onnxruntime, so executors need no copy
+    of this package.
+    """
+
+    def score(batches):
+        import numpy
+        import onnxruntime
+        import pandas
 
-        session = rt.InferenceSession(model_bc.value, providers=["CPUExecutionProvider"])
+        session = onnxruntime.InferenceSession(model_bc.value, providers=["CPUExecutionProvider"])
         names = [i.name for i in session.get_inputs()]
         for pdf in batches:
             if len(pdf) == 0:
-                yield pdf.assign(**{output_col: pd.Series([], dtype="float64")})
+                yield pdf.assign(**{output_col: pandas.Series([], dtype="float64")})
                 continue
             feeds = {}
             for name in names:
                 col = pdf[name]
-                if name == spec.NUMERIC_FEATURE:
-                    feeds[name] = col.to_numpy(dtype=np.float32).reshape(-1, 1)
+                if name in numeric_inputs:
+                    feeds[name] = col.to_numpy(dtype=numpy.float32).reshape(-1, 1)
                 else:
                     feeds[name] = col.astype(object).to_numpy().reshape(-1, 1)
             out = session.run(None, feeds)[0]
-            yield pdf.assign(**{output_col: np.asarray(out, dtype=np.float64).reshape(-1)})
+            yield pdf.assign(**{output_col: numpy.asarray(out, dtype=numpy.float64).reshape(-1)})
 
     return score
 
@@ -63,7 +67,7 @@ def score_inputs(df: DataFrame, model_bytes: bytes, output_col: str = "log_predi
     spark = df.sparkSession
     model_bc = spark.sparkContext.broadcast(model_bytes)
     schema = T.StructType(list(df.schema.fields) + [T.StructField(output_col, T.DoubleType())])
-    return df.mapInPandas(_scorer(model_bc, output_col), schema)
+    return df.mapInPandas(_scorer(model_bc, output_col, (spec.NUMERIC_FEATURE,)), schema)
 
 
 def score_requests_onnx(requests: DataFrame, model_bytes: bytes) -> DataFrame:
