@@ -22,15 +22,22 @@ from valora.session import spread
 
 
 def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add the parsed request fields (``_rq_*`` columns) next to the input columns."""
-    v = jr.parse(F.col(payload))
-    return spread(df).withColumn("_rq_v", v).select(
-        "*",
-        jr.is_object(F.col("_rq_v")).alias("_rq_well_formed"),
-        *[jr.has_key(F.col("_rq_v"), k).alias(f"_rq_has_{k}") for k in spec.REQUIRED_KEYS],
-        *[jr.is_number(F.col("_rq_v"), k).alias(f"_rq_isnum_{k}") for k in spec.REQUIRED_KEYS],
-        *[jr.number(F.col("_rq_v"), k).alias(f"_rq_{k}") for k in spec.REQUIRED_KEYS],
+    """Add the parsed request fields (``_rq_*`` columns) next to the input columns.
+
+    The payload is parsed once per row.  The derived fields are produced by a
+    one-element generator over that parse, which the optimizer does not push
+    filters through, so later filters on them never inline (and repeat) the
+    JSON parsing.
+    """
+    v = F.col("_rq_v")
+    fields = F.struct(
+        jr.is_object(v).alias("_rq_well_formed"),
+        *[jr.has_key(v, k).alias(f"_rq_has_{k}") for k in spec.REQUIRED_KEYS],
+        *[jr.is_number(v, k).alias(f"_rq_isnum_{k}") for k in spec.REQUIRED_KEYS],
+        *[jr.number(v, k).alias(f"_rq_{k}") for k in spec.REQUIRED_KEYS],
     )
+    parsed = spread(df).withColumn("_rq_v", jr.parse(F.col(payload)))
+    return parsed.select(*df.columns, F.inline(F.array(fields)))
 
 
 def missing_keys() -> Column:

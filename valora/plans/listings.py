@@ -176,9 +176,20 @@ def address_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_listing_store(spark: SparkSession, folder: str, out_path: str) -> None:
-    """Rewrite the listing table partitioned by region and ingestion month, replacing any earlier store."""
+    """Rewrite the listing table partitioned by region and ingestion month, replacing any earlier store.
+
+    Rows are first range-partitioned by (region, month, listing): each task
+    then writes to a few neighbouring folders instead of every task writing a
+    small file into every folder, and a very large (region, month) is still
+    cut across several tasks.
+    """
     df = tables.listings(spark, folder).withColumn("ingest_month", F.date_format("ingested_at", "yyyy-MM"))
-    df.write.mode("overwrite").partitionBy("region_code", "ingest_month").parquet(out_path)
+    (
+        df.repartitionByRange("region_code", "ingest_month", "listing_id")
+        .write.mode("overwrite")
+        .partitionBy("region_code", "ingest_month")
+        .parquet(out_path)
+    )
 
 
 def read_listing_store(spark: SparkSession, path: str) -> DataFrame:
