@@ -51,7 +51,12 @@ def one_hot_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_model(train: DataFrame, params: spec.ModelParams = PARAMS):
-    return fit.fit(train, params)
+    """Fit on ``train``, cached for the indexer and regression passes and released after."""
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit.fit(cached, params)
+    finally:
+        cached.unpersist()
 
 
 def elastic_net_coefficients(spark: SparkSession, folder: str) -> DataFrame:
