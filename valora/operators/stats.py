@@ -49,7 +49,9 @@ def group_percentile(
 ) -> DataFrame:
     """Exact ``p``-percentile of ``value`` per group of ``keys`` (null keys form their own group).
 
-    Nulls and NaNs of ``value`` are ignored.  Returns ``keys + [name]``.
+    Nulls and NaNs of ``value`` are ignored; the other values must be finite
+    (bucket widths are computed from each group's range).  Returns
+    ``keys + [name]``.
     """
     base = (
         df.select(*keys, F.col(value).cast("double").alias("_v"))
