@@ -106,7 +106,8 @@ def duplicate_listing_candidates(
     pairs that can qualify are ever formed.
     """
     window = max_days * DAY_SECONDS
-    cur = versions.latest_versions(tables.listings(spark, folder)).filter(
+    needed = ["listing_id", "ingested_at", "house_id", "level", "rooms", "area", "posted_at"]
+    cur = versions.latest_versions(tables.listings(spark, folder).select(*needed)).filter(
         F.col("house_id").isNotNull() & F.col("level").isNotNull() & F.col("rooms").isNotNull()
         & F.col("area").isNotNull() & ~F.isnan("area") & F.col("posted_at").isNotNull()
     ).select(

@@ -82,8 +82,17 @@ def region_price_ranking(spark: SparkSession, folder: str, min_rows: int = 20) -
     return idx.select("month", "region_code", "median_price_m2", F.dense_rank().over(w).cast("int").alias("price_rank"))
 
 
+# listing columns the training-table rules and labels need
+PREP_COLUMNS = ["listing_id", "ingested_at", "region_code", "building_type", "object_type", "level", "levels", "rooms", "area", "kitchen_area", "price"]
+
+
+def _current(spark, folder):
+    """Current version of each listing, carrying only the columns preparation needs."""
+    return versions.latest_versions(tables.listings(spark, folder).select(*PREP_COLUMNS))
+
+
 def _current_valid(spark, folder, keep=("listing_id", "region_code")):
-    cur = versions.latest_versions(tables.listings(spark, folder))
+    cur = _current(spark, folder)
     return prepare.prepare_labelled(cur, keep=keep).filter(F.col("region_code").isNotNull())
 
 
@@ -201,7 +210,7 @@ def most_underpriced_listings(spark: SparkSession, folder: str, k: int = 20, mod
 def valuation_gap_by_region(spark: SparkSession, folder: str, model_name: str = "flat_value_a") -> DataFrame:
     """Per region: current listings and the exact median ratio of asking price to the model's estimate."""
     model = score.load_model(tables.coefficients(spark, folder), model_name)
-    cur = versions.latest_versions(tables.listings(spark, folder))
+    cur = _current(spark, folder)
     rows = prepare.prepare_labelled(cur, keep=("listing_id", "region_code"))
     est = F.exp(model.log_score(score.feature_cols(rows))) * F.col("area")
     rows = rows.withColumn("ratio", F.col("price") / est)
