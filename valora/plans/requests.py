@@ -135,7 +135,8 @@ def asking_vs_estimate(spark: SparkSession, folder: str, model_name: str = DEFAU
     current = _current_listings(spark, folder, ["listing_id", "ingested_at", "price"]).select(
         "listing_id", F.col("price").alias("asking_price")
     )
-    return salted_join(r, current, ["listing_id"]).select(
+    named = tables.requests(spark, folder).select("listing_id").filter(F.col("listing_id").isNotNull())
+    return salted_join(r, current, ["listing_id"], key_source=named).select(
         "request_id",
         "received_at",
         "listing_id",
@@ -153,7 +154,8 @@ def request_listing_consistency(spark: SparkSession, folder: str) -> DataFrame:
     current = _current_listings(
         spark, folder, ["listing_id", "ingested_at", "area", "kitchen_area", "rooms", "level", "levels"]
     ).select("listing_id", *[F.col(c).alias(f"_cur_{c}") for c in ["area", "kitchen_area", "rooms", "level", "levels"]])
-    joined = salted_join(passed, current, ["listing_id"])
+    named = tables.requests(spark, folder).select("listing_id").filter(F.col("listing_id").isNotNull())
+    joined = salted_join(passed, current, ["listing_id"], key_source=named)
 
     def differs(name, tol):
         cur, req = F.col(f"_cur_{name}"), F.col(f"_rq_{name}")

@@ -104,16 +104,21 @@ def salted_join(
     how: str = "inner",
     hot_rows: int = HOT_KEY_ROWS,
     salts: int = SALTS,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` with ``dim`` (at most one row per key) when a key of ``big`` may be hot.
 
+    Hot keys are counted on ``key_source`` when given (a cheaper table whose
+    keys cover those of ``big``, such as the raw input of a costly derivation),
+    else on ``big`` itself.
+
     Rows of a hot key are spread over ``salts`` salt values by a hash of the
     whole row, and that key's single ``dim`` row is repeated once per salt, so
     the hot key is joined by many tasks.  Other keys join as usual.
     """
     if how not in ("inner", "left"):
         raise ValueError(how)
-    hot = hot_keys(big, keys, hot_rows)
+    hot = hot_keys(big if key_source is None else key_source, keys, hot_rows)
     if bounded_count(hot, 0) is not None:
         return big.join(dim, keys, how)
     flag = F.broadcast(hot.withColumn("_hot", F.lit(True)))
