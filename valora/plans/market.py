@@ -228,7 +228,7 @@ def price_change_summary_by_region(spark: SparkSession, folder: str) -> DataFram
     region = versions.latest_versions(tables.listings(spark, folder).select("listing_id", "ingested_at", "region_code")).select(
         "listing_id", "region_code"
     )
-    j = salted_join(hist, region, ["listing_id"])
+    j = salted_join(hist, region, ["listing_id"], key_source=tables.listings(spark, folder).select("listing_id"))
     return j.groupBy("region_code").agg(
         F.count("*").alias("revisions"),
         F.count_if(F.col("price_change") < 0).alias("cuts"),
