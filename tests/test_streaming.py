@@ -142,3 +142,24 @@ def test_compacted_state_equals_log_view(spark, scratch_dir):
     io.run_to_end(SJ.start_listing_state(spark, io.table_glob(f, "flat_listings"), out, ck))
     compacted = io.compact(spark, out, tables.LISTINGS_DDL, ["listing_id"], os.path.join(scratch_dir, "compacted"))
     _same(compacted.select(*tables.LISTING_COLUMNS), SJ.read_listing_state(spark, out))
+
+
+def test_feed_lines_after_their_header_batch(spark, scratch_dir):
+    """A file's header may land in one micro-batch and its lines in later ones."""
+    f = table_dir("sf0.001")
+    feed = tables.listing_feed(spark, f)
+    staged = os.path.join(scratch_dir, "staged")
+    feed.filter(F.col("line_no") == 1).coalesce(1).write.parquet(os.path.join(staged, "headers"))
+    feed.filter(F.col("line_no") > 1).coalesce(1).write.parquet(os.path.join(staged, "lines"))
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    for part in ("headers", "lines"):
+        for name in os.listdir(os.path.join(staged, part)):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(staged, part, name), os.path.join(landing, f"{part}-{name}"))
+        io.run_to_end(SJ.start_feed_ingest(spark, landing, out, ck))
+    got = io.read_batches(spark, os.path.join(out, "rows"), SJ.FEED_ROWS_DDL).drop("batch_id")
+    _same(got, FJ.ingest_listing_feed(spark, f))
+    q = io.read_batches(spark, os.path.join(out, "quarantine"), SJ.QUARANTINE_DDL).drop("batch_id")
+    _same(q, FJ.feed_line_quarantine(spark, f))
