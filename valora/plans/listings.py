@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from valora.functions.times import epoch_seconds, seconds_between, whole_days_between
 from valora.operators import versions
-from valora.session import join_small, new_work_dir
+from valora.session import checkpoint, join_small, new_work_dir
 from valora.sources import tables
 from valora.sources.tables import LISTING_COLUMNS
 
@@ -26,7 +26,8 @@ def exact_duplicate_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 def listing_price_history(spark: SparkSession, folder: str, hot_rows: int = versions.HOT_LISTING_ROWS) -> DataFrame:
     """Each version of listings with at least two distinct rows, with the change from the previous version."""
-    distinct_rows = tables.listings(spark, folder).distinct().select("listing_id", "ingested_at", "price")
+    # the narrow table of distinct rows is materialised once: the history reads it three times
+    distinct_rows = checkpoint(tables.listings(spark, folder).distinct().select("listing_id", "ingested_at", "price"))
     hist = versions.price_history(distinct_rows, hot_rows=hot_rows)
     return hist.select(
         "listing_id",
