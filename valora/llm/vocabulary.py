@@ -38,8 +38,10 @@ def pieces(text: str) -> list[str]:
 class PieceIds:
     """Encodes texts piece by piece, computing those not seen lately with ``encode_all``."""
 
-    def __init__(self, encode_all: Callable[[list[str]], Iterable], remembered: int = REMEMBERED):
+    def __init__(self, encode_all: Callable[[list], Iterable[bytes]], cut: Callable[[str], list] = pieces,
+                 remembered: int = REMEMBERED):
         self.encode_all = encode_all
+        self.cut = cut
         self.remembered = remembered
         self.known: dict = {}
 
@@ -47,7 +49,7 @@ class PieceIds:
         """``join`` applied to the encoded pieces of each text, in order."""
         out, cut, size = [], [], 0
         for text in texts:
-            cut.append(pieces(text) if text else [])
+            cut.append(self.cut(text) if text else [])
             size += len(text or "")
             if size >= TOGETHER:
                 out += self._joined(cut, join)
