@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valora.llm.common import checkpoint
+from valora.llm.common import BROADCAST_BYTES, checkpoint, serialised_bytes
 from valora.llm.components import connected
 from valora.llm.vocabulary import PieceIds
 from valora.sources.tables import read_table
@@ -47,6 +47,13 @@ def mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _changes(ordered: np.ndarray) -> np.ndarray:
+    """Where a sorted array begins and where its value changes."""
+    first = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    return first
+
+
 def ngram_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
     """Sorted hashes of the distinct ``n``-word runs of each text.
 
@@ -60,7 +67,8 @@ def ngram_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
         runs = np.full(max(len(words) - size + 1, 0) if size else 0, size, np.uint64)
         for i in range(size):
             runs = mixed(runs * MIX + words[i : len(words) - size + 1 + i])
-        sets.append(np.unique(runs))
+        runs.sort()
+        sets.append(runs[_changes(runs)])
     return sets
 
 
@@ -86,7 +94,7 @@ class Similarity:
     def largest(self, band: int) -> int:
         return _largest(self.percent, band)
 
-    def segments(self, band: int) -> tuple[int, int, int]:
+    def segments(self, band: int) -> tuple[int, int]:
         return _allocate(self, band)
 
 
@@ -101,8 +109,8 @@ def _band(like: Similarity, size: int) -> int:
 
 
 @lru_cache(None)
-def _allocate(like: Similarity, band: int) -> tuple[int, int, int]:
-    """Segments, how many of them have one-deletion entries, and the difference to be outweighed.
+def _allocate(like: Similarity, band: int) -> tuple[int, int]:
+    """How many segments there are, and how many of them have one-deletion entries.
 
     An equal segment rules out no difference, one equal up to a deletion rules
     out one, so their weights of 1 and 2 must exceed the largest difference.
@@ -116,8 +124,10 @@ def _allocate(like: Similarity, band: int) -> tuple[int, int, int]:
         if best is None or cost < best[0]:
             best = cost, n, deletions
     _, n, deletions = best
-    small = np.exp(-size / n) * (1 + size / n) if differ else 0  # share of segments too small to index
-    return int(n * (1 + 1.2 * small)) + (n > 3), deletions, differ
+    # Some more, as the smallest segments are not indexed.
+    mean = size / n
+    small = n * (1 + mean) * np.exp(-mean) if differ else 0
+    return int(n + small + 2 * small**0.5), deletions
 
 
 def index_entries(grams: np.ndarray, like: Similarity) -> np.ndarray:
@@ -130,16 +140,20 @@ def index_entries(grams: np.ndarray, like: Similarity) -> np.ndarray:
     """
     entries = []
     own = _band(like, len(grams))
+    base = mixed(grams, 0)
     for band in (own, own + 1):
-        n, deletions, differ = like.segments(band)
+        n, deletions = like.segments(band)
+        # The largest set of this band that can still be similar to this one.
+        differ = like.most_different(len(grams), min(100 * len(grams) // like.percent, like.largest(band)))
         for split in range(64):
             spread = mixed(grams, split + 1)
             segment = (spread % np.uint64(n)).astype(np.int64)
             order = np.argsort(segment, kind="stable")
-            starts = np.flatnonzero(np.diff(segment[order], prepend=-1))
-            sizes = np.diff(starts, append=len(grams))
-            places = segment[order][starts]
-            sums = np.add.reduceat(mixed(grams, 0)[order], starts)
+            segment = segment[order]
+            starts = np.flatnonzero(_changes(segment))
+            sizes = np.append(starts[1:], len(grams)) - starts
+            places = segment[starts]
+            sums = np.add.reduceat(base[order], starts)
             salt = (places + (band * 64 + split) * 1_000_003).astype(np.uint64) * MIX
             least = min(LEAST_SEGMENT, len(grams)) if split < 8 else 1
             whole = sizes >= least
@@ -147,7 +161,7 @@ def index_entries(grams: np.ndarray, like: Similarity) -> np.ndarray:
             weight = int(whole.sum())
             fuzzy = np.repeat((places < deletions) & (sizes > least), sizes)
             if fuzzy.any():
-                left_out = np.repeat(sums, sizes)[fuzzy] - mixed(grams, 0)[order][fuzzy]
+                left_out = np.repeat(sums, sizes)[fuzzy] - base[order][fuzzy]
                 entries.append(mixed(left_out ^ np.repeat(salt, sizes)[fuzzy]))
                 weight += int(((places < deletions) & (sizes > least)).sum())
             if weight > differ:
@@ -230,10 +244,10 @@ def shared_segments(docs: DataFrame, like: Similarity) -> DataFrame:
             pairs.clear()
             order = np.lexsort((owners, keys))
             keys, owners = keys[order], owners[order]
-            fresh = np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]))
+            fresh = _changes(keys) | _changes(owners)
             keys, owners = keys[fresh], owners[fresh]
-            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            sizes = np.diff(starts, append=len(keys))
+            starts = np.flatnonzero(_changes(keys))
+            sizes = np.append(starts[1:], len(keys)) - starts
             # Many segments are shared by the very same sets; one bucket is enough for these.
             whose = np.add.reduceat(mixed(owners.view(np.uint64)), starts)
             _, first = np.unique(whose, return_index=True)
@@ -290,7 +304,7 @@ def candidates(buckets: DataFrame, nodes: DataFrame, like: Similarity, spanning:
             bucket = batch.column(0).to_numpy()
             columns = [batch.column(c).to_numpy() for c in (1, 2, 3)]
             sketches = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint64).reshape(len(bucket), -1)
-            starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])).tolist() if len(bucket) else []
+            starts = np.flatnonzero(_changes(bucket)).tolist()
             for a, b in zip(starts, [*starts[1:], len(bucket)]):
                 if bucket[a] != last and held:
                     compare(*(np.concatenate(c) for c in zip(*held)))
@@ -342,7 +356,9 @@ def similar_groups(docs: DataFrame, like: Similarity) -> DataFrame:
         ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         wanted = nodes.select("node", "doc_id").join(ends, "node", "left_semi")
         # Rows may share a doc_id; the fingerprint tells which text is meant.
-        found = docs.join(wanted.withColumnRenamed("node", "_node"), "doc_id")
+        wanted = checkpoint(wanted.withColumnRenamed("node", "_node"))
+        found = docs.join(F.broadcast(wanted) if serialised_bytes(wanted) <= BROADCAST_BYTES else wanted, "doc_id")
+        found = checkpoint(found)
         texts = checkpoint(profiles(found.withColumn("_text", F.col("text")), like).filter("profile.node = _node")
                            .select(F.col("_node").alias("node"), F.col("_text").alias("text")).dropDuplicates(["node"]))
         similar = checkpoint(verified(pairs, texts, like))
