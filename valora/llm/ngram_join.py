@@ -376,9 +376,12 @@ def similar_groups(docs: DataFrame, like: Similarity) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, like: Similarity = Similarity(80, 5)) -> DataFrame:
-    """``docs`` without the documents that belong to a group and do not have its smallest doc_id."""
-    extra = similar_groups(docs, like).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti")
+    """``docs`` without the documents that belong to a group and do not have its smallest doc_id.
+
+    Rows that share a doc_id are one document and stay or go together; rows without one stay.
+    """
+    extra = checkpoint(similar_groups(docs, like).filter("doc_id != component_id").select("doc_id").distinct())
+    return docs.join(F.broadcast(extra) if serialised_bytes(extra) <= BROADCAST_BYTES else extra, "doc_id", "left_anti")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,7 @@ REACH = 8.0
 # Groups with fewer documents use the fences of the whole corpus.
 GROUP_ROWS = 200
 MIN_WORDS = 50
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_upper", "n_lines", "n_dup_lines", "n_repeat_words"]
 SKETCH_K = 400
 
 
@@ -59,7 +60,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         lambda done: done["n"],
     )
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(WORD))
-    return (
+    counted = (
         docs.withColumn("_text", text_or_empty(text))
         .withColumn("_words", F.array_remove(F.split("_text", SPACE), ""))
         .withColumns({
@@ -77,8 +78,11 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
             "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
         })
-        .drop("_text", "_words", "_lines", "_grams", "_placed", "_starts")
     )
+    # Behind a generator the counts are computed once: later filters cannot pull their expressions apart.
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return counted.select(*columns, F.explode(F.array(F.struct(*MEASURES))).alias("_measured")) \
+        .select(*columns, "_measured.*")
 
 
 def ratios() -> dict[str, Column]:
