@@ -8,6 +8,7 @@ import math
 import pytest
 
 from tests.conftest import compare_with_sql, table_dir
+from valora.functions import requests as jr
 from valora import spec
 from valora.operators import requests as rq
 from valora.operators import score
@@ -135,3 +136,11 @@ def test_envelope_matches_responses(spark):
         d = json.loads(doc)
         assert d["error"] == bool(row["error"])
         assert (d["error_msg"] is None) == (row["error_msg"] is None)
+
+
+def test_text_after_the_object_is_malformed(spark):
+    # Payloads made up for the test; only the first is a single JSON object.
+    payloads = ['{"area": 40}', '{"area": 40} x', '{"area": 40}{"area": 41}', '{"area": 40},{"area": 41}', '{"area": 40}] x', None]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i INT, payload STRING")
+    rows = df.select("i", jr.is_object(jr.parse(df.payload)).alias("ok")).orderBy("i").collect()
+    assert [r.ok for r in rows] == [True, False, False, False, False, False]

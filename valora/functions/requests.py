@@ -16,7 +16,14 @@ _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parse(payload: Column) -> Column:
-    return F.try_parse_json(payload)
+    """The payload as a variant; null unless it is one JSON value and nothing after it.
+
+    The parser stops at the end of the first value.  So the payload is parsed as
+    the first element of an array that its own checksum must close.
+    """
+    mark = F.sha2(payload, 256)
+    both = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == mark, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

@@ -11,7 +11,11 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 def micros_between(later: Column, earlier: Column) -> Column:
     """Exact microseconds from ``earlier`` to ``later``."""
-    return F.timestamp_diff("MICROSECOND", earlier, later)
+    # Differences of unzoned timestamps know no clock changes, unlike timestamp_diff.
+    gap = later - earlier
+    days, hours, minutes, seconds = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    whole = ((days.cast("bigint") * 24 + hours) * 60 + minutes) * 60_000_000
+    return whole + (seconds * 1_000_000).cast("bigint")
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

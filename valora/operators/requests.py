@@ -18,7 +18,6 @@ from valora import spec
 from valora.functions import labels, rules
 from valora.functions import requests as jr
 from valora.operators.score import LinearModel
-from valora.session import spread
 
 
 def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
@@ -36,7 +35,7 @@ def parse_requests(df: DataFrame, payload: str = "payload") -> DataFrame:
         *[jr.is_number(v, k).alias(f"_rq_isnum_{k}") for k in spec.REQUIRED_KEYS],
         *[jr.number(v, k).alias(f"_rq_{k}") for k in spec.REQUIRED_KEYS],
     )
-    parsed = spread(df).withColumn("_rq_v", jr.parse(F.col(payload)))
+    parsed = df.withColumn("_rq_v", jr.parse(F.col(payload)))
     return parsed.select(*df.columns, F.inline(F.array(fields)))
 
 

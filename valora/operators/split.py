@@ -33,5 +33,8 @@ def with_sample(df: DataFrame, key: str = "listing_id", fraction: float = 0.7, s
 
 
 def keep_fraction(key: Column, fraction: float, seed: int) -> Column:
-    """Bernoulli choice with probability ``fraction`` decided by key and seed alone."""
-    return bucket(key, seed) < int(round(fraction * BUCKETS))
+    """Bernoulli choice with probability ``fraction`` decided by key and seed alone.
+
+    It is independent of the train/test split, so a sample holds both.
+    """
+    return bucket(F.concat(F.lit("keep:"), key.cast("string")), seed) < int(round(fraction * BUCKETS))

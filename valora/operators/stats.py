@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valora.session import bounded_count, checkpoint, join_small
+from valora.session import bounded_count, checkpoint
 
 MAX_BRACKET_ROWS = 50_000
 BUCKETS = 1024
@@ -80,7 +80,7 @@ def group_percentile(
         big = targets.filter(open_)
         if bounded_count(big, 0) is not None:
             break
-        j = join_small(base.alias("b"), big.alias("t"), _key_match(keys, "b", "t")).filter(
+        j = base.alias("b").join(big.alias("t"), _key_match(keys, "b", "t")).filter(
             F.col("b._v").between(F.col("t._lo"), F.col("t._hi"))
         )
         width = F.col("t._hi") - F.col("t._lo")
@@ -103,7 +103,7 @@ def group_percentile(
 
     settled = targets.filter(F.col("_lo") == F.col("_hi")).select(*keys, "_frac", "_which", F.col("_lo").alias("_x"))
     pending = targets.filter(F.col("_lo") < F.col("_hi"))
-    j = join_small(base.alias("b"), pending.alias("t"), _key_match(keys, "b", "t")).filter(
+    j = base.alias("b").join(pending.alias("t"), _key_match(keys, "b", "t")).filter(
         F.col("b._v").between(F.col("t._lo"), F.col("t._hi"))
     ).select(*[F.col(f"t.{k}").alias(k) for k in keys], "t._frac", "t._which", "t._k", F.col("b._v").alias("_v"))
     rank = F.row_number().over(Window.partitionBy(*keys, "_which").orderBy("_v")) - 1

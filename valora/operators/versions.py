@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valora.functions.times import epoch_micros
-from valora.session import BROADCAST_ROW_LIMIT, checkpoint, join_small
+from valora.session import BROADCAST_ROW_LIMIT, checkpoint
 from valora.sources.tables import LISTING_COLUMNS
 
 
@@ -71,14 +71,14 @@ def price_history(rows: DataFrame, hot_rows: int = HOT_LISTING_ROWS, splits: int
     hot = checkpoint(rows.groupBy("listing_id").agg(F.count("*").alias("_n")).filter(F.col("_n") > hot_rows).select("listing_id"))
     fractions = [i / splits for i in range(1, splits)]
     splitters = checkpoint(
-        join_small(rows, hot, "listing_id", "left_semi")
+        rows.join(hot, "listing_id", "left_semi")
         .groupBy("listing_id")
         .agg(F.percentile_approx(epoch_micros(F.col("ingested_at")), fractions, 10000).alias("_cuts"))
     )
     n_hot = splitters.count()
 
     ts = epoch_micros(F.col("ingested_at"))
-    marked = join_small(rows, splitters, "listing_id", "left").select(
+    marked = rows.join(splitters, "listing_id", "left").select(
         "listing_id",
         "ingested_at",
         "price",

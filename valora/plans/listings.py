@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valora.functions import rules
 from valora.functions.times import epoch_seconds, seconds_between, whole_days_between
 from valora.operators import versions
-from valora.session import checkpoint, join_small, new_work_dir
+from valora.session import checkpoint, new_work_dir
 from valora.sources import tables
 from valora.sources.tables import LISTING_COLUMNS
 
@@ -80,7 +81,7 @@ def geo_coordinate_anomalies(spark: SparkSession, folder: str, max_deg: float =
     """Listings whose coordinates are zero, swapped or far from their region's centre."""
     df = tables.listings(spark, folder).filter(F.col("geo_lat").isNotNull() & F.col("geo_lon").isNotNull())
     centres = tables.regions(spark, folder).select("region_code", "center_lat", "center_lon")
-    j = join_small(df.select("listing_id", "ingested_at", "region_code", "geo_lat", "geo_lon"), centres, "region_code")
+    j = df.select("listing_id", "ingested_at", "region_code", "geo_lat", "geo_lon").join(centres, "region_code")
 
     def d(a, b):
         return F.greatest(F.abs(a - F.col("center_lat")), F.abs(b - F.col("center_lon")))
@@ -110,7 +111,7 @@ def duplicate_listing_candidates(
     needed = ["listing_id", "ingested_at", "house_id", "level", "rooms", "area", "posted_at"]
     cur = versions.latest_versions(tables.listings(spark, folder).select(*needed)).filter(
         F.col("house_id").isNotNull() & F.col("level").isNotNull() & F.col("rooms").isNotNull()
-        & F.col("area").isNotNull() & ~F.isnan("area") & F.col("posted_at").isNotNull()
+        & rules.is_finite(F.col("area")) & F.col("posted_at").isNotNull()
     ).select(
         "listing_id",
         "house_id",
@@ -150,7 +151,7 @@ def unknown_region_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Listing rows whose region is missing or not in the region catalog, by code."""
     df = tables.listings(spark, folder).select("listing_id", "region_code")
     known = tables.regions(spark, folder).select("region_code")
-    unknown = join_small(df, known, "region_code", "left_anti")
+    unknown = df.join(known, "region_code", "left_anti")
     return unknown.groupBy("region_code").agg(
         F.count("*").alias("rows"), F.count_distinct("listing_id").alias("listings")
     )

@@ -11,7 +11,7 @@ from valora import spec
 from valora.operators import prepare, score, split, stats, versions
 from valora.plans import listings as listing_jobs
 from valora.plans.listing_sql import LABELLED_LISTINGS_CTE, PRICED_LISTINGS_CTE, coefficient_ctes, scored_sql
-from valora.session import join_small, salted_join
+from valora.session import salted_join
 from valora.sources import tables
 
 KEEP = ("listing_id", "ingested_at", "posted_at", "region_code", "geo_lat", "geo_lon", "level", "levels")
@@ -36,7 +36,7 @@ def unit_price_by_region(spark: SparkSession, folder: str) -> DataFrame:
         F.max("price_m2").alias("max_price_m2"),
     )
     summary = stats.with_group_percentile(rows, summary, ["region_code"], "price_m2", 0.5, "median_price_m2")
-    named = join_small(summary, _region_names(spark, folder), "region_code", "left")
+    named = summary.join(_region_names(spark, folder), "region_code", "left")
     return named.select("region_code", "region_name", "rows", "mean_price_m2", "median_price_m2", "min_price_m2", "max_price_m2")
 
 
@@ -216,7 +216,7 @@ def valuation_gap_by_region(spark: SparkSession, folder: str, model_name: str =
     rows = rows.withColumn("ratio", F.col("price") / est)
     summary = rows.groupBy("region_code").agg(F.count("*").alias("listings"))
     summary = stats.with_group_percentile(rows, summary, ["region_code"], "ratio", 0.5, "median_ratio")
-    named = join_small(summary, _region_names(spark, folder), "region_code", "left")
+    named = summary.join(_region_names(spark, folder), "region_code", "left")
     return named.select("region_code", "region_name", "listings", "median_ratio")
 
 
@@ -453,5 +453,5 @@ FROM labelled_listings GROUP BY rooms_label
 STRATIFIED_LISTING_SAMPLE_SQL = f"""
 WITH {_CURRENT_CTE}
 SELECT listing_id, region_code, ingested_at, price, area FROM current_listings
-WHERE ('0x' || substr(md5('42:' || CAST(listing_id AS VARCHAR)), 1, 8))::BIGINT % 10000 < 1000
+WHERE ('0x' || substr(md5('42:keep:' || CAST(listing_id AS VARCHAR)), 1, 8))::BIGINT % 10000 < 1000
 """

@@ -182,8 +182,8 @@ def population_stability_index(spark: SparkSession, folder: str, floor: float =
     shares = counts.select(
         "feature",
         "label",
-        (F.col("e_n") / F.sum("e_n").over(w)).alias("e"),
-        (F.col("a_n") / F.sum("a_n").over(w)).alias("a"),
+        F.try_divide("e_n", F.sum("e_n").over(w)).alias("e"),
+        F.try_divide("a_n", F.sum("a_n").over(w)).alias("a"),
     ).select(
         "feature",
         F.when(F.coalesce(F.col("e"), F.lit(0.0)) == 0, F.lit(floor)).otherwise(F.col("e")).alias("e"),

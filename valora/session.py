@@ -56,34 +56,6 @@ def bounded_count(df: DataFrame, limit: int) -> int | None:
     return n if n <= limit else None
 
 
-def join_small(
-    big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
-    """Join, broadcasting ``small`` only when its row count is proven below ``limit``.
-
-    Beyond the limit the join falls back to a shuffle join, where adaptive
-    execution splits skewed partitions.
-    """
-    if bounded_count(small, limit) is not None:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than task slots over all slots.
-
-    Used before CPU-heavy row-local work (parsing text and JSON).  A large
-    input already has many partitions and is returned unchanged, so no
-    shuffle is added where the data is big.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 HOT_KEY_ROWS = 1_000_000
 SALTS = 64
 

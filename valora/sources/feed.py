@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valora import spec
-from valora.session import join_small, spread
 
 # Target type of every field of an incoming file.
 FIELD_TYPES = {
@@ -116,9 +115,9 @@ def classify(feed: DataFrame, header_lines: DataFrame | None = None) -> DataFram
     the lines, as in a stream.  The work is staged in three projections (split, clean, parse) so each cell
     expression is computed once and the generated code stays compact.
     """
-    lines = spread(feed.filter(F.col("line_no") > 1))
+    lines = feed.filter(F.col("line_no") > 1)
     hdr = headers(feed if header_lines is None else header_lines)
-    joined = join_small(lines, hdr, "file_name", "left")
+    joined = lines.join(hdr, "file_name", "left")
     text = F.regexp_replace("line", "\r$", "")
     split_ = joined.select(
         "file_name",

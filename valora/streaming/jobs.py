@@ -102,9 +102,9 @@ def start_hourly_outcomes(
     src = io.read_stream(spark, requests_path, tables.REQUESTS_DDL, max_files_per_trigger)
     responses = rq.score_requests(src, model)
     counts = responses.groupBy(
-        F.date_trunc("HOUR", "received_at").alias("window_start"),
+        F.window("received_at", "1 hour").alias("_hour"),
         F.coalesce("error_kind", F.lit("ok")).alias("outcome"),
-    ).agg(F.count("*").alias("responses"))
+    ).agg(F.count("*").alias("responses")).select(F.col("_hour.start").alias("window_start"), "outcome", "responses")
     return _start(counts.writeStream.outputMode("update").foreachBatch(_batch_sink(out)), checkpoint, available_now)
 
 
