@@ -281,18 +281,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     text count as one document; different texts under one doc_id are ordered by a hash.
     """
     raw = F.encode(text_or_empty(), "UTF-8")
-    rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
-                       F.xxhash64(raw).alias("content"), raw.alias("raw"))
-    spans = repeated_spans(rows.select("doc", "content", "raw"))
+    last = F.lit(2**63 - 1)
+    # Both joins below take these very columns, so the texts are shuffled once.
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc"), F.xxhash64(raw).alias("content"), raw.alias("raw"))
+    spans = repeated_spans(rows)
     first = rows.groupBy("content").agg(F.min("doc").alias("_first"))
     copies = rows.select("doc", "content").join(first, "content").filter("doc > _first").select("doc", "content").distinct()
-    known = checkpoint(spans.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), True))
+    known = spans.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), True)
     joined = rows.join(known, ["doc", "content"], "left")
     size = F.length("raw")
     whole = F.array(F.struct(F.lit(0).cast("long").alias("first"), (size - LENGTH).cast("long").alias("last")))
     runs = F.when(F.col("copy") & (size >= LENGTH), whole).otherwise(F.col("spans"))
     changed = joined.withColumn("spans", runs).withColumn("_kept", _without(F.col("raw"), F.col("spans")))
-    return changed.select("doc_id", size.cast("long").alias("n_bytes"), "_kept.*")
+    return changed.select(F.nullif("doc", last).alias("doc_id"), size.cast("long").alias("n_bytes"), "_kept.*")
 
 
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
