@@ -51,6 +51,33 @@ def test_fixed_patterns_match_their_expressions():
         assert [m.span() for m in email.finditer(text)] == [s[1:] for s in personal_data.emails(text)]
 
 
+def plain_spans(text: str) -> list[tuple[str, int, int]]:
+    """The fixed patterns as plain expressions, each match checked on its own."""
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, d: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m, d: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m, d: 16 <= len(d) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m, d: 8 <= len(d) <= 15),
+    }
+    return [(kind, *m.span()) for kind, (pattern, passes) in checks.items() for m in re.finditer(pattern, text)
+            if passes(m[0], re.sub("[^0-9]", "", m[0]))]
+
+
+def test_fixed_spans_equal_plain_expressions():
+    rng, found = random.Random(6), set()
+    for _ in range(60000):
+        text = "".join(rng.choices(["1", "0", "25", "4111", "11", ".", ".", "-", " ", "+", "(", ")", "a", "@", "é", "٣"],
+                                   k=rng.randrange(30)))
+        spans = personal_data.fixed_spans(text)
+        assert spans == plain_spans(text), text
+        found.update(kind for kind, *_ in spans)
+    assert found == {"email", "ip", "card", "phone"}
+    assert personal_data.fixed_spans("0" * 9000 + "1.2.3.4")[0] == ("ip", 0, 9007)
+
+
 def test_spans_of_personal_data():
     # Made up for the test: no real person, card or host.
     text = "mail a.b@c.example.com or +1 (202) 555-0100, 4111 1111 1111 1111, 10.0.0.1 not 10.0.0.999"

@@ -61,12 +61,17 @@ def emails(text: str) -> Iterator[Span]:
         at = text.find("@", max(at + 1, done))
 
 
+def at_most_255(digits: str) -> bool:
+    value = digits.lstrip("0")  # int() refuses very long runs of zeros
+    return len(value) < 4 and int(value or "0") < 256
+
+
 def fixed_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns, by kind and then place; matches that fail their check are dropped."""
     spans = list(emails(text)) if "@" in text else []
     if not DIGIT.search(text):
         return spans
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(at_most_255(part) for part in m[0].split("."))]
     for kind, pattern, least, most in (("card", CARD, 16, 19), ("phone", PHONE, 8, 15)):
         for m in pattern.finditer(text):
             digits = "".join(DIGIT.findall(m[0]))
