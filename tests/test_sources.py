@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 
 def test_listing_csv_binds_by_name_and_nulls_bad_cells(spark, scratch_dir):
     from valora.sources import listing_csv
@@ -20,6 +22,34 @@ def test_listing_csv_binds_by_name_and_nulls_bad_cells(spark, scratch_dir):
     assert rows[1]["level"] is None  # absent from the header
 
 
+def test_listing_csv_whole_numbers_and_differing_headers(spark, scratch_dir):
+    from valora.sources import listing_csv
+
+    # made-up files: whole numbers with a decimal point, then a second file with other column order
+    with open(os.path.join(scratch_dir, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("level;area;price\n5.0;50.5;100.0\n 6 ;40;5.5\n")
+    rows = {r["area"]: r for r in listing_csv.read_listings_csv(spark, scratch_dir).collect()}
+    assert (rows[50.5]["level"], rows[50.5]["price"]) == (5, 100)
+    assert (rows[40.0]["level"], rows[40.0]["price"]) == (6, None)
+    with open(os.path.join(scratch_dir, "b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("area;level;price\n60;7;200\n")
+    with pytest.raises(Exception, match="header"):
+        listing_csv.read_listings_csv(spark, scratch_dir).collect()
+
+
+def test_training_on_files_without_a_key(spark, scratch_dir):
+    from tests.conftest import table_dir
+    from valora.plans import training
+
+    columns = ["building_type", "object_type", "level", "levels", "rooms", "area", "kitchen_area", "price"]
+    listings = spark.read.parquet(os.path.join(table_dir("sf0.01"), "flat_listings.parquet")).select(*columns)
+    source = os.path.join(scratch_dir, "csv")
+    listings.coalesce(2).write.option("header", True).option("sep", ";").csv(source)
+    metrics = training.training_job(spark, source, os.path.join(scratch_dir, "metrics"), os.path.join(scratch_dir, "model"), input_format="csv")
+    rows = {r["sample"]: r["rows"] for r in metrics.collect()}
+    assert 0.65 < rows["train"] / (rows["train"] + rows["test"]) < 0.75
+
+
 def test_tolerant_parquet_reader_nulls_mistyped_values(spark, scratch_dir):
     from valora.sources import tables
 

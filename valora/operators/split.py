@@ -32,6 +32,14 @@ def with_sample(df: DataFrame, key: str = "listing_id", fraction: float = 0.7, s
     return df.withColumn("sample", sample_label(F.col(key), fraction, seed))
 
 
+def with_row_key(df: DataFrame, key: str = "listing_id") -> DataFrame:
+    """``df`` with null keys replaced by a hash of the whole row, so that rows without one can be split.
+
+    Equal rows get equal keys and share a sample.
+    """
+    return df.withColumn(key, F.coalesce(F.col(key), F.xxhash64(*[F.col(c) for c in df.columns])))
+
+
 def keep_fraction(key: Column, fraction: float, seed: int) -> Column:
     """Bernoulli choice with probability ``fraction`` decided by key and seed alone.
 

@@ -113,6 +113,7 @@ def training_job(
 
     Listings are read with the declared schema; with ``input_format="csv"``
     a ``;``-separated file is bound by header name and bad cells become null.
+    Rows without a listing id are split by a hash of the whole row.
     Returns the metrics rows (sample, rows, rmse).
     """
     from valora.plans.valuation import save_metrics
@@ -122,7 +123,7 @@ def training_job(
         if input_format == "csv"
         else tables.read_listings_tolerant(spark, listings_path)
     )
-    prepared = prepare.prepare_labelled(raw)
+    prepared = prepare.prepare_labelled(split.with_row_key(raw))
     model, _, metrics = _train_and_evaluate(spark, prepared, params, model_name)
     rmse_map = F.map_from_entries(F.collect_list(F.struct("sample", "rmse")))
     save_metrics(metrics.groupBy().agg(rmse_map.alias("value")).select(F.lit("rmse").alias("metric"), "value"), metrics_path)

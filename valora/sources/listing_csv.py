@@ -1,27 +1,41 @@
 """Reading listing CSV files: ``;``-separated, with a header, bound by column name.
 
-Every column is read as text and converted with ``try_cast`` by header name,
-so a bad cell becomes null instead of turning the column into strings or
-failing the job, and no extra pass is spent inferring types.
+Every column is read as text and converted by header name, so a bad cell becomes
+null instead of turning the column into strings or failing the job, and no extra
+pass is spent inferring types.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from valora.sources.feed import parse_value, strip_ws
 from valora.sources.tables import LISTINGS_DDL
 
 
-def read_listings_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Listings from CSV files, typed by the declared listing schema; absent columns are null."""
+def _typed(text: Column, dtype: str) -> Column:
+    """Whole numbers may be written as ``5.0``, as exports of columns with gaps do."""
+    if dtype in ("INT", "BIGINT"):
+        return parse_value(strip_ws(text), dtype.lower())
+    return text.try_cast(dtype)
+
+
+def read_listings_csv(spark: SparkSession, path: str, sep: str = ";", multi_line: bool = False) -> DataFrame:
+    """Listings from CSV files, typed by the declared listing schema; absent columns are null.
+
+    All files of ``path`` must have their columns in the same order; a file whose
+    header differs fails the job.  Set ``multi_line`` only where quoted cells hold
+    line breaks: each file is then read by a single task.
+    """
     raw = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .csv(path)
     )
     present = {c.strip().lower(): c for c in raw.columns}
@@ -29,6 +43,6 @@ def read_listings_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFra
     for item in LISTINGS_DDL.split(", "):
         name, dtype = item.split()
         src = present.get(name)
-        col = F.col(f"`{src}`").try_cast(dtype) if src else F.lit(None).cast(dtype)
+        col = _typed(F.col(f"`{src}`"), dtype) if src else F.lit(None).cast(dtype)
         cols.append(col.alias(name))
     return raw.select(*cols)
