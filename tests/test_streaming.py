@@ -12,6 +12,7 @@ from valora.operators import score
 from valora.plans import feed as FJ
 from valora.plans import listings as LJ
 from valora.plans import requests as RJ
+from valora.sources import feed as feed_source
 from valora.sources import tables
 from valora.streaming import io
 from valora.streaming import jobs as SJ
@@ -144,22 +145,25 @@ def test_compacted_state_equals_log_view(spark, scratch_dir):
     _same(compacted.select(*tables.LISTING_COLUMNS), SJ.read_listing_state(spark, out))
 
 
-def test_feed_lines_after_their_header_batch(spark, scratch_dir):
-    """A file's header may land in one micro-batch and its lines in later ones."""
+@pytest.mark.parametrize("order", [("headers", "lines"), ("lines", "headers")], ids="-".join)
+def test_feed_headers_and_lines_land_apart(spark, scratch_dir, order):
+    """Either part of a file may land first, with a restart in between; a file may lack its header for good."""
     f = table_dir("sf0.001")
     feed = tables.listing_feed(spark, f)
+    headless = feed.agg(F.min("file_name")).first()[0]
+    feed = feed.filter((F.col("line_no") > 1) | (F.col("file_name") != headless))
     staged = os.path.join(scratch_dir, "staged")
     feed.filter(F.col("line_no") == 1).coalesce(1).write.parquet(os.path.join(staged, "headers"))
     feed.filter(F.col("line_no") > 1).coalesce(1).write.parquet(os.path.join(staged, "lines"))
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    for part in ("headers", "lines"):
+    for part in order:
         for name in os.listdir(os.path.join(staged, part)):
             if name.endswith(".parquet"):
                 os.link(os.path.join(staged, part, name), os.path.join(landing, f"{part}-{name}"))
         io.run_to_end(SJ.start_feed_ingest(spark, landing, out, ck))
-    got = io.read_batches(spark, os.path.join(out, "rows"), SJ.FEED_ROWS_DDL).drop("batch_id")
-    _same(got, FJ.ingest_listing_feed(spark, f))
-    q = io.read_batches(spark, os.path.join(out, "quarantine"), SJ.QUARANTINE_DDL).drop("batch_id")
-    _same(q, FJ.feed_line_quarantine(spark, f))
+    expected = feed_source.parse_feed(feed)
+    assert expected.rows.count() > 0
+    _same(io.read_batches(spark, os.path.join(out, "rows"), SJ.FEED_ROWS_DDL).drop("batch_id"), expected.rows)
+    _same(SJ.read_feed_quarantine(spark, out), expected.quarantine)

@@ -23,13 +23,16 @@ def read_stream(spark: SparkSession, path: str, ddl: str, max_files_per_trigger:
     return reader.parquet(path)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch under ``root/batch_id=N``, replacing that batch's earlier output only."""
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch under ``root/batch_id=N``, replacing that batch's earlier output only.
+
+    ``partition_by`` names further partition columns below the batch.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *partition_by)
         .parquet(root)
     )
 

@@ -172,11 +172,18 @@ def stream_listing_arrivals_by_region(spark: SparkSession, folder: str) -> DataF
 
 # --- incoming listing files ----------------------------------------------------------
 
+def _arrival_day(received_at: str = "received_at"):
+    """Name of the header-store partition of a file; files without an arrival time share one."""
+    return F.coalesce(F.to_date(received_at).cast("string"), F.lit("none"))
+
+
 class FeedBatchWriter:
     """``foreachBatch`` handler parsing each micro-batch of feed lines.
 
-    Headers seen in earlier batches are kept in a header store, so a file's
-    lines may arrive after its header.  Each output is written per batch id,
+    A file's header and lines may land in any order.  Headers are kept in a store
+    partitioned by arrival day, which all lines of a file share, so a batch reads
+    only the days of its own lines.  Lines without a header yet are handed on from
+    batch to batch and parsed once it lands.  Each output is written per batch id,
     so a replayed batch replaces its own earlier output.
     """
 
@@ -188,17 +195,29 @@ class FeedBatchWriter:
     def path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
 
+    def waiting(self, batch_id: int) -> str:
+        return os.path.join(self.path("waiting"), f"batch_id={batch_id}")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.select("file_name", "line_no", "received_at", "line").persist()
         # headers first, so this batch's lines see them through the store
-        io.write_batch(batch.filter(F.col("line_no") == 1), self.path("headers"), batch_id)
+        arrived = batch.filter(F.col("line_no") == 1).withColumn("day", _arrival_day())
+        io.write_batch(arrived, self.path("headers"), batch_id, ("day",))
+        lines = batch.filter(F.col("line_no") > 1)
+        if batch_id > 0:
+            lines = lines.unionByName(self.spark.read.schema(HEADERS_DDL).parquet(self.waiting(batch_id - 1)))
+        lines = lines.persist()
+        days = [row["day"] for row in lines.select(_arrival_day().alias("day")).distinct().collect()]
         header_lines = (
-            io.read_batches(self.spark, self.path("headers"), HEADERS_DDL)
-            .filter(F.col("batch_id") <= batch_id)
-            .drop("batch_id")
+            io.read_batches(self.spark, self.path("headers"), f"{HEADERS_DDL}, day STRING")
+            .filter(F.col("day").isin(days) & (F.col("batch_id") <= batch_id))
+            .drop("batch_id", "day")
             .dropDuplicates(["file_name"])
         )
-        classified = feed_source.classify(batch, header_lines).persist()
+        # A folder of its own per batch: writing into one that cached lines were read from would drop them.
+        lines.join(header_lines, "file_name", "left_anti").write.mode("overwrite").parquet(self.waiting(batch_id))
+        ready = lines.join(header_lines, "file_name", "left_semi")
+        classified = feed_source.classify(ready, header_lines).persist()
         rows = feed_source.typed_rows(classified)
         io.write_batch(rows, self.path("rows"), batch_id)
         io.write_batch(feed_source.quarantined(classified), self.path("quarantine"), batch_id)
@@ -209,9 +228,21 @@ class FeedBatchWriter:
             kept = prepare.prepare_unlabelled(rows, keep=keep)
             io.write_batch(score.value_listings(kept, self.model, keep=keep), self.path("estimates"), batch_id)
         classified.unpersist()
+        lines.unpersist()
         batch.unpersist()
 
 
+def read_feed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines that gave no row so far, those still waiting for their file's header included."""
+    stored = io.read_batches(spark, os.path.join(out_dir, "quarantine"), QUARANTINE_DDL).drop("batch_id")
+    headers = io.read_batches(spark, os.path.join(out_dir, "headers"), f"{HEADERS_DDL}, day STRING")
+    held = io.read_batches(spark, os.path.join(out_dir, "waiting"), HEADERS_DDL).join(headers, "file_name", "left_anti")
+    # A line without a header is in every batch since it landed: the last one has them all.
+    last = held.agg(F.max("batch_id").alias("batch_id"))
+    waiting = held.join(last, "batch_id", "left_semi").drop("batch_id")
+    return stored.unionByName(feed_source.quarantined(feed_source.classify(waiting, headers.limit(0))))
+
+
 def start_feed_ingest(
     spark: SparkSession, feed_path: str, out_dir: str, checkpoint: str, model: score.LinearModel | None = None,
     available_now: bool = True, max_files_per_trigger: int | None = None,
