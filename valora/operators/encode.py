@@ -82,18 +82,6 @@ class Encoding:
         )
         return F.filter(F.array(*items), lambda e: e["value"] != 0)
 
-    def slot_names(self) -> list:
-        """(position, feature, label) of every slot; label None marks the unseen slot and kitchen area."""
-        out = []
-        for f in spec.CATEGORICAL_FEATURES:
-            base = self.offsets()[f]
-            for i, lab in enumerate(self.labels[f]):
-                out.append((base + i, f, lab))
-            out.append((base + len(self.labels[f]), f, None))
-        out.append((self.size - 1, spec.NUMERIC_FEATURE, None))
-        return out
-
-
 def one_hot_entries(df: DataFrame, enc: Encoding, keep=("listing_id", "ingested_at")) -> DataFrame:
     """One row per input row and non-zero slot: (keep..., position, value, size)."""
     return df.select(*keep, F.inline(enc.entries(df))).withColumn("size", F.lit(enc.size))

@@ -65,13 +65,6 @@ class LinearModel:
         return F.coalesce(label.isin(labels), F.lit(False))
 
 
-def model_names(coefficients: DataFrame) -> list[str]:
-    rows = coefficients.select("model_name").distinct().limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ValueError("coefficient table holds too many models")
-    return sorted(r[0] for r in rows)
-
-
 def load_models(coefficients: DataFrame, names: list[str] | None = None) -> dict[str, LinearModel]:
     """Read the named models (all when None) once; the rows must be model-sized."""
     df = coefficients
@@ -104,10 +97,6 @@ def feature_cols(df: DataFrame) -> dict:
     return {c: F.col(c) for c in spec.CATEGORICAL_FEATURES + [spec.NUMERIC_FEATURE]}
 
 
-def with_log_prediction(df: DataFrame, model: LinearModel, name: str = "log_prediction") -> DataFrame:
-    return df.withColumn(name, model.log_score(feature_cols(df)))
-
-
 def value_listings(df: DataFrame, model: LinearModel, keep=("listing_id", "ingested_at", "region_code")) -> DataFrame:
     """Log prediction, price per m² and total price of labelled listings."""
     s = model.log_score(feature_cols(df))

@@ -29,7 +29,6 @@ from valora.session import bounded_count, checkpoint
 
 MAX_BRACKET_ROWS = 50_000
 BUCKETS = 1024
-MAX_ROUNDS = 16
 
 
 def _key_match(keys, left: str, right: str) -> Column:
@@ -75,7 +74,8 @@ def group_percentile(
     )
     targets = checkpoint(targets)
 
-    for _ in range(MAX_ROUNDS):
+    # The ends of a bracket always fall into different buckets, so every round narrows it.
+    while True:
         open_ = (F.col("_cnt") > max_bracket_rows) & (F.col("_lo") < F.col("_hi"))
         big = targets.filter(open_)
         if bounded_count(big, 0) is not None:
@@ -83,8 +83,10 @@ def group_percentile(
         j = base.alias("b").join(big.alias("t"), _key_match(keys, "b", "t")).filter(
             F.col("b._v").between(F.col("t._lo"), F.col("t._hi"))
         )
-        width = F.col("t._hi") - F.col("t._lo")
-        bucket = F.least(F.lit(buckets - 1), F.floor((F.col("b._v") - F.col("t._lo")) / width * buckets)).cast("int")
+        # Halved, so that the width of a range over all doubles stays finite.
+        width = F.col("t._hi") / 2 - F.col("t._lo") / 2
+        place = (F.col("b._v") / 2 - F.col("t._lo") / 2) / width
+        bucket = F.least(F.lit(buckets - 1), F.floor(place * buckets)).cast("int")
         hist = j.groupBy(*[F.col(f"t.{k}").alias(k) for k in keys], "t._which", "t._k", "t._frac", bucket.alias("_bucket")).agg(
             F.count("*").alias("_c"), F.min("b._v").alias("_bmin"), F.max("b._v").alias("_bmax")
         )
