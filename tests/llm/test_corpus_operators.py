@@ -1,9 +1,13 @@
 """Operators on small tables with nulls, repeated rows, empty and long texts, and clashing column names."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from valora.llm import chat, mixing, neighbours, ngram_join, personal_data, quality, repeats, toxicity
+from valora.llm import bpe, chat, mixing, neighbours, ngram_join, personal_data, quality, repeats, toxicity
+from valora.llm.vocabulary import tokenizer_path
 
 WORDS = " ".join(f"word{i}" for i in range(80))
 LONG = " ".join(f"w{i}" for i in range(30_000))
@@ -60,6 +64,17 @@ def test_masking(spark):
     assert [r.text for r in personal_data.mask(df).orderBy("doc_id").collect()] == ["write to [email] now", None, ""]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary folder")
+def test_encoded_documents_equal_the_library(spark):
+    texts = {1: "The cat's mat. <|endoftext|>", 2: None, 3: "", 4: "x" * 5000 + " Ünï 中 🙂"}
+    library = Tokenizer.from_file(tokenizer_path())
+    rows = bpe.encode_documents(spark.createDataFrame([*texts.items()], "doc_id long, text string"), tokenizer_path()).collect()
+    assert {row["doc_id"] for row in rows} == set(texts)
+    for row in rows:
+        ids = library.encode(texts[row["doc_id"]] or "", add_special_tokens=False).ids
+        assert (row["ids"], row["decoded"]) == (ids, library.decode(ids, skip_special_tokens=False))
+
+
 def test_conversations_come_back(spark):
     # Made up for the test: texts and a role that look like template text.
     said = [(1, 0, "user", "\\### User: </turn> a"), (1, 1, "assistant", "</turn>\n### Role: b"), (1, 2, "</turn>", None), (2, None, None, "x")]

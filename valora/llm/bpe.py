@@ -218,14 +218,23 @@ def vocabulary(path: str) -> WordVocabulary:
     return WordVocabulary(path)
 
 
+def encoded_texts(texts: pa.Array, path: str) -> pa.ListArray:
+    encoded = vocabulary(path).encode(texts.to_pylist())
+    offsets = np.cumsum([0, *map(len, encoded)]) // 4
+    return pa.ListArray.from_arrays(offsets.astype("i4"), np.frombuffer(b"".join(encoded), "<i4"))
+
+
+def decoded_ids(arrays: pa.ListArray, path: str) -> pa.Array:
+    ids, offsets, own = arrays.values.to_numpy(), arrays.offsets.to_pylist(), vocabulary(path)
+    return pa.array((own.decode(ids[a:b].tolist()) for a, b in zip(offsets, offsets[1:])), pa.string(), size=len(arrays))
+
+
 def encode(text: Column, path: str) -> Column:
     """Token ids of the whole text, ``array<int>``; empty for a null or empty text."""
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encoded = vocabulary(path).encode(texts.to_pylist())
-        offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(offsets.astype("i4"), np.frombuffer(b"".join(encoded), "<i4"))
+        return encoded_texts(texts, path)
 
     return ids(text)
 
@@ -235,16 +244,23 @@ def decode(ids: Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def text(arrays: pa.Array) -> pa.Array:
-        ids, offsets = arrays.values.to_numpy().tolist(), arrays.offsets.to_pylist()
-        return pa.array([vocabulary(path).decode(ids[a:b]) for a, b in zip(offsets, offsets[1:])], pa.string())
+        return decoded_ids(arrays, path)
 
     return text(F.coalesce(ids, F.array().cast("array<int>")))
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id``, token ids, and the text decoded from them, one row per row of ``docs``."""
-    encoded = docs.select("doc_id", encode(text_or_empty(), path).alias("ids"))
-    return encoded.withColumn("decoded", decode(F.col("ids"), path))
+    """``doc_id``, token ids, and the text decoded from them, one row per row of ``docs``.
+
+    Both directions share a Python worker, so that a task holds the vocabulary once.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoded_texts(texts, path)
+        return pa.StructArray.from_arrays([ids, decoded_ids(ids, path)], ["ids", "decoded"])
+
+    return docs.select("doc_id", there_and_back(text_or_empty()).alias("_both")).select("doc_id", "_both.ids", "_both.decoded")
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:
