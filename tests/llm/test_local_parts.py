@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from valora.llm import bpe, neighbours, ngram_join, personal_data, repeats, suffixes
+from valora.llm import bpe, neighbours, ngram_join, personal_data, repeats, suffixes, token_store
 from valora.llm.vocabulary import tokenizer_path
 
 
@@ -107,3 +107,14 @@ def test_long_word_is_merged_like_short_ones():
     word = "thentheand" * 5
     symbols = [*own.inner[np.frombuffer(word.encode()[:-1], np.uint8)].tolist(), int(own.last[ord(word[-1])])]
     assert own.encode_words([word])[word] == bpe.packed(bpe.merge_pairs(symbols, own.ranks))
+
+
+def test_serialised_ids_equal_the_library():
+    """Capitals, signs, combining marks and reserved names, in texts made up for the test."""
+    library = Tokenizer.from_file(tokenizer_path())
+    letters = [*"abXYéÉİıßΣσ×ñ'.,<|>_#09中̸̇  \n", "'s", "<|endoftext|>", " word, ", " WORD! "]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(letters, k=draw.randrange(30))) for _ in range(5000)]
+    expected = [np.array([*one.ids, token_store.END_ID], "<u4").tobytes()
+                for one in library.encode_batch_fast(texts, add_special_tokens=False)]
+    assert token_store.serialise(texts, tokenizer_path()) == expected

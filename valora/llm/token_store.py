@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valora.llm.common import text_or_empty
-from valora.llm.vocabulary import PieceIds, tokenizer_path
+from valora.llm.vocabulary import REMEMBERED, PieceIds, tokenizer_path
 from valora.session import new_work_dir
 from valora.sources.tables import read_table
 
@@ -35,6 +37,8 @@ DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 4 << 20
 BLOCK_DOCUMENTS = 4096
 LEVEL = 3
+# Pieces, and as many words, remembered by one Python worker.
+KEPT_WORDS = REMEMBERED // 2
 
 BLOCK = pa.schema([
     ("shard", pa.int32()), ("first_doc", pa.int64()), ("last_doc", pa.int64()), ("start", pa.int64()),
@@ -45,21 +49,53 @@ BLOCK_DDL = ("shard INT, first_doc BIGINT, last_doc BIGINT, start BIGINT, n_toke
              "offsets ARRAY<BIGINT>, counts ARRAY<BIGINT>, dictionary_hash STRING, frames BINARY")
 
 
+# A piece of Latin letters, and the signs after it: the vocabulary always splits between them.
+_WORD_AND_SIGNS = re.compile("([a-z\xdf-\xf6\xf8-\u024f]+)([!-/:-@\\[-`{-~]*)")
+
+
+def plain_parts(piece: str) -> tuple[str, str] | None:
+    """The composed lower-case word and the signs that make up ``piece``, or None for any other piece."""
+    found = _WORD_AND_SIGNS.fullmatch((piece if piece.isascii() else unicodedata.normalize("NFC", piece)).lower())
+    return found and found.groups()
+
+
 @lru_cache(2)
 def id_bytes(path: str) -> PieceIds:
-    """Encodes texts with the ``tokenizers`` library into little-endian 32-bit ids."""
+    """Encodes texts with the ``tokenizers`` library into little-endian 32-bit ids.
+
+    Most new pieces are a word seen before with other signs or capitals.  Words
+    are therefore remembered as well, and skip the normalising and splitting that
+    ``plain_parts`` has done.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-    library = Tokenizer.from_file(path)
-    library.no_truncation()
-    library.no_padding()
+    whole, ready = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    ready.normalizer = normalizers.Sequence([])
+    ready.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    for library in (whole, ready):
+        library.no_truncation()
+        library.no_padding()
 
-    def encode_all(missing: list[str]) -> Iterator[bytes]:
+    def encode_all(library: Tokenizer, missing: list[str]) -> Iterator[bytes]:
         for one in library.encode_batch_fast(missing, add_special_tokens=False):
             yield np.array(one.ids, "<u4").tobytes()
 
-    return PieceIds(encode_all)
+    words: dict[str, bytes] = {"": b""}
+
+    def encode_pieces(missing: list[str]) -> Iterator[bytes]:
+        parts = [plain_parts(piece) for piece in missing]
+        needed = {part for pair in parts if pair for part in pair}
+        new = list(needed - words.keys())
+        if len(words) + len(new) > KEPT_WORDS:
+            words.clear()
+            new = list(needed | {""})
+        words.update(zip(new, encode_all(ready, new)))
+        others = encode_all(whole, [piece for piece, pair in zip(missing, parts) if not pair])
+        for pair in parts:
+            yield words[pair[0]] + words[pair[1]] if pair else next(others)
+
+    return PieceIds(encode_pieces, remembered=KEPT_WORDS)
 
 
 def serialise(texts: list[str | None], path: str, end_id: int = END_ID) -> list[bytes]:
