@@ -15,6 +15,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,6 @@ DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 4 << 20
 BLOCK_DOCUMENTS = 4096
 LEVEL = 3
-# Pieces, and as many words, remembered by one Python worker.
-KEPT_WORDS = REMEMBERED // 2
 
 BLOCK = pa.schema([
     ("shard", pa.int32()), ("first_doc", pa.int64()), ("last_doc", pa.int64()), ("start", pa.int64()),
@@ -49,8 +48,8 @@ BLOCK_DDL = ("shard INT, first_doc BIGINT, last_doc BIGINT, start BIGINT, n_toke
              "offsets ARRAY<BIGINT>, counts ARRAY<BIGINT>, dictionary_hash STRING, frames BINARY")
 
 
-# A piece of Latin letters, and the signs after it: the vocabulary always splits between them.
-_WORD_AND_SIGNS = re.compile("([a-z\xdf-\xf6\xf8-\u024f]+)([!-/:-@\\[-`{-~]*)")
+# A short piece of Latin letters, and the signs after it: the vocabulary always splits between them.
+_WORD_AND_SIGNS = re.compile("([a-z\xdf-\xf6\xf8-\u024f]{1,64})([!-/:-@\\[-`{-~]{0,64})")
 
 
 def plain_parts(piece: str) -> tuple[str, str] | None:
@@ -79,7 +78,8 @@ def id_bytes(path: str) -> PieceIds:
 
     def encode_all(library: Tokenizer, missing: list[str]) -> Iterator[bytes]:
         for one in library.encode_batch_fast(missing, add_special_tokens=False):
-            yield np.array(one.ids, "<u4").tobytes()
+            ids = one.ids
+            yield pack(f"<{len(ids)}I", *ids)
 
     words: dict[str, bytes] = {"": b""}
 
@@ -87,7 +87,7 @@ def id_bytes(path: str) -> PieceIds:
         parts = [plain_parts(piece) for piece in missing]
         needed = {part for pair in parts if pair for part in pair}
         new = list(needed - words.keys())
-        if len(words) + len(new) > KEPT_WORDS:
+        if len(words) + len(new) > REMEMBERED:
             words.clear()
             new = list(needed | {""})
         words.update(zip(new, encode_all(ready, new)))
@@ -95,7 +95,7 @@ def id_bytes(path: str) -> PieceIds:
         for pair in parts:
             yield words[pair[0]] + words[pair[1]] if pair else next(others)
 
-    return PieceIds(encode_pieces, remembered=KEPT_WORDS)
+    return PieceIds(encode_pieces)
 
 
 def serialise(texts: list[str | None], path: str, end_id: int = END_ID) -> list[bytes]:

@@ -58,7 +58,7 @@ class PieceIds:
 
     def _joined(self, cut: list[list[str]], join: Callable[[Iterable[bytes]], bytes]) -> list[bytes]:
         needed = set().union(*cut)
-        missing = [p for p in needed if p not in self.known]
+        missing = list(needed.difference(self.known))
         if len(self.known) + len(missing) > self.remembered:
             self.known = {p: self.known[p] for p in needed if p in self.known}
         self.known.update(zip(missing, self.encode_all(missing)))
