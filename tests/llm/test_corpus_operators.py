@@ -33,6 +33,13 @@ def test_quality_keeps_good_rows_and_all_columns(docs):
     assert {r.n_words for r in rows} == {"mine"}
 
 
+def test_quality_rejects_junk_that_fills_much_of_a_source(spark):
+    # Made up for the test: 40% of the source are texts full of symbols.
+    rows = [(i, " ".join(f"w{i}x{j}" + ("#|" if i % 5 < 2 else "") for j in range(60 + i % 7)), "en", "web") for i in range(300)]
+    kept = {r.doc_id for r in quality.keep_good(spark.createDataFrame(rows, DDL)).collect()}
+    assert kept == {i for i in range(300) if i % 5 >= 2}
+
+
 def test_mix_meets_targets(spark, docs):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 50).cast("int")).alias("text"),
                                     F.when(F.col("id") % 10 < 7, "big").when(F.col("id") % 10 < 9, "mid").alias("source"))

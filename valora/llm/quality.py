@@ -1,8 +1,9 @@
 """Quality rules whose thresholds adapt to the language and source of a document.
 
 Every document gets a few ratios.  A quantile sketch of each ratio is built per
-language and source; its quartiles place a fence far outside the bulk of that
-group, and documents beyond a fence are rejected.  Sketches merge, so groups
+language and source; its median and lower quartile place a fence far outside
+the bulk of that group, and documents beyond a fence are rejected.  This holds
+while less than half of a group is junk.  Sketches merge, so groups
 with few documents borrow the fence of all groups together.  Everything is
 DataFrame functions: no Python runs on the executors.
 """
@@ -26,7 +27,8 @@ RATIOS = {
     "upper_share": 0.30,
     "word_length": 6.0,
 }
-# The fence stands this many times the distance from median to upper quartile above the median.
+# The fence stands this many times the distance from lower quartile to median above the median.
+# The lower half sets it, since junk has high ratios and would widen the upper half.
 REACH = 8.0
 # Groups with fewer documents use the fences of the whole corpus.
 GROUP_ROWS = 200
@@ -98,8 +100,8 @@ def ratios() -> dict[str, Column]:
 
 def _fence(sketch: Column, margin: float) -> Column:
     middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-    upper = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
-    return middle + F.greatest(F.lit(margin), REACH * (upper - middle))
+    lower = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
+    return middle + F.greatest(F.lit(margin), REACH * (middle - lower))
 
 
 def fences(measured: DataFrame, by: list[str], group_rows: int = GROUP_ROWS) -> DataFrame:
