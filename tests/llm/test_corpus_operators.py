@@ -71,6 +71,19 @@ def test_masking(spark):
     assert [r.text for r in personal_data.mask(df).orderBy("doc_id").collect()] == ["write to [email] now", None, ""]
 
 
+def test_masking_of_names_places_passwords_and_identity_numbers(spark):
+    # Made up for the test: no real person, password or number.
+    texts = {
+        "Yesterday Maria Garcia called Dr. Xandrel about it.": "Yesterday [name] called Dr. [name] about it.",
+        "She lives in Hamburg now, was born in March.": "She lives in [place] now, was born in March.",
+        'password = "correct-horse" and password: required': 'password = "[secret]" and password: required',
+        "SSN 078-05-1120 since 2020-05-11, passport no. C01X00T47": "SSN [identity] since 2020-05-11, passport no. [identity]",
+        "Chapter 12 of The Great Book has 300 pages. Token: this costs 12.": "Chapter 12 of The Great Book has 300 pages. Token: this costs 12.",
+    }
+    df = spark.createDataFrame([*enumerate(texts)], "doc_id INT, text STRING")
+    assert [r.text for r in personal_data.mask(df).orderBy("doc_id").collect()] == [*texts.values()]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary folder")
 def test_encoded_documents_equal_the_library(spark):
     texts = {1: "The cat's mat. <|endoftext|>", 2: None, 3: "", 4: "x" * 5000 + " Ünï 中 🙂"}
