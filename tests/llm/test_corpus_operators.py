@@ -40,6 +40,12 @@ def test_quality_rejects_junk_that_fills_much_of_a_source(spark):
     assert kept == {i for i in range(300) if i % 5 >= 2}
 
 
+def test_small_sources_have_fences_of_their_own(spark):
+    # Made up for the test: a source of 100 texts with many signs among 400 plain ones.
+    rows = [(i, " ".join(f"w{i}x{j}" + ("|" if i < 100 and j % 2 else "") for j in range(60)), "en", "code" if i < 100 else "web") for i in range(500)]
+    assert quality.keep_good(spark.createDataFrame(rows, DDL)).count() == 500
+
+
 def test_mix_meets_targets(spark, docs):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 50).cast("int")).alias("text"),
                                     F.when(F.col("id") % 10 < 7, "big").when(F.col("id") % 10 < 9, "mid").alias("source"))

@@ -3,8 +3,8 @@
 Every document gets a few ratios.  A quantile sketch of each ratio is built per
 language and source; its median and lower quartile place a fence far outside
 the bulk of that group, and documents beyond a fence are rejected.  This holds
-while less than half of a group is junk.  Sketches merge, so groups
-with few documents borrow the fence of all groups together.  Everything is
+while less than half of a group is junk.  Sketches merge, so each
+fence is blended with that of all groups together, which fades as a group grows.  Everything is
 DataFrame functions: no Python runs on the executors.
 """
 
@@ -30,8 +30,8 @@ RATIOS = {
 # The fence stands this many times the distance from lower quartile to median above the median.
 # The lower half sets it, since junk has high ratios and would widen the upper half.
 REACH = 8.0
-# Groups with fewer documents use the fences of the whole corpus.
-GROUP_ROWS = 200
+# The fences of the whole corpus weigh as much as this many documents of a group.
+CORPUS_ROWS = 20
 MIN_WORDS = 50
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_upper", "n_lines", "n_dup_lines", "n_repeat_words"]
 SKETCH_K = 400
@@ -104,7 +104,7 @@ def _fence(sketch: Column, margin: float) -> Column:
     return middle + F.greatest(F.lit(margin), REACH * (middle - lower))
 
 
-def fences(measured: DataFrame, by: list[str], group_rows: int = GROUP_ROWS) -> DataFrame:
+def fences(measured: DataFrame, by: list[str]) -> DataFrame:
     """One row per value of ``by`` with the fence of every ratio, from sketches over all documents."""
     keys = [f"_key_{c}" for c in by]
     sketched = checkpoint(
@@ -116,8 +116,9 @@ def fences(measured: DataFrame, by: list[str], group_rows: int = GROUP_ROWS) ->
     )
     # Merging gives the sketch of the whole corpus without reading it again.
     overall = sketched.agg(*[F.kll_merge_agg_double(name).alias(f"_all_{name}") for name in RATIOS])
+    own = F.col("_rows") / (F.col("_rows") + CORPUS_ROWS)
     chosen = {
-        f"max_{name}": _fence(F.when(F.col("_rows") >= group_rows, F.col(name)).otherwise(F.col(f"_all_{name}")), margin)
+        f"max_{name}": own * _fence(F.col(name), margin) + (1 - own) * _fence(F.col(f"_all_{name}"), margin)
         for name, margin in RATIOS.items()
     }
     return sketched.join(F.broadcast(overall)).select(*keys, *[value.alias(name) for name, value in chosen.items()])
