@@ -119,6 +119,13 @@ def test_nearest_with_odd_vectors(spark):
     assert neighbours.nearest(df.filter("false"), df).count() == 0
 
 
+def test_nearest_among_vectors_of_the_same_length(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 2.0])]
+    df = spark.createDataFrame(rows, "vec_id BIGINT, embedding ARRAY<FLOAT>")
+    found = neighbours.nearest(df, df.filter("vec_id in (1, 3)")).collect()
+    assert sorted((r.query_id, r.vec_id, r.score) for r in found) == [(1, 2, 1.0), (3, 4, 2.0)]
+
+
 def test_toxicity_learns_words(spark):
     # "badword" stands for an insult.
     rows = [(i, f"{'badword' if i % 4 == 0 else 'kind'} common text number", int(i % 4 == 0)) for i in range(600)]

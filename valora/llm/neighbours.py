@@ -39,7 +39,7 @@ def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` (doubles) of the vectors that can be compared.
 
     Vectors that are null, zero, or hold null or non-finite components are left
-    out, as are those shorter than the longest.  A repeated vec_id counts once,
+    out.  A repeated vec_id counts once,
     with the smallest of its vectors.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -124,14 +124,20 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Both have ``vec_id`` and ``embedding``.  Blocks of queries meet chunks of
     vectors; of each pair at most ``k`` rows per query go on.  Ties go to the
-    smaller vec_id.  An empty table gives an empty result.
+    smaller vec_id.  A query is compared with the vectors of its own length.  An
+    empty table gives an empty result.
     """
+    vectors, queries = checkpoint(usable(vectors)), usable(queries)
+    size = F.size("embedding")
+    widths = sorted(row[0] for row in queries.select(size).distinct().collect())
+    found = vectors.sparkSession.createDataFrame([], "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE")
+    for width in widths:
+        found = found.union(_nearest_of_width(vectors.filter(size == width), queries.filter(size == width), width, k))
+    return found
+
+
+def _nearest_of_width(vectors: DataFrame, queries: DataFrame, width: int, k: int) -> DataFrame:
     spark = vectors.sparkSession
-    vectors = checkpoint(usable(vectors))
-    width = vectors.agg(F.max(F.size("embedding"))).first()[0]
-    if width is None:
-        return spark.createDataFrame([], "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE")
-    vectors = vectors.filter(F.size("embedding") == width)
     coder = Coder(_centre(vectors, width))
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -164,7 +170,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
-    asked = usable(queries).filter(F.size("embedding") == width).mapInArrow(blocks, "query_ids BINARY, queries BINARY")
+    asked = queries.mapInArrow(blocks, "query_ids BINARY, queries BINARY")
     everywhere = asked.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
     found = encode_index(vectors, coder, slots).join(everywhere, "slot").mapInArrow(search, FOUND_DDL)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
