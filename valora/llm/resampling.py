@@ -53,8 +53,8 @@ def border_hashes(text: bytes) -> list[int]:
     return [crc32(line.split(None, 1)[0], crc32(end + b" ")) for end, line in zip(ends, lines[1:])]
 
 
-def _counts(hashes: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
-    return np.bincount(hashes % BUCKETS, times, BUCKETS).astype(np.int64)
+def buckets_of(hashes: list[int]) -> np.ndarray:
+    return np.array(hashes, np.int64) % BUCKETS
 
 
 def _sent(counts: np.ndarray) -> pa.RecordBatch:
@@ -66,17 +66,18 @@ def _count_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bucket counts of a task's lines (line, n), each taken ``n`` times."""
     total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        found = [feature_hashes(line) for line in batch.column(0).to_pylist()]
+        # Hashes are packed line by line: as Python numbers those of a batch would take ten times the memory.
+        found = [buckets_of(feature_hashes(line.as_py())) for line in batch.column(0)]
         times = np.repeat(batch.column(1).to_numpy(), list(map(len, found)))
-        total += _counts(np.fromiter((h for line in found for h in line), np.int64, len(times)), times)
+        total += np.bincount(np.concatenate([[], *found]).astype(np.int64), times, BUCKETS).astype(np.int64)
     yield _sent(total)
 
 
 def _count_borders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        found = [h for text in batch.column(0).to_pylist() for h in border_hashes(text)]
-        total += _counts(np.array(found, np.int64))
+        for text in batch.column(0):
+            np.add.at(total, buckets_of(border_hashes(text.as_py())), 1)
     yield _sent(total)
 
 
@@ -107,12 +108,9 @@ def weigh(docs: DataFrame, gain: np.ndarray) -> DataFrame:
 
     @F.arrow_udf("struct<n_words: bigint, n_features: bigint, weight: bigint>")
     def weight(texts: pa.Array) -> pa.Array:
-        found = [feature_hashes(text) for text in texts.to_pylist()]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        hashes = np.fromiter((h for text in found for h in text), np.int64, int(sizes.sum()))
-        sums = np.concatenate([[0], np.cumsum(gain[hashes % BUCKETS])])
-        ends = np.cumsum(sizes)
-        means = (sums[ends] - sums[ends - sizes]) // np.maximum(sizes, 1)
+        found = [(len(hashes), gain[buckets_of(hashes)].sum()) for hashes in (feature_hashes(text.as_py()) for text in texts)]
+        sizes, sums = np.array(found, np.int64).reshape(-1, 2).T
+        means = sums // np.maximum(sizes, 1)
         return pa.StructArray.from_arrays([pa.array((sizes + 1) // 2), pa.array(sizes), pa.array(means)], ["n_words", "n_features", "weight"])
 
     return docs.select("doc_id", weight(text_or_empty().cast("binary")).alias("_weight")).select("doc_id", "_weight.*")
