@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from valora.llm.common import BROADCAST_BYTES, checkpoint, serialised_bytes
 from valora.llm.components import connected
-from valora.llm.vocabulary import PieceIds
 from valora.sources.tables import read_table
 
 SKETCH_BITS = 512
@@ -35,8 +34,8 @@ PAIR_COST = 200
 # Segments with fewer n-grams are not indexed: too many unrelated sets would share them.
 LEAST_SEGMENT = 2
 MIX = np.uint64(0x9E3779B97F4A7C15)
-
-_words = PieceIds(lambda missing: map(xxhash.xxh3_64_digest, missing), cut=lambda text: text.encode().lower().split())
+# Texts indexed together hold about so many n-grams.
+TOGETHER = 1_000_000
 
 
 def mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -54,22 +53,21 @@ def _changes(ordered: np.ndarray) -> np.ndarray:
     return first
 
 
-def ngram_sets(texts: list[str | None], n: int) -> list[np.ndarray]:
-    """Sorted hashes of the distinct ``n``-word runs of each text.
+def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
+    """Sorted hashes of the distinct ``n``-word runs of each text, one text at a time.
 
     Words are separated by ASCII white space and compared with A-Z in lower case.
     A text of fewer words has its whole sequence as one run; without words, none.
     """
-    sets = []
-    for joined in _words.of_texts(texts, b"".join):
-        words = np.frombuffer(joined, np.uint64)
+    for text in texts:
+        found = (text.as_py() or "").encode().lower().split()
+        words = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, found)), np.uint64)
         size = min(n, len(words))
         runs = np.full(max(len(words) - size + 1, 0) if size else 0, size, np.uint64)
         for i in range(size):
             runs = mixed(runs * MIX + words[i : len(words) - size + 1 + i])
         runs.sort()
-        sets.append(runs[_changes(runs)])
-    return sets
+        yield runs[_changes(runs)]
 
 
 @dataclass(frozen=True)
@@ -190,10 +188,10 @@ def profiles(docs: DataFrame, like: Similarity) -> DataFrame:
 
     @F.arrow_udf(f"struct<{PROFILE.replace(' BIGINT', ': bigint').replace(' BINARY', ': binary')}>")
     def profile(texts: pa.Array) -> pa.Array:
-        sets = ngram_sets(texts.to_pylist(), like.n)
-        return pa.StructArray.from_arrays(
-            [pa.array([fingerprint(s) if len(s) else None for s in sets], pa.int64()),
-             pa.array(map(len, sets), pa.int64()), pa.array(map(parity, sets), pa.binary())], ["node", "n_grams", "parity"])
+        rows = [(fingerprint(s) if len(s) else None, len(s), parity(s)) for s in ngram_sets(texts, like.n)]
+        nodes, sizes, sketches = zip(*rows) if rows else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
+                                          ["node", "n_grams", "parity"])
 
     return docs.withColumn("profile", profile("text")).drop("text")
 
@@ -205,31 +203,35 @@ def shared_segments(docs: DataFrame, like: Similarity) -> DataFrame:
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def packed_rows(found: dict[int, np.ndarray]) -> pa.RecordBatch:
+        """One row per part that the entries of these sets belong to."""
+        nodes, keys = np.fromiter(found, np.int64, len(found)), np.concatenate([*found.values()])
+        owner = np.repeat(np.arange(len(nodes)), list(map(len, found.values())))
+        part = (keys % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        keys, owner, part = keys[order], owner[order], part[order]
+        cuts = np.searchsorted(part, np.arange(parts + 1))
+        rows = []
+        for p in np.flatnonzero(cuts[1:] > cuts[:-1]).tolist():
+            own, counts = np.unique(owner[cuts[p] : cuts[p + 1]], return_counts=True)
+            short = keys[cuts[p] : cuts[p + 1]].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]
+            rows.append((p, nodes[own].tobytes(), counts.astype("<u4").tobytes(), short.tobytes()))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+            zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], ["part", "nodes", "counts", "entries"])
+
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        size = 0
         for batch in batches:
-            nodes, found = [], []
-            done: set[int] = set()
-            for grams in ngram_sets(batch.column(0).to_pylist(), like.n):
-                if len(grams) and (node := fingerprint(grams)) not in done:
-                    done.add(node)
-                    nodes.append(node)
-                    found.append(index_entries(grams, like))
-            if not nodes:
-                continue
-            keys = np.concatenate(found)
-            owner = np.repeat(np.arange(len(nodes)), list(map(len, found)))
-            part = (keys % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            keys, owner, part = keys[order], owner[order], part[order]
-            cuts = np.searchsorted(part, np.arange(parts + 1))
-            rows = []
-            for p in range(parts):
-                if cuts[p] < cuts[p + 1]:
-                    own, counts = np.unique(owner[cuts[p] : cuts[p + 1]], return_counts=True)
-                    short = keys[cuts[p] : cuts[p + 1]].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:]
-                    rows.append((p, np.array(nodes)[own].tobytes(), counts.astype("<u4").tobytes(), short.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], ["part", "nodes", "counts", "entries"])
+            for grams in ngram_sets(batch.column(0), like.n):
+                if len(grams) and (node := fingerprint(grams)) not in found:
+                    found[node] = index_entries(grams, like)
+                    size += len(found[node])
+                    if size > TOGETHER:
+                        yield packed_rows(found)
+                        found, size = {}, 0
+        if found:
+            yield packed_rows(found)
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_part: dict[int, list] = {}
@@ -326,8 +328,7 @@ def verified(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
 
     @F.arrow_udf("boolean")
     def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        left, right = ngram_sets(a.to_pylist(), like.n), ngram_sets(b.to_pylist(), like.n)
-        return pa.array(map(like.similar, left, right), pa.bool_())
+        return pa.array(map(like.similar, ngram_sets(a, like.n), ngram_sets(b, like.n)), pa.bool_())
 
     both = pairs
     for end in ("a", "b"):
