@@ -51,7 +51,7 @@ PASSWORD_WORDS = ("password", "passwd", "pwd", "passphrase", "passwort", "mot de
 ASSIGNED_WORDS = (*PASSWORD_WORDS, *SECRET_WORDS[3:])
 ASSIGNED = re.compile(
     rf"(?:{'|'.join(ASSIGNED_WORDS)})[\"']?[ \t]{{0,4}}(?:[=:]|is\b)[ \t]{{0,4}}"
-    r"(?:\"([^\"\n]{4,128})\"|'([^'\n]{4,128})'|([^\s\"'<>]{4,128}))", re.IGNORECASE)
+    r"(?:\"([^\"\n]{4,}+)\"|'([^'\n]{4,}+)'|[\"']?([^\s\"'<>]{4,}+))", re.IGNORECASE)
 PLACEHOLDER = re.compile(r"(?:none|null|true|false|string|required|optional|incorrect|wrong|invalid|missing|hidden|x+|\*+|\.+)|[<${%\[].*|your.*|.*[(\[].*", re.IGNORECASE)
 
 # An identity number is a run of digits in groups, perhaps with letters.
@@ -144,6 +144,19 @@ def features(value: str, before: str) -> list[str]:
     ]
 
 
+def looks(value: str, before: str) -> list[str]:
+    """What a span and its surroundings look like; as coarse as ``features``, for spans of any kind."""
+    near = before.rstrip(" ")
+    word = re.search(r"([^\W\d_]+)\W*$", before)
+    return [
+        f"size {min(len(value).bit_length(), 8)} {min(value.count(' '), 4)}",
+        f"digits {10 * len(DIGIT.findall(value)) // len(value)}",
+        f"case {value[:1].isupper()} {value.islower()} {value.isupper()}",
+        f"after {near[-1:] if near[-1:] in ('=', ':', '.', ',', '(', chr(34), chr(39)) else 'text' if near else 'nothing'}",
+        f"word {word[1] if word and word[1] in CUES else 'other'}",
+    ]
+
+
 def free(found: Iterator[tuple[int, int]], text: str, taken: list[Span], left: int = 24) -> Iterator[Candidate]:
     """Those of the ``found`` places, in order, that do not touch the ``taken`` spans, with ``left`` characters before them."""
     busy = sorted((start, end) for _, start, end in taken)
@@ -225,7 +238,7 @@ class Judge:
     kind: str
     places: Callable[[str], Iterator[tuple[int, int]]]
     labelers: dict[str, Labeler]
-    # What the classifier sees; by default the votes.
+    # What the classifier sees of a span; without features of its own, the votes and how it looks.
     features: Callable[[str, str], list[str]] | None = None
     left: int = 24
 
@@ -233,7 +246,7 @@ class Judge:
         return "".join("-" if (v := labeler(value, before)) is None else str(v) for labeler in self.labelers.values())
 
     def seen(self, value: str, before: str) -> list[str]:
-        return self.features(value, before) if self.features else [self.votes(value, before)]
+        return self.features(value, before) if self.features else [self.votes(value, before), *looks(value, before)]
 
 
 JUDGES = {
@@ -326,7 +339,7 @@ def train(docs: DataFrame) -> Weights:
             for key, judge in JUDGES.items():
                 for _, _, value, before in free(judge.places(text), text, fixed, judge.left):
                     pattern = judge.votes(value, before)
-                    marks.update(f"{key}|{pattern}|{name}" for name in ["", *(judge.features(value, before) if judge.features else [pattern])])
+                    marks.update(f"{key}|{pattern}|{name}" for name in ["", *judge.seen(value, before)])
         rows = [[{"mark": mark, "n": n} for mark, n in marks.items()], *[[]] * (len(texts) - 1)][: len(texts)]
         return pa.array(rows, pa.list_(pa.struct([("mark", pa.string()), ("n", pa.int64())])))
 
@@ -384,9 +397,9 @@ def mask(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and places of personal data in every document; a null text has none.
+    """Counts and places of personal data in every document, by kind and in all; a null text has none.
 
-    Identity numbers, names and places are listed in ``spans`` only.
+    Repeated rows come back repeated, and an empty table gives no rows.
     """
     docs = read_table(spark, folder, "documents")
     found = docs.select("doc_id", find(text_or_empty(), train(docs)).alias("found"))
@@ -396,5 +409,6 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     fixed = F.filter("found", lambda s: s["kind"].isin(*FIXED_KINDS))
     kinds = F.col("found.kind")
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS[:5]]
-    return found.select("doc_id", *counts[:4], F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"), counts[4])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts[:4], F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+                        F.size("found").cast("long").alias("n_spans"), *counts[4:])
