@@ -90,6 +90,14 @@ def test_masking_of_names_places_passwords_and_identity_numbers(spark):
     assert [r.text for r in personal_data.mask(df).orderBy("doc_id").collect()] == [*texts.values()]
 
 
+def test_long_passwords_are_masked_whole(spark):
+    # Made up for the test.
+    long = "aB3$" * 2500
+    df = spark.createDataFrame([(1, f"password={long} end"), (2, f'password = "{long}" end'), (3, f"pwd: '{long}")], "doc_id INT, text STRING")
+    assert [r.text for r in personal_data.mask(df).orderBy("doc_id").collect()] == [
+        "password=[secret] end", 'password = "[secret]" end', "pwd: '[secret]"]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary folder")
 def test_encoded_documents_equal_the_library(spark):
     texts = {1: "The cat's mat. <|endoftext|>", 2: None, 3: "", 4: "x" * 5000 + " Ünï 中 🙂"}
@@ -136,6 +144,13 @@ def test_toxicity_learns_words(spark):
     assert scores[0] > 0.5 > scores[1] and scores[2] < 0.5
 
 
+def test_toxicity_without_labels(spark):
+    texts = spark.createDataFrame([("some text",), (None,)], "text STRING")
+    for rows in ([], [(1, "some text", 0)], [(1, None, 1)]):
+        model = toxicity.fit(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, toxic INT"))
+        assert all(r[0] < 0.5 for r in texts.select(toxicity.score(F.col("text"), model, spark)).collect())
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DDL)
     assert quality.keep_good(none).count() == 0

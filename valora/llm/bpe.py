@@ -249,8 +249,8 @@ def decode(ids: Column, path: str) -> Column:
     return text(F.coalesce(ids, F.array().cast("array<int>")))
 
 
-def encode_documents(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id``, token ids, and the text decoded from them, one row per row of ``docs``.
+def encode_documents(docs: DataFrame, path: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, token ids, and the text decoded from them, one row per row of ``docs``.
 
     Both directions share a Python worker, so that a task holds the vocabulary once.
     """
@@ -260,7 +260,7 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
         ids = encoded_texts(texts, path)
         return pa.StructArray.from_arrays([ids, decoded_ids(ids, path)], ["ids", "decoded"])
 
-    return docs.select("doc_id", there_and_back(text_or_empty()).alias("_both")).select("doc_id", "_both.ids", "_both.decoded")
+    return docs.select(*keep, there_and_back(text_or_empty()).alias("_both")).select(*keep, "_both.ids", "_both.decoded")
 
 
 def token_digests(encoded: DataFrame) -> DataFrame:

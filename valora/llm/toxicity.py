@@ -37,6 +37,8 @@ WINDOWS = 60_000
 WINDOW = r"[\p{L}]+"
 GAINS = (5, 7, 9)
 LONGEST = 100
+# Windows, and pieces of text, whose gains one Python worker remembers.
+REMEMBERED = 400_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -62,7 +64,7 @@ class WindowGains:
                 shared.precompute_compress(compression_params=settings)
             self.compressors.append(zstandard.ZstdCompressor(dict_data=shared, compression_params=settings))
         self.known: dict[str, int] = {}
-        self.pieces = PieceIds(lambda missing: map(self.of_piece, missing))
+        self.pieces = PieceIds(lambda missing: map(self.of_piece, missing), remembered=REMEMBERED)
 
     def of_window(self, window: str) -> int:
         wide = f" {window} ".encode("utf-32-le")
@@ -76,7 +78,7 @@ class WindowGains:
                 window = word[at : at + LONGEST]
                 gain = self.known.get(window)
                 if gain is None:
-                    if len(self.known) >= 1_000_000:
+                    if len(self.known) >= REMEMBERED:
                         self.known.clear()
                     gain = self.known[window] = self.of_window(window)
                 gains.append(gain + 128)
@@ -127,7 +129,8 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     """Fit on ``doc_id``, ``text`` and ``toxic`` (0 or 1); rows with nulls take no part.
 
     Three quarters of the rows make the dictionaries, the rest calibrate the
-    scores.  With no row of one class, every score is the share of toxic rows.
+    scores.  With rows of one class only, every score is the smoothed share of
+    toxic rows; with no labelled row at all it is 0.25, so nothing counts as toxic.
     """
     sound = labelled.filter("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
     rows = checkpoint(sound.withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.lit(4))))
@@ -150,11 +153,11 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     shared = rows.sparkSession.sparkContext.broadcast(model)
     held = rows.filter("_part = 0").select("toxic", _evidence(F.col("text"), shared).alias("evidence")).collect()
     labels = np.array([row["toxic"] for row in held], float)
-    evidence = np.array([row["evidence"] for row in held], float).reshape(len(held), -1)
+    evidence = np.array([row["evidence"] for row in held], float).reshape(len(held), 3 + len(GAINS))
     if len(set(labels.tolist())) == 2:
         weights = logistic(evidence, labels)
     else:
-        share = (toxic_rows + 0.5) / (toxic_rows + ordinary_rows + 1)
+        share = (toxic_rows + 0.5) / (toxic_rows + ordinary_rows + 2)
         weights = np.array([0.0] * (3 + len(GAINS)) + [np.log(share / (1 - share))])
     return ToxicityModel(model.ordinary, model.toxic, tuple(weights.tolist()))
 
@@ -183,7 +186,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROW
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document; a fifth of the labels, by checksum of the id, is never learnt from."""
+    """Score every document; a fifth of the labels, by checksum of the id, is never learnt from.
+
+    Repeated rows are scored each on their own, and an empty table gives no rows.
+    """
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, folder, "labels").filter(~held_out)
