@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["flat_listings", "listing_feed", "price_requests", "region_catalog", "model_coefficients"]
+TABLES = ["flat_listings", "listing_feed", "price_requests", "response_log", "region_catalog", "model_coefficients"]
 
 
 def data_root() -> str:

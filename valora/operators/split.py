@@ -15,9 +15,14 @@ from pyspark.sql import functions as F
 BUCKETS = 10000
 
 
-def bucket(key: Column, seed: int = 42) -> Column:
+def hashed(key: Column, seed: int = 42) -> Column:
+    """A whole number from 0 to 2^32 - 1 that key and seed alone decide."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % BUCKETS
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def bucket(key: Column, seed: int = 42) -> Column:
+    return hashed(key, seed) % BUCKETS
 
 
 def is_train(key: Column, fraction: float = 0.7, seed: int = 42) -> Column:

@@ -23,6 +23,10 @@ FEED_DDL = "file_name STRING, line_no INT, received_at TIMESTAMP_NTZ, line STRIN
 REQUESTS_DDL = (
     "request_id BIGINT, received_at TIMESTAMP_NTZ, channel STRING, listing_id BIGINT, payload STRING"
 )
+RESPONSES_DDL = (
+    "response_id BIGINT, request_id BIGINT, channel STRING, received_at TIMESTAMP_NTZ, "
+    "answered_at TIMESTAMP_NTZ, answered_by STRING"
+)
 REGIONS_DDL = (
     "region_code INT, region_name STRING, district STRING, center_lat DOUBLE, center_lon DOUBLE, "
     "utc_offset_h INT, population BIGINT"
@@ -33,6 +37,7 @@ SCHEMAS = {
     "flat_listings": LISTINGS_DDL,
     "listing_feed": FEED_DDL,
     "price_requests": REQUESTS_DDL,
+    "response_log": RESPONSES_DDL,
     "region_catalog": REGIONS_DDL,
     "model_coefficients": COEFFICIENTS_DDL,
 }
@@ -62,6 +67,10 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "price_requests")
 
 
+def response_log(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "response_log")
+
+
 def regions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "region_catalog")
 
