@@ -112,17 +112,19 @@ def training_job(
     """The whole training job: read, prepare once, split, fit, evaluate, write metrics and model.
 
     Listings are read with the declared schema; with ``input_format="csv"``
-    a ``;``-separated file is bound by header name and bad cells become null.
+    a ``;``-separated file is bound by header name and bad cells become null;
+    with ``"listing_files"`` every file may order its columns in its own way.
     Rows without a listing id are split by a hash of the whole row.
     Returns the metrics rows (sample, rows, rmse).
     """
     from valora.plans.valuation import save_metrics
 
-    raw = (
-        listing_csv.read_listings_csv(spark, listings_path)
-        if input_format == "csv"
-        else tables.read_listings_tolerant(spark, listings_path)
-    )
+    readers = {
+        "csv": listing_csv.read_listings_csv,
+        "listing_files": listing_csv.read_listing_files,
+        "parquet": tables.read_listings_tolerant,
+    }
+    raw = readers[input_format](spark, listings_path)
     prepared = prepare.prepare_labelled(split.with_row_key(raw))
     model, _, metrics = _train_and_evaluate(spark, prepared, params, model_name)
     rmse_map = F.map_from_entries(F.collect_list(F.struct("sample", "rmse")))

@@ -46,3 +46,24 @@ def read_listings_csv(spark: SparkSession, path: str, sep: str = ";", multi_line
         col = _typed(F.col(f"`{src}`"), dtype) if src else F.lit(None).cast(dtype)
         cols.append(col.alias(name))
     return raw.select(*cols)
+
+
+def read_listing_files(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """Listings from separated text files that may each order their columns differently; absent columns are null.
+
+    A file's header is the line that names its kitchen area, and its cells belong
+    to the names there.  Cells hold neither line breaks nor separators.  A cell
+    that doesn't parse is null, as are all cells of a file without a header.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("_file"), F.split("value", sep).alias("_cells"))
+    names = F.transform("_cells", lambda cell: F.lower(F.regexp_replace(strip_ws(cell), "[\ufeff\"]", "")))
+    named = lines.withColumn("_names", names)
+    is_header = F.array_contains("_names", "kitchen_area")
+    headers = named.filter(is_header).groupBy("_file").agg(F.min("_names").alias("_header"))
+    rows = named.filter(~is_header).select("_file", "_cells").join(headers, "_file", "left")
+
+    def typed(name: str, dtype: str) -> Column:
+        cell = F.get("_cells", F.array_position("_header", name).cast("int") - 1)
+        return _typed(F.nullif(strip_ws(cell), F.lit("")), dtype).alias(name)
+
+    return rows.select(*[typed(*item.split()) for item in LISTINGS_DDL.split(", ")])
