@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +24,8 @@ from valora.llm.vocabulary import PieceIds, tokenizer_path
 from valora.sources.tables import read_table
 
 NO_RANK = 1 << 60
+# Pieces of text whose ids one Python worker remembers.
+REMEMBERED = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -160,7 +162,7 @@ class WordVocabulary:
         split = next(p for p in stored["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.word = regex.compile(split["pattern"]["Regex"])
         self.reserved = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.pieces = PieceIds(self.encode_pieces)
+        self.pieces = PieceIds(self.encode_pieces, remembered=REMEMBERED)
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of each word as 32-bit integers, words of similar length together."""
@@ -204,7 +206,7 @@ class WordVocabulary:
         for words in cut:
             yield b"".join([known[word] if isinstance(word, str) else word for word in words])
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each whole text as 32-bit integers."""
         return self.pieces.of_texts(texts, b"".join)
 
@@ -219,7 +221,7 @@ def vocabulary(path: str) -> WordVocabulary:
 
 
 def encoded_texts(texts: pa.Array, path: str) -> pa.ListArray:
-    encoded = vocabulary(path).encode(texts.to_pylist())
+    encoded = vocabulary(path).encode(text.as_py() for text in texts)
     offsets = np.cumsum([0, *map(len, encoded)]) // 4
     return pa.ListArray.from_arrays(offsets.astype("i4"), np.frombuffer(b"".join(encoded), "<i4"))
 

@@ -334,7 +334,7 @@ def train(docs: DataFrame) -> Weights:
     def seen(texts: pa.Array) -> pa.Array:
         # The counts of a whole batch stand in its first row.
         marks: Counter[str] = Counter()
-        for text in texts.to_pylist():
+        for text in (t.as_py() for t in texts):  # one at a time, as a batch may hold much text
             fixed = fixed_spans(text)
             for key, judge in JUDGES.items():
                 for _, _, value, before in free(judge.places(text), text, fixed, judge.left):
@@ -369,7 +369,7 @@ def find(text: Column, weights: Weights) -> Column:
 
     @F.arrow_udf(SPAN_ARRAY)
     def spans(texts: pa.Array) -> pa.Array:
-        rows = [[dict(zip(("kind", "start", "end"), s)) for s in all_spans(text or "", weights)] for text in texts.to_pylist()]
+        rows = [[dict(zip(("kind", "start", "end"), s)) for s in all_spans(text.as_py() or "", weights)] for text in texts]
         return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 
     return spans(text)
@@ -391,7 +391,7 @@ def mask(docs: DataFrame, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("string")
     def clean(texts: pa.Array) -> pa.Array:
-        return pa.array([t and masked(t, all_spans(t, weights)) for t in texts.to_pylist()], pa.string())
+        return pa.array((t and masked(t, all_spans(t, weights)) for t in (text.as_py() for text in texts)), pa.string(), size=len(texts))
 
     return docs.withColumn(text, clean(F.col(text)))
 

@@ -16,7 +16,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Pieces remembered by one Python worker; beyond it the memory starts afresh.
 REMEMBERED = 800_000
 # Characters of text whose new pieces are encoded together.
-TOGETHER = 4_000_000
+TOGETHER = 1_000_000
 LONGEST_REMEMBERED = 64
 
 # str.split() also cuts at these four, which the vocabulary takes for signs.
@@ -45,7 +45,7 @@ class PieceIds:
         self.remembered = remembered
         self.known: dict = {}
 
-    def of_texts(self, texts: list[str | None], join: Callable[[Iterable[bytes]], bytes]) -> list[bytes]:
+    def of_texts(self, texts: Iterable[str | None], join: Callable[[Iterable[bytes]], bytes]) -> list[bytes]:
         """``join`` applied to the encoded pieces of each text, in order."""
         out, cut, size = [], [], 0
         for text in texts:
