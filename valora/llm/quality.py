@@ -115,13 +115,14 @@ def fences(measured: DataFrame, by: list[str]) -> DataFrame:
              *[F.kll_sketch_agg_double(name, F.lit(SKETCH_K)).alias(name) for name in RATIOS])
     )
     # Merging gives the sketch of the whole corpus without reading it again.
-    overall = sketched.agg(*[F.kll_merge_agg_double(name).alias(f"_all_{name}") for name in RATIOS])
+    # These few kilobytes become literals.
+    overall = sketched.agg(*[F.kll_merge_agg_double(name).alias(name) for name in RATIOS]).first()
     own = F.col("_rows") / (F.col("_rows") + CORPUS_ROWS)
     chosen = {
-        f"max_{name}": own * _fence(F.col(name), margin) + (1 - own) * _fence(F.col(f"_all_{name}"), margin)
+        f"max_{name}": own * _fence(F.col(name), margin) + (1 - own) * _fence(F.lit(overall[name]).cast("binary"), margin)
         for name, margin in RATIOS.items()
     }
-    return sketched.join(F.broadcast(overall)).select(*keys, *[value.alias(name) for name, value in chosen.items()])
+    return sketched.select(*keys, *[value.alias(name) for name, value in chosen.items()])
 
 
 def judge(measured: DataFrame, limits: DataFrame, by: list[str], min_words: int = MIN_WORDS) -> DataFrame:
