@@ -119,8 +119,10 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID
     """Encode ``text`` of all ``docs`` and write a new store at ``path``, in ascending doc_id order."""
     spark = docs.sparkSession
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    sample = slim.filter("text != ''").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    texts = [row["text"][: 16 * SAMPLE_IDS] for row in sample.select("text").toLocalIterator()]
+    # Ids are chosen first, so that no more than the sample's texts, cut to what is used, leave their executors.
+    chosen = slim.filter("text != ''").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    sample = slim.select("doc_id", F.substring("text", 1, 16 * SAMPLE_IDS).alias("text")).join(F.broadcast(chosen.distinct()), "doc_id", "left_semi")
+    texts = [row["text"] for row in sample.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(SAMPLE_DOCUMENTS).toLocalIterator()]
     dictionary = train_dictionary([ids[: 4 * SAMPLE_IDS] for ids in serialise(texts, tokenizer, end_id)])
     known_as = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(known_as, bytearray(dictionary))], "dictionary_hash STRING, content BINARY") \
