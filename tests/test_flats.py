@@ -70,8 +70,18 @@ def test_components_of_no_edges(spark):
     assert component_of(spark.createDataFrame([], "a BIGINT, b BIGINT")).count() == 0
 
 
-@pytest.mark.parametrize("k", [2, 5])
-def test_nearest_in_area_equals_sorting(spark, k):
+@pytest.mark.parametrize("k", [2, 5, 40])
+@pytest.mark.parametrize("merged", [True, False])
+def test_nearest_in_area_equals_sorting(spark, k, merged):
+    # Without merging, the areas of a kind lie in several ranges, some shorter than k.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+    try:
+        check_nearest_in_area(spark, k)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def check_nearest_in_area(spark, k):
     # Made up for the test: many ties in area and time.
     rng = random.Random(k)
     rows = [(i, START + dt.timedelta(days=rng.randrange(5)), rng.choice("ab"), rng.choice([40.0, 40.0, 41.5, rng.randrange(300, 900) / 10]), float(i)) for i in range(150)]

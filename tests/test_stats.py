@@ -8,11 +8,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from valora.operators.stats import group_percentile
+from valora.operators.stats import group_percentiles
 
 
-@pytest.mark.parametrize("p", [0.5, 0.1, 0.9])
-def test_matches_numpy(spark, p):
+@pytest.mark.parametrize("wanted", [{"median": 0.5}, {"low": 0.1, "median": 0.5, "high": 0.95, "top": 1.0}])
+def test_matches_numpy(spark, wanted):
     rng = random.Random(1)
     rows = []
     # made-up values: a null group, a one-row group, a wide group and a group full of ties
@@ -22,9 +22,10 @@ def test_matches_numpy(spark, p):
             rows.append((g, v))
     rows += [(2, None), (2, float("nan"))]
     df = spark.createDataFrame(rows, "g int, v double")
-    got = {r[0]: r[1] for r in group_percentile(df, ["g"], "v", p, "q", max_bracket_rows=100, buckets=16).collect()}
+    got = {r.g: r for r in group_percentiles(df, ["g"], "v", wanted, max_bracket_rows=100, buckets=16).collect()}
     pdf = pd.DataFrame([r for r in rows if r[1] is not None and r[1] == r[1]], columns=["g", "v"])
     assert len(got) == 4
     for g, part in pdf.groupby("g", dropna=False):
         key = None if pd.isna(g) else int(g)
-        assert got[key] == pytest.approx(float(np.quantile(part["v"].to_numpy(), p)), abs=1e-12)
+        for name, p in wanted.items():
+            assert got[key][name] == pytest.approx(float(np.quantile(part["v"].to_numpy(), p)), abs=1e-12)

@@ -9,21 +9,25 @@ as a string is told apart from a number.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
+# Follows every payload while it is parsed.  Drawn anew by each process, so no sender can know it.
+_END = secrets.token_hex(16)
+
 
 def parse(payload: Column) -> Column:
     """The payload as a variant; null unless it is one JSON value and nothing after it.
 
     The parser stops at the end of the first value.  So the payload is parsed as
-    the first element of an array that its own checksum must close.
+    the first element of an array whose second one must be a secret mark.
     """
-    mark = F.sha2(payload, 256)
-    both = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]')))
-    return F.when(F.try_variant_get(both, "$[1]", "string") == mark, F.try_variant_get(both, "$[0]", "variant"))
+    both = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == _END, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object(v: Column) -> Column:

@@ -5,16 +5,18 @@ aggregation buffer, which a hot group (a region holding a third of all rows)
 cannot afford.  Here each group's target ranks are located by histogram
 refinement instead:
 
-1. one aggregation gives every group's count, minimum and maximum;
-2. while a group's bracket still holds more than ``max_bracket_rows`` rows,
-   one pass counts its rows in ``buckets`` equal-width buckets (a partial
-   aggregation; only the small histogram is shuffled) and the bracket shrinks
-   to the bucket holding the target rank;
+1. one aggregation gives every group's count, minimum and maximum: a bracket
+   that holds all its target ranks;
+2. while a bracket holds more than ``max_bracket_rows`` rows, one pass counts
+   its rows in ``buckets`` equal-width buckets (a partial aggregation; only the
+   small histogram is shuffled), and the buckets that hold target ranks become
+   the new brackets;
 3. the final brackets, each at most ``max_bracket_rows`` rows or a single
    repeated value, are ranked exactly with a window.
 
-The result equals the exact percentile with linear interpolation between the
-two neighbouring order statistics.
+All percentiles of a group share these passes, and ranks in one bracket share
+its rows.  The result equals the exact percentile with linear interpolation
+between the two neighbouring order statistics.
 """
 
 from __future__ import annotations
@@ -37,20 +39,30 @@ def _key_match(keys, left: str, right: str) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
 
-def group_percentile(
+def _position(p: float) -> Column:
+    return F.lit(float(p)) * (F.col("_n") - 1)
+
+
+def _ranks_within(before: Column, count: Column) -> Column:
+    """Target ranks among ``count`` rows after the first ``before`` ones, counted from there."""
+    inside = F.filter("_ranks", lambda r: (before <= r["at"]) & (r["at"] < before + count))
+    return F.transform(inside, lambda r: F.struct(r["rank"].alias("rank"), (r["at"] - before).alias("at")))
+
+
+def group_percentiles(
     df: DataFrame,
     keys: list[str],
     value: str,
-    p: float = 0.5,
-    name: str = "percentile",
+    wanted: dict[str, float],
     max_bracket_rows: int = MAX_BRACKET_ROWS,
     buckets: int = BUCKETS,
 ) -> DataFrame:
-    """Exact ``p``-percentile of ``value`` per group of ``keys`` (null keys form their own group).
+    """Exact percentiles of ``value`` per group of ``keys`` (null keys form their own group).
 
-    Nulls and NaNs of ``value`` are ignored; the other values must be finite
-    (bucket widths are computed from each group's range).  Returns
-    ``keys + [name]``.
+    ``wanted`` maps result columns to percentiles from 0 to 1.  Nulls and NaNs of
+    ``value`` are ignored, and groups without other values are left out; the
+    other values must be finite (bucket widths are computed from each group's
+    range).  Returns ``keys`` and the columns of ``wanted``.
     """
     base = (
         df.select(*keys, F.col(value).cast("double").alias("_v"))
@@ -58,73 +70,52 @@ def group_percentile(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     stats = base.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    pos = F.lit(p) * (F.col("_n") - 1)
-    targets = stats.select(
-        *keys,
-        (pos - F.floor(pos)).alias("_frac"),
-        F.inline(
-            F.array(
-                F.struct(F.lit(0).alias("_which"), F.floor(pos).cast("long").alias("_k")),
-                F.struct(F.lit(1).alias("_which"), F.ceil(pos).cast("long").alias("_k")),
-            )
-        ),
-        "_lo",
-        "_hi",
-        F.col("_n").alias("_cnt"),
-    )
-    targets = checkpoint(targets)
+    ranks = F.array_distinct(F.array(*[end(_position(p)).cast("long") for p in wanted.values() for end in (F.floor, F.ceil)]))
+    brackets = checkpoint(stats.filter("_n > 0").select(
+        *keys, "_n", F.transform(ranks, lambda r: F.struct(r.alias("rank"), r.alias("at"))).alias("_ranks"), "_lo", "_hi",
+        F.col("_n").alias("_cnt")))
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        """Every value inside a bracket, with that bracket."""
+        inside = F.col("b._v").between(F.col("t._lo"), F.col("t._hi"))
+        return base.alias("b").join(some.alias("t"), _key_match(keys, "b", "t")).filter(inside).select(
+            *[F.col(f"t.{k}").alias(k) for k in keys], "t._n", "t._ranks", "t._lo", "t._hi", "b._v")
 
     # The ends of a bracket always fall into different buckets, so every round narrows it.
     while True:
         open_ = (F.col("_cnt") > max_bracket_rows) & (F.col("_lo") < F.col("_hi"))
-        big = targets.filter(open_)
+        big = brackets.filter(open_)
         if bounded_count(big, 0) is not None:
             break
-        j = base.alias("b").join(big.alias("t"), _key_match(keys, "b", "t")).filter(
-            F.col("b._v").between(F.col("t._lo"), F.col("t._hi"))
-        )
         # Halved, so that the width of a range over all doubles stays finite.
-        width = F.col("t._hi") / 2 - F.col("t._lo") / 2
-        place = (F.col("b._v") / 2 - F.col("t._lo") / 2) / width
+        place = (F.col("_v") / 2 - F.col("_lo") / 2) / (F.col("_hi") / 2 - F.col("_lo") / 2)
         bucket = F.least(F.lit(buckets - 1), F.floor(place * buckets)).cast("int")
-        hist = j.groupBy(*[F.col(f"t.{k}").alias(k) for k in keys], "t._which", "t._k", "t._frac", bucket.alias("_bucket")).agg(
-            F.count("*").alias("_c"), F.min("b._v").alias("_bmin"), F.max("b._v").alias("_bmax")
-        )
-        w = Window.partitionBy(*keys, "_which").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        hist = hist.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-        chosen = hist.filter((F.col("_before") <= F.col("_k")) & (F.col("_k") < F.col("_before") + F.col("_c"))).select(
-            *keys,
-            "_frac",
-            "_which",
-            (F.col("_k") - F.col("_before")).alias("_k"),
-            F.col("_bmin").alias("_lo"),
-            F.col("_bmax").alias("_hi"),
-            F.col("_c").alias("_cnt"),
-        )
-        targets = checkpoint(targets.filter(~open_).unionByName(chosen))
-
-    settled = targets.filter(F.col("_lo") == F.col("_hi")).select(*keys, "_frac", "_which", F.col("_lo").alias("_x"))
-    pending = targets.filter(F.col("_lo") < F.col("_hi"))
-    j = base.alias("b").join(pending.alias("t"), _key_match(keys, "b", "t")).filter(
-        F.col("b._v").between(F.col("t._lo"), F.col("t._hi"))
-    ).select(*[F.col(f"t.{k}").alias(k) for k in keys], "t._frac", "t._which", "t._k", F.col("b._v").alias("_v"))
-    rank = F.row_number().over(Window.partitionBy(*keys, "_which").orderBy("_v")) - 1
-    ranked = j.withColumn("_r", rank).filter(F.col("_r") == F.col("_k")).select(*keys, "_frac", "_which", F.col("_v").alias("_x"))
-    found = settled.unionByName(ranked)
-    out = found.groupBy(*keys).agg(
-        F.first("_frac").alias("_frac"),
-        F.max(F.when(F.col("_which") == 0, F.col("_x"))).alias("_x0"),
-        F.max(F.when(F.col("_which") == 1, F.col("_x"))).alias("_x1"),
-    )
-    result = checkpoint(
-        out.select(*keys, (F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0"))).alias(name))
-    )
+        counts = rows_of(big).groupBy(*keys, "_n", "_ranks", "_lo", "_hi", bucket.alias("_bucket")).agg(
+            F.count("*").alias("_cnt"), F.min("_v").alias("_least"), F.max("_v").alias("_most"))
+        earlier = Window.partitionBy(*keys, "_lo", "_hi").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        before = F.coalesce(F.sum("_cnt").over(earlier), F.lit(0))
+        chosen = counts.withColumn("_before", before).withColumn("_ranks", _ranks_within(F.col("_before"), F.col("_cnt"))) \
+            .filter(F.size("_ranks") > 0).select(*keys, "_n", "_ranks", F.col("_least").alias("_lo"), F.col("_most").alias("_hi"), "_cnt")
+        brackets = checkpoint(brackets.filter(~open_).unionByName(chosen))
+
+    settled = brackets.filter("_lo = _hi").select(*keys, "_n", F.explode("_ranks.rank").alias("_rank"), F.col("_lo").alias("_x"))
+    place = F.row_number().over(Window.partitionBy(*keys, "_lo", "_hi").orderBy("_v")) - 1
+    ranked = rows_of(brackets.filter("_lo < _hi")).withColumn("_ranks", _ranks_within(place.cast("long"), F.lit(1))) \
+        .select(*keys, "_n", F.explode("_ranks.rank").alias("_rank"), F.col("_v").alias("_x"))
+
+    def percentile(p: float) -> Column:
+        at = _position(p)
+        low = F.max(F.when(F.col("_rank") == F.floor(at), F.col("_x")))
+        high = F.max(F.when(F.col("_rank") == F.ceil(at), F.col("_x")))
+        return low + F.max(at - F.floor(at)) * (high - low)
+
+    found = settled.unionByName(ranked).groupBy(*keys).agg(*[percentile(p).alias(name) for name, p in wanted.items()])
+    result = checkpoint(found)
     base.unpersist()
     return result
 
 
-def with_group_percentile(df: DataFrame, summary: DataFrame, keys: list[str], value: str, p: float, name: str) -> DataFrame:
-    """Join the exact percentile of ``value`` onto a per-group summary (null-safe on keys)."""
-    pct = group_percentile(df, keys, value, p, name)
-    cond = _key_match(keys, "s", "q")
-    return summary.alias("s").join(pct.alias("q"), cond, "left").select("s.*", F.col(f"q.{name}"))
+def with_group_percentiles(df: DataFrame, summary: DataFrame, keys: list[str], value: str, wanted: dict[str, float]) -> DataFrame:
+    """Join exact percentiles of ``value`` onto a per-group summary (null-safe on keys)."""
+    found = group_percentiles(df, keys, value, wanted)
+    return summary.alias("s").join(found.alias("q"), _key_match(keys, "s", "q"), "left").select("s.*", *[F.col(f"q.{name}") for name in wanted])

@@ -83,16 +83,35 @@ def nearest_in_area(flats: DataFrame, kind: list[str], k: int) -> DataFrame:
     """Rank 1 to ``k`` of the flats of the same ``kind`` nearest in area, for every flat.
 
     Flats of equal area are cut to the first ``k + 1``, more are never needed.
-    What is sorted per kind is its distinct areas, each looking ``k`` places both ways.
+    The distinct areas are sorted in ranges, so that no kind is one task's work,
+    and each area looks ``k`` places both ways.
     """
     seat = F.row_number().over(Window.partitionBy(*kind, "area").orderBy(F.desc("ingested_at"), "listing_id"))
     facts = F.struct((-epoch_micros(F.col("ingested_at"))).alias("age"), "listing_id", "area", "price_m2")
     spots = flats.withColumn("_seat", seat).filter(F.col("_seat") <= k + 1).groupBy(*kind, "area").agg(F.collect_list(facts).alias("_here"))
-    around = Window.partitionBy(*kind).orderBy("area").rowsBetween(-k, k)
-    nearby = spots.select(*kind, "area", F.flatten(F.collect_list("_here").over(around)).alias("_near"))
+    ranges = checkpoint(spots.repartitionByRange(*kind, "area").withColumn("_range", F.spark_partition_id()))
+    known = ranges.withColumn("_own", F.lit(True)).unionByName(_beyond_borders(ranges, kind, k).withColumn("_own", F.lit(False)))
+    around = Window.partitionBy(*kind, "_range").orderBy("area").rowsBetween(-k, k)
+    nearby = known.withColumn("_near", F.flatten(F.collect_list("_here").over(around))).filter("_own").select(*kind, "area", "_near")
     ranked = F.array_sort(F.transform(
         F.filter("_near", lambda other: other["listing_id"] != F.col("listing_id")),
         lambda other: F.struct(F.abs(other["area"] - F.col("area")).alias("area_diff"), other["age"].alias("age"),
                                other["listing_id"].alias("comparable_id"), other["price_m2"].alias("comparable_price_m2"))))
     found = flats.join(nearby, [*kind, "area"]).select("listing_id", F.posexplode(F.slice(ranked, 1, k)).alias("place", "_other"))
     return found.select("listing_id", (F.col("place") + 1).alias("comp_rank"), "_other.comparable_id", "_other.area_diff", "_other.comparable_price_m2")
+
+
+def _beyond_borders(ranges: DataFrame, kind: list[str], k: int) -> DataFrame:
+    """The ``k`` areas before and after each range of a kind, under that range's number.
+
+    They are all among the first and last ``k`` of the other ranges, so only these are sorted per kind.
+    """
+    within = Window.partitionBy(*kind, "_range")
+    ends = ranges.withColumn("_up", F.row_number().over(within.orderBy("area"))) \
+        .withColumn("_down", F.row_number().over(within.orderBy(F.desc("area")))).filter(F.least("_up", "_down") <= k)
+    line = Window.partitionBy(*kind).orderBy("area")
+    spot = F.struct("area", "_here")
+    before = F.when(F.col("_up") == 1, F.collect_list(spot).over(line.rowsBetween(-k, -1)))
+    after = F.when(F.col("_down") == 1, F.collect_list(spot).over(line.rowsBetween(1, k)))
+    both = F.flatten(F.array_compact(F.array(before, after)))
+    return ends.withColumn("_both", both).select(*kind, "_range", F.inline("_both"))

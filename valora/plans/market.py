@@ -35,7 +35,7 @@ def unit_price_by_region(spark: SparkSession, folder: str) -> DataFrame:
         F.min("price_m2").alias("min_price_m2"),
         F.max("price_m2").alias("max_price_m2"),
     )
-    summary = stats.with_group_percentile(rows, summary, ["region_code"], "price_m2", 0.5, "median_price_m2")
+    summary = stats.with_group_percentiles(rows, summary, ["region_code"], "price_m2", {"median_price_m2": 0.5})
     named = summary.join(_region_names(spark, folder), "region_code", "left")
     return named.select("region_code", "region_name", "rows", "mean_price_m2", "median_price_m2", "min_price_m2", "max_price_m2")
 
@@ -53,7 +53,7 @@ def monthly_unit_price_index(spark: SparkSession, folder: str) -> DataFrame:
     rows = _monthly_rows(spark, folder)
     keys = ["region_code", "month"]
     summary = rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.avg("target").alias("mean_target"))
-    return stats.with_group_percentile(rows, summary, keys, "price_m2", 0.5, "median_price_m2").select(
+    return stats.with_group_percentiles(rows, summary, keys, "price_m2", {"median_price_m2": 0.5}).select(
         "region_code", "month", "rows", "median_price_m2", "mean_target"
     )
 
@@ -122,7 +122,7 @@ def geo_grid_price_map(spark: SparkSession, folder: str, cell_deg: float = 0.1)
     )
     keys = ["cell_lat", "cell_lon"]
     summary = rows.groupBy(*keys).agg(F.count("*").alias("rows"), F.count_distinct("listing_id").alias("listings"))
-    return stats.with_group_percentile(rows, summary, keys, "price_m2", 0.5, "median_price_m2")
+    return stats.with_group_percentiles(rows, summary, keys, "price_m2", {"median_price_m2": 0.5})
 
 
 def unit_price_histogram(spark: SparkSession, folder: str, buckets: int = 20) -> DataFrame:
@@ -215,7 +215,7 @@ def valuation_gap_by_region(spark: SparkSession, folder: str, model_name: str =
     est = F.exp(model.log_score(score.feature_cols(rows))) * F.col("area")
     rows = rows.withColumn("ratio", F.col("price") / est)
     summary = rows.groupBy("region_code").agg(F.count("*").alias("listings"))
-    summary = stats.with_group_percentile(rows, summary, ["region_code"], "ratio", 0.5, "median_ratio")
+    summary = stats.with_group_percentiles(rows, summary, ["region_code"], "ratio", {"median_ratio": 0.5})
     named = summary.join(_region_names(spark, folder), "region_code", "left")
     return named.select("region_code", "region_name", "listings", "median_ratio")
 
@@ -245,7 +245,7 @@ def rooms_area_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.col("kitchen_area") / F.col("area")).alias("mean_kitchen_share"),
         F.avg((F.col("open_kitchen") == spec.OPEN_KITCHEN_YES).cast("double")).alias("open_kitchen_share"),
     )
-    summary = stats.with_group_percentile(rows, summary, ["rooms_label"], "area", 0.5, "median_area")
+    summary = stats.with_group_percentiles(rows, summary, ["rooms_label"], "area", {"median_area": 0.5})
     return summary.select("rooms_label", "rows", "median_area", "mean_kitchen_share", "open_kitchen_share")
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valora.functions.times import seconds_between
+from valora.operators.stats import with_group_percentiles
+from valora.session import checkpoint
 from valora.sources import tables
 
 HOUR = ["channel", "hour_start"]
@@ -14,28 +16,19 @@ HOUR = ["channel", "hour_start"]
 def request_latency_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel and clock hour: responses, the shares answered by stream and batch, median and 95th percentile of the wait.
 
-    Percentiles are exact and interpolated; both come from one sort of the hour's
-    waits.  Repeated log rows count once; responses without a time have no wait.
+    Percentiles are exact and interpolated.  Repeated log rows count once;
+    responses without a time have no wait.
     """
     log = tables.response_log(spark, folder).distinct()
     start = F.expr("received_at - make_dt_interval(0, 0, minute(received_at), extract(SECOND FROM received_at))")
-    rows = log.select("channel", start.alias("hour_start"), "answered_by", seconds_between(F.col("answered_at"), F.col("received_at")).alias("wait"))
-    hour = Window.partitionBy(*HOUR)
-    ranked = rows.withColumn("_waits", F.count("wait").over(hour)).withColumn("_rank", F.row_number().over(hour.orderBy(F.asc_nulls_last("wait"))))
-
-    def percentile(p: float):
-        place = 1 + p * (F.col("_waits") - 1)
-        low = F.max(F.when(F.col("_rank") == F.floor(place), F.col("wait")))
-        high = F.max(F.when(F.col("_rank") == F.ceil(place), F.col("wait")))
-        part = F.max(place - F.floor(place))
-        return low + part * (high - low)
+    wait = seconds_between(F.col("answered_at"), F.col("received_at"))
+    rows = checkpoint(log.select("channel", start.alias("hour_start"), "answered_by", wait.alias("wait")))
 
     def share(name: str):
         return F.count_if(F.col("answered_by") == name) / F.count("*")
 
-    return ranked.groupBy(*HOUR).agg(
-        F.count("*").alias("responses"), share("stream").alias("stream_share"), share("batch").alias("batch_share"),
-        percentile(0.5).alias("median_latency_s"), percentile(0.95).alias("p95_latency_s"))
+    summary = rows.groupBy(*HOUR).agg(F.count("*").alias("responses"), share("stream").alias("stream_share"), share("batch").alias("batch_share"))
+    return with_group_percentiles(rows, summary, HOUR, "wait", {"median_latency_s": 0.5, "p95_latency_s": 0.95})
 
 
 REQUEST_LATENCY_PROFILE_SQL = """
