@@ -115,11 +115,12 @@ def fences(measured: DataFrame, by: list[str]) -> DataFrame:
              *[F.kll_sketch_agg_double(name, F.lit(SKETCH_K)).alias(name) for name in RATIOS])
     )
     # Merging gives the sketch of the whole corpus without reading it again.
-    # These few kilobytes become literals.
-    overall = sketched.agg(*[F.kll_merge_agg_double(name).alias(name) for name in RATIOS]).first()
+    # These few kilobytes become literals; without any words there are no fences.
+    merged = sketched.agg(F.count("*").alias("_groups"), *[F.kll_merge_agg_double(name).alias(name) for name in RATIOS]).first()
+    overall = {name: F.lit(merged[name] if merged["_groups"] else None).cast("binary") for name in RATIOS}
     own = F.col("_rows") / (F.col("_rows") + CORPUS_ROWS)
     chosen = {
-        f"max_{name}": own * _fence(F.col(name), margin) + (1 - own) * _fence(F.lit(overall[name]).cast("binary"), margin)
+        f"max_{name}": own * _fence(F.col(name), margin) + (1 - own) * _fence(overall[name], margin)
         for name, margin in RATIOS.items()
     }
     return sketched.select(*keys, *[value.alias(name) for name, value in chosen.items()])
