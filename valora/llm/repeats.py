@@ -145,7 +145,11 @@ FRAGMENT_DDL = "hash BIGINT, doc BIGINT, content BIGINT, start BIGINT, last BIGI
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fragments to compare (doc, content, numbers, raw).  Of equal ones only the earliest keeps its bytes: the others are repeats."""
+    """Fragments to compare (doc, content, numbers, raw).
+
+    Of equal ones only the earliest keeps its bytes.  The others are known to be
+    repeats and meet nobody, so they are spread by their place instead of their hash.
+    """
     for batch in _in_groups(batches):
         texts = batch.column(3).to_pylist()
         owner, first, last, keys = fragments(texts)
@@ -166,7 +170,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         later = row if rows[known][1:4] < row[1:4] else rows[known]
                         if later is not row:
                             seen[part] = len(rows)
-                        later[5] = None
+                        later[0], later[5] = hash(tuple(later[1:4])), None
                     rows.append(row)
         for at in range(0, len(rows), 1 << 14):
             kinds = [pa.int64()] * 5 + [pa.binary()]
@@ -211,7 +215,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def sent(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc", "content", "first", "last"])
 
-    held: list[tuple] = []
+    held: dict[bytes, tuple] = {}
     size, last_key = 0, None
     for batch in batches:
         found = []
@@ -220,26 +224,31 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 found.append((doc, content, start, last))
                 continue
             if key != last_key and size > BLOCK_BYTES:
-                found += _later_strings(held)
-                held, size = [], 0
-            held.append((doc, content, start, last, part))
-            size += len(part)
+                found += _later_strings([*held.values()])
+                held, size = {}, 0
             last_key = key
+            row = (doc, content, start, last, part)
+            known = held.setdefault(part, row)
+            if known is row:
+                size += len(part)
+            elif known[:3] != row[:3]:  # of equal fragments only the earliest is held
+                held[part] = min(known, row)
+                found.append(max(known, row)[:4])
         if found:
             yield sent(found)
-    if held and (found := list(_later_strings(held))):
+    if held and (found := list(_later_strings([*held.values()]))):
         yield sent(found)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc``, ``content`` and ``spans``: starts of repeated strings, as unordered (first, last) runs.
 
-    ``docs`` has ``doc`` (its order), ``content`` (a hash of its text) and ``raw`` (UTF-8 bytes).
+    ``docs`` has ``doc`` (its order), ``content`` and ``check`` (independent hashes of its text) and ``raw`` (UTF-8 bytes).
     Documents equal to an earlier one are left out here: they are repeated whole.
     """
-    numbers = repeated_fragments(docs)
-    first = docs.groupBy("content").agg(F.min("doc").alias("_first"))
-    wanted = checkpoint(numbers.join(first, "content").filter("doc = _first").select("doc", "content", "numbers"))
+    numbers = repeated_fragments(docs.select("doc", "content", "raw"))
+    first = docs.groupBy("content", "check").agg(F.min("doc").alias("doc")).select("doc", "content").distinct()
+    wanted = checkpoint(numbers.join(first, ["doc", "content"]).select("doc", "content", "numbers"))
     cut = docs.join(wanted, ["doc", "content"]).select("doc", "content", "numbers", "raw").mapInArrow(_cut_out, FRAGMENT_DDL)
     met = cut.repartition("hash").sortWithinPartitions("hash").mapInArrow(
         _compare, "doc BIGINT, content BIGINT, first BIGINT, last BIGINT")
@@ -283,10 +292,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     raw = F.encode(text_or_empty(), "UTF-8")
     last = F.lit(2**63 - 1)
     # Both joins below take these very columns, so the texts are shuffled once.
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc"), F.xxhash64(raw).alias("content"), raw.alias("raw"))
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc"), F.xxhash64(raw).alias("content"),
+                       F.xxhash64(F.lit(1), raw).alias("check"), raw.alias("raw"))
     spans = repeated_spans(rows)
-    first = rows.groupBy("content").agg(F.min("doc").alias("_first"))
-    copies = rows.select("doc", "content").join(first, "content").filter("doc > _first").select("doc", "content").distinct()
+    first = rows.groupBy("content", "check").agg(F.min("doc").alias("_first"))
+    copies = rows.select("doc", "content", "check").join(first, ["content", "check"]).filter("doc > _first") \
+        .select("doc", "content").distinct()
     known = spans.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), True)
     joined = rows.join(known, ["doc", "content"], "left")
     size = F.length("raw")
