@@ -56,3 +56,25 @@ def test_equal_targets_are_predicted(rows):
     parts = moments(same, "fold")
     assert parts[0].rmse(parts[1].fit(0.07, 0.25)) == pytest.approx(0, abs=1e-5)
     assert math.isclose(sum(m.rows for m in parts.values()), same.count())
+
+
+def test_regional_models_equal_separate_fits(spark, scratch_dir):
+    listings = tables.listings(spark, table_dir(FOLDER))
+    path = f"{scratch_dir}/models"
+    found = {r.region_code: r for r in model_selection.regional_training_job(spark, listings, path).collect()}
+    rows = split.with_sample(prepare.prepare_labelled(listings, keep=("listing_id", "region_code"))).cache()
+    train, test = rows.filter("sample = 'train'"), rows.filter("sample = 'test'")
+    counts = {r.region_code: r["count"] for r in train.filter("region_code is not null").groupBy("region_code").count().collect()}
+    assert {region: r.train_rows for region, r in found.items()} == counts
+    stored = spark.read.parquet(f"{path}/coefficients")
+    by_size = sorted(counts, key=lambda region: (counts[region], region))
+    for region in (by_size[-1], by_size[len(by_size) // 2]):
+        here = f"region_code = {region}"
+        assert found[region].test_rows == test.filter(here).count()
+        assert found[region].regional_rmse == pytest.approx(rmse_of_separate_fit(train.filter(here), test.filter(here), spec.ModelParams()), abs=1e-4)
+        assert found[region].national_rmse == pytest.approx(rmse_of_separate_fit(train, test.filter(here), spec.ModelParams()), abs=1e-4)
+        own = score.load_model(stored, f"flat_value_region_{region}")
+        held = test.filter(here)
+        error = held.agg(F.sqrt(F.avg(F.pow(F.col("target") - own.log_score(score.feature_cols(held)), 2)))).first()[0]
+        assert error == pytest.approx(found[region].regional_rmse, abs=1e-7)
+    assert model_selection.regional_training_job(spark, listings.filter("false"), f"{scratch_dir}/none").count() == 0

@@ -9,6 +9,7 @@ per pair of labels and group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -53,6 +54,45 @@ class Moments:
         weights[one] = means[target] - weights @ means
         return weights
 
+    def coefficient_rows(self, weights: np.ndarray, model_name: str) -> list[tuple[str, str, str | None, float]]:
+        """A model fitted on these rows in the form of a coefficient table, with the labels that occur in them."""
+        rows = []
+        for name, weight, count in zip(self.names, weights.tolist(), self.sums[self.names.index(ONE)]):
+            feature, _, label = name.partition("=")
+            if name == ONE:
+                rows.append((model_name, spec.INTERCEPT_FEATURE, None, weight))
+            elif name == spec.NUMERIC_FEATURE:
+                rows.append((model_name, name, None, weight))
+            elif name != TARGET and count:
+                rows.append((model_name, feature, label, weight))
+        return rows
+
+    def differences(self, first: str, others: Sequence[str]) -> list[float | None]:
+        """How much higher the effect of each of ``others`` is than that of ``first`` in a least-squares fit without penalty.
+
+        None where fits that are equally good disagree.  ONE is no input of this
+        fit, so every row must hold a label of some feature.
+        """
+        one, target, number = (self.names.index(name) for name in (ONE, TARGET, spec.NUMERIC_FEATURE))
+        # Numbers far from zero would look almost like a constant.
+        centre = np.eye(len(self.names))
+        centre[[target, number], one] = -self.sums[one, [target, number]] / self.sums[one, one]
+        sums = centre @ self.sums @ centre.T
+        used = [i for i in range(len(sums)) if i not in (one, target) and sums[i, i] > 1e-12 * self.sums[i, i]]
+        length = np.sqrt(np.diag(sums)[used])
+        strength, directions = np.linalg.eigh(sums[np.ix_(used, used)] / np.outer(length, length))
+        known = strength > 1e-11 * strength[-1]
+        effects = directions[:, known] @ (directions[:, known].T @ (sums[used, target] / length) / strength[known])
+        found: list[float | None] = []
+        for other in others:
+            ask = np.zeros(len(used))
+            ask[used.index(self.names.index(first))] -= 1
+            ask[used.index(self.names.index(other))] += 1
+            ask /= length
+            settled = np.linalg.norm(directions[:, ~known].T @ ask) <= 1e-6 * np.linalg.norm(ask)
+            found.append(float(ask @ effects) if settled else None)
+        return found
+
     def rmse(self, weights: np.ndarray) -> float:
         """Error on these rows of a model fitted elsewhere."""
         error = weights - (np.array(self.names) == TARGET)
@@ -76,9 +116,12 @@ def _elastic_net(alike: np.ndarray, pull: np.ndarray, lasso: float, ridge: float
     return u
 
 
-def moments(rows: DataFrame, by: str) -> dict[object, Moments]:
-    """Moments of prepared ``rows`` for every value of the column ``by``, all over the same inputs."""
-    features, number = spec.CATEGORICAL_FEATURES, spec.NUMERIC_FEATURE
+def moments(rows: DataFrame, by: str, features: Sequence[str] = tuple(spec.CATEGORICAL_FEATURES)) -> dict[object, Moments]:
+    """Moments of prepared ``rows`` for every value of the column ``by``, all over the same inputs.
+
+    The inputs are the labels in ``features``, named ``feature=label``, and the kitchen area.
+    """
+    number = spec.NUMERIC_FEATURE
     x, y = F.col(number), F.col("target")
     sums = {"n": F.count("*").cast("double"), "x": F.sum(x), "y": F.sum(y), "xx": F.sum(x * x), "xy": F.sum(x * y), "yy": F.sum(y * y)}
     combined = rows.groupBy(by, *features).agg(*[value.alias(name) for name, value in sums.items()])

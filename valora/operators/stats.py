@@ -21,6 +21,7 @@ between the two neighbouring order statistics.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -39,8 +40,12 @@ def _key_match(keys, left: str, right: str) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
 
-def _position(p: float) -> Column:
-    return F.lit(float(p)) * (F.col("_n") - 1)
+# A percentile from 0 to 1, or a function from a group's number of values to a position among them, counted from 0.
+Place = float | Callable[[Column], Column]
+
+
+def _position(p: Place) -> Column:
+    return p(F.col("_n")).cast("double") if callable(p) else F.lit(float(p)) * (F.col("_n") - 1)
 
 
 def _ranks_within(before: Column, count: Column) -> Column:
@@ -53,13 +58,13 @@ def group_percentiles(
     df: DataFrame,
     keys: list[str],
     value: str,
-    wanted: dict[str, float],
+    wanted: dict[str, Place],
     max_bracket_rows: int = MAX_BRACKET_ROWS,
     buckets: int = BUCKETS,
 ) -> DataFrame:
     """Exact percentiles of ``value`` per group of ``keys`` (null keys form their own group).
 
-    ``wanted`` maps result columns to percentiles from 0 to 1.  Nulls and NaNs of
+    ``wanted`` maps result columns to percentiles or positions (see ``Place``).  Nulls and NaNs of
     ``value`` are ignored, and groups without other values are left out; the
     other values must be finite (bucket widths are computed from each group's
     range).  Returns ``keys`` and the columns of ``wanted``.
@@ -103,7 +108,7 @@ def group_percentiles(
     ranked = rows_of(brackets.filter("_lo < _hi")).withColumn("_ranks", _ranks_within(place.cast("long"), F.lit(1))) \
         .select(*keys, "_n", F.explode("_ranks.rank").alias("_rank"), F.col("_v").alias("_x"))
 
-    def percentile(p: float) -> Column:
+    def percentile(p: Place) -> Column:
         at = _position(p)
         low = F.max(F.when(F.col("_rank") == F.floor(at), F.col("_x")))
         high = F.max(F.when(F.col("_rank") == F.ceil(at), F.col("_x")))
@@ -115,7 +120,7 @@ def group_percentiles(
     return result
 
 
-def with_group_percentiles(df: DataFrame, summary: DataFrame, keys: list[str], value: str, wanted: dict[str, float]) -> DataFrame:
+def with_group_percentiles(df: DataFrame, summary: DataFrame, keys: list[str], value: str, wanted: dict[str, Place]) -> DataFrame:
     """Join exact percentiles of ``value`` onto a per-group summary (null-safe on keys)."""
     found = group_percentiles(df, keys, value, wanted)
     return summary.alias("s").join(found.alias("q"), _key_match(keys, "s", "q"), "left").select("s.*", *[F.col(f"q.{name}") for name in wanted])

@@ -1,7 +1,8 @@
-"""Choosing and judging the valuation model: penalty settings, and how it would have done in past years."""
+"""Choosing and judging the valuation model: penalty settings, past years, and a model per region."""
 
 from __future__ import annotations
 
+import os
 from itertools import accumulate
 from statistics import mean
 
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from valora import spec
 from valora.operators import prepare, split
+from valora.operators.fit import COEFFICIENT_SCHEMA
 from valora.operators.moments import ONE, TARGET, moments
+from valora.session import new_work_dir
 from valora.sources import tables
 
 PARAMS = spec.ModelParams()
@@ -53,3 +56,40 @@ def backtest_valuation_model(spark: SparkSession, folder: str) -> DataFrame:
         flat[one] = earlier.sums[one, target] / earlier.rows
         results.append((year, earlier.rows, own.rows, own.rmse(weights), own.rmse(flat)))
     return spark.createDataFrame(results, "year INT, train_rows BIGINT, test_rows BIGINT, rmse DOUBLE, baseline_rmse DOUBLE")
+
+
+NATIONAL = "flat_value_national"
+REGIONAL_DDL = "region_code INT, train_rows BIGINT, test_rows BIGINT, regional_rmse DOUBLE, national_rmse DOUBLE"
+
+
+def regional_training_job(spark: SparkSession, listings: DataFrame, path: str, params: spec.ModelParams = PARAMS) -> DataFrame:
+    """Fit a model on all training rows and one on those of each region; compare both on the region's test rows.
+
+    ``<path>/coefficients`` gets all models in one coefficient table, named
+    ``flat_value_national`` and ``flat_value_region_<code>``.  Listings without a
+    region only serve the national model.  The rows are read once for all models;
+    what reaches the driver grows with the number of regions alone.
+    """
+    rows = split.with_sample(prepare.prepare_labelled(listings, keep=("listing_id", "region_code")), "listing_id",
+                             params.train_fraction, params.split_seed)
+    parts = {tuple(part): m for part, m in moments(rows.withColumn("part", F.struct("region_code", "sample")), "part").items()}
+    train = {region: m for (region, sample), m in parts.items() if sample == "train"}
+    coefficients, results = [], []
+    if train:
+        first, *others = train.values()
+        everywhere = sum(others, first)
+        national = everywhere.fit(params.reg_param, params.elastic_net_param)
+        coefficients += everywhere.coefficient_rows(national, NATIONAL)
+    for region in sorted(train.keys() - {None}):
+        own, test = train[region], parts.get((region, "test"))
+        weights = own.fit(params.reg_param, params.elastic_net_param)
+        coefficients += own.coefficient_rows(weights, f"flat_value_region_{region}")
+        errors = (test.rows, test.rmse(weights), test.rmse(national)) if test else (0, None, None)
+        results.append((region, own.rows, *errors))
+    spark.createDataFrame(coefficients, COEFFICIENT_SCHEMA).coalesce(1).write.parquet(os.path.join(path, "coefficients"))
+    return spark.createDataFrame(results, REGIONAL_DDL)
+
+
+def train_regional_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region, the test error of its own model next to that of the national one."""
+    return regional_training_job(spark, tables.listings(spark, folder), new_work_dir(spark, "regional-models"))
