@@ -40,3 +40,22 @@ def test_nearest_vectors_equal_brute_force(spark):
     for query in range(0, 400, 20):
         order = sorted((float(np.sqrt(((vectors[query] - v) ** 2).sum())), i) for i, v in enumerate(vectors) if i != query)
         assert [got[query, rank] for rank in range(1, 11)] == [i for _, i in order[:10]]
+
+
+def test_neighbours_do_not_depend_on_how_vectors_are_dealt(spark, monkeypatch):
+    vectors = np.random.default_rng(9).normal(size=(900, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    whole = neighbours.nearest(df, df.filter("vec_id % 9 = 0"), k=5).collect()
+    monkeypatch.setattr(neighbours, "PART_ROWS", 100)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 30)
+    assert len(whole) == 500 and sorted(neighbours.nearest(df, df.filter("vec_id % 9 = 0"), k=5).collect()) == sorted(whole)
+
+
+def test_a_search_takes_vectors_batch_by_batch(spark):
+    vectors = np.random.default_rng(9).normal(size=(600, 8))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id BIGINT, embedding ARRAY<DOUBLE>")
+    search = neighbours.Search(neighbours.Coder(vectors.mean(axis=0)), np.arange(600), vectors, 3)
+    for at in range(0, 600, 50):
+        search.compare(np.arange(at, at + 50), vectors[at : at + 50])
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest(df, df, k=3).collect()}
+    assert {(q, v) for q, v in zip(*(c.to_pylist() for c in search.rows().columns[:2]))} == found

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valora.llm.common import checkpoint
@@ -23,10 +23,12 @@ SEED = 11
 CODE_BITS = 256
 # Width of the error bound in standard deviations.
 BOUND = 4.0
-CHUNK_ROWS = 8192
-QUERY_ROWS = 2048
+# Vectors, and queries, that one task compares.
+PART_ROWS = 16384
+QUERY_ROWS = 8192
+# Vectors that every search begins with.
+FIRST_ROWS = 1024
 
-CHUNK_DDL = "slot INT, ids BINARY, vectors BINARY, codes BINARY, norms BINARY, overlaps BINARY"
 FOUND_DDL = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 
@@ -90,44 +92,64 @@ class Coder:
     def bounds(self, codes: np.ndarray, norms: np.ndarray, overlaps: np.ndarray,
                queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Lower and upper bounds of squared distances, a row per query."""
-        signs = (np.unpackbits(codes, axis=1, count=self.bits) * 2.0 - 1.0) / np.sqrt(self.bits)
+        # Single precision is enough for bounds; the slack covers its rounding.
+        signs = np.unpackbits(codes, axis=1, count=self.bits).astype("f4") * 2 - 1
         lengths, directions = self.turned(queries)
-        overlap = np.maximum(overlaps, 1e-9)
-        cosine = directions @ signs.T / overlap
-        error = BOUND * np.sqrt(np.maximum(1 - overlap**2, 0)) / overlap / np.sqrt(self.bits - 1)
-        scale = 2 * lengths[:, None] * norms
-        middle = lengths[:, None] ** 2 + norms**2 - scale * cosine
-        slack = scale * error + 1e-9 * (lengths[:, None] ** 2 + norms**2)
+        overlap, norms = np.maximum(overlaps, 1e-9), norms.astype("f4")
+        lengths = lengths[:, None].astype("f4")
+        cosine = (directions.astype("f4") @ signs.T) * (1 / (overlap * np.sqrt(self.bits))).astype("f4")
+        error = (BOUND * np.sqrt(np.maximum(1 - overlap**2, 0)) / overlap / np.sqrt(self.bits - 1)).astype("f4")
+        squares = lengths**2 + norms**2
+        scale = 2 * lengths * norms
+        middle = squares - scale * cosine
+        slack = scale * error + np.float32(1e-5) * squares
         return middle - slack, middle + slack
 
 
-def encode_index(vectors: DataFrame, coder: Coder, slots: int) -> DataFrame:
-    """All vectors with their codes, packed into rows of up to CHUNK_ROWS vectors."""
-    width = len(coder.centre)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, CHUNK_ROWS):
-                part = batch.slice(at, CHUNK_ROWS)
-                ids, rows = part.column(0).to_numpy(), np.ascontiguousarray(_matrix(part.column(1), width))
-                codes, norms, overlaps = coder.encode(rows)
-                yield pa.RecordBatch.from_pydict({
-                    "slot": pa.array([int(ids[0]) % slots], pa.int32()), "ids": [ids.tobytes()],
-                    "vectors": [rows.tobytes()], "codes": [codes.tobytes()], "norms": [norms.tobytes()],
-                    "overlaps": [overlaps.tobytes()]})
-
-    return vectors.select("vec_id", "embedding").mapInArrow(pack, CHUNK_DDL)
+class Search:
+    """The ``k`` nearest vectors found so far to each of some queries."""
+
+    def __init__(self, coder: Coder, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self.coder, self.ids, self.vectors, self.k = coder, ids, vectors, k
+        self.found = [(np.zeros(0, np.int64), np.zeros(0))] * len(ids)
+
+    def compare(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Look among more vectors; those that the bounds rule out are not compared exactly."""
+        if len(ids) > FIRST_ROWS and not any(len(known) for known, _ in self.found):
+            # A few vectors give a limit that rules out most others.
+            self.compare(ids[:FIRST_ROWS], vectors[:FIRST_ROWS])
+            ids, vectors = ids[FIRST_ROWS:], vectors[FIRST_ROWS:]
+        codes, norms, overlaps = self.coder.encode(vectors)
+        for at in range(0, len(self.ids), 256):
+            low, high = self.coder.bounds(codes, norms, overlaps, self.vectors[at : at + 256])
+            reach = np.full(len(high), np.inf)
+            if len(ids) > self.k and any(len(known) < self.k for known, _ in self.found[at : at + 256]):
+                high[self.ids[at : at + 256, None] == ids] = np.inf
+                reach = np.partition(high, self.k - 1, axis=1)[:, self.k - 1]
+            for q, query in enumerate(self.vectors[at : at + 256]):
+                known, scores = self.found[at + q]
+                left = np.flatnonzero(low[q] <= (min(reach[q], scores[-1] ** 2) if len(known) == self.k else reach[q]))
+                left = left[ids[left] != self.ids[at + q]]
+                if len(left):
+                    known = np.concatenate([known, ids[left]])
+                    scores = np.concatenate([scores, np.sqrt(((vectors[left] - query) ** 2).sum(axis=1))])
+                    best = np.lexsort((known, scores))[: self.k]
+                    self.found[at + q] = known[best], scores[best]
+
+    def rows(self) -> pa.RecordBatch:
+        columns = np.repeat(self.ids, [len(known) for known, _ in self.found]), *map(np.concatenate, zip(*self.found))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest of ``vectors`` to each of ``queries``, by Euclidean distance, itself apart.
 
-    Both have ``vec_id`` and ``embedding``.  Blocks of queries meet chunks of
+    Both have ``vec_id`` and ``embedding``.  Groups of queries meet parts of the
     vectors; of each pair at most ``k`` rows per query go on.  Ties go to the
     smaller vec_id.  A query is compared with the vectors of its own length.  An
     empty table gives an empty result.
     """
-    vectors, queries = checkpoint(usable(vectors)), usable(queries)
+    vectors, queries = checkpoint(usable(vectors)), checkpoint(usable(queries))
     size = F.size("embedding")
     widths = sorted(row[0] for row in queries.select(size).distinct().collect())
     found = vectors.sparkSession.createDataFrame([], "query_id BIGINT, rank INT, vec_id BIGINT, score DOUBLE")
@@ -137,42 +159,39 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _nearest_of_width(vectors: DataFrame, queries: DataFrame, width: int, k: int) -> DataFrame:
-    spark = vectors.sparkSession
     coder = Coder(_centre(vectors, width))
-    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, QUERY_ROWS):
-                part = batch.slice(at, QUERY_ROWS)
-                yield pa.RecordBatch.from_pydict({"query_ids": [part.column(0).to_numpy().tobytes()],
-                                                  "queries": [_matrix(part.column(1), width).tobytes()]})
+    parts, groups = -(-vectors.count() // PART_ROWS) or 1, -(-queries.count() // QUERY_ROWS)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Reads, cell by cell, first the queries and then the vectors."""
+        cell, asked, current = -1, [], None
         for batch in batches:
-            for row in batch.to_pylist():
-                ids, own_ids = np.frombuffer(row["ids"], "i8"), np.frombuffer(row["query_ids"], "i8")
-                rows = np.frombuffer(row["vectors"]).reshape(-1, width)
-                asked = np.frombuffer(row["queries"]).reshape(-1, width)
-                codes = np.frombuffer(row["codes"], "u1").reshape(len(ids), -1)
-                found = []
-                for at in range(0, len(asked), 256):
-                    low, high = coder.bounds(codes, np.frombuffer(row["norms"]), np.frombuffer(row["overlaps"]),
-                                             asked[at : at + 256])
-                    high[own_ids[at : at + 256, None] == ids] = np.inf
-                    reach = np.partition(high, k - 1, axis=1)[:, k - 1] if len(ids) > k else np.full(len(high), np.inf)
-                    for q in range(len(low)):
-                        own = own_ids[at + q]
-                        left = np.flatnonzero((low[q] <= reach[q]) & (ids != own))
-                        exact = np.sqrt(((rows[left] - asked[at + q]) ** 2).sum(axis=1))
-                        best = np.lexsort((ids[left], exact))[:k]
-                        found.append((np.full(len(best), own), ids[left][best], exact[best]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
-
-    asked = queries.mapInArrow(blocks, "query_ids BINARY, queries BINARY")
-    everywhere = asked.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    found = encode_index(vectors, coder, slots).join(everywhere, "slot").mapInArrow(search, FOUND_DDL)
+            cells, kinds, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+            rows = _matrix(batch.column(3), width)
+            cuts = np.flatnonzero((cells[1:] != cells[:-1]) | (kinds[1:] != kinds[:-1])) + 1
+            for start, stop in zip([0, *cuts], [*cuts, len(ids)]):
+                if start < stop and cells[start] != cell:
+                    if current:
+                        yield current.rows()
+                    cell, asked, current = cells[start], [], None
+                if start < stop and not kinds[start]:
+                    asked.append((ids[start:stop], rows[start:stop]))
+                elif start < stop and asked:
+                    current = current or Search(coder, *map(np.concatenate, zip(*asked)), k)
+                    current.compare(ids[start:stop], rows[start:stop])
+        if current:
+            yield current.rows()
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def dealt(n: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+
+    asked = queries.select(every(parts).alias("part"), dealt(groups).alias("group"), F.lit(False).alias("stored"), "vec_id", "embedding")
+    stored = vectors.select(dealt(parts).alias("part"), every(groups).alias("group"), F.lit(True).alias("stored"), "vec_id", "embedding")
+    cells = asked.union(stored).select((F.col("part") * groups + F.col("group")).alias("cell"), "stored", "vec_id", "embedding")
+    found = cells.repartitionById(parts * groups, F.col("cell")).sortWithinPartitions("cell", "stored").mapInArrow(search, FOUND_DDL)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
