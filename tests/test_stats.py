@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql.functions import udf
 
 from valora.operators.stats import group_percentiles
 
@@ -29,3 +30,15 @@ def test_matches_numpy(spark, wanted):
         key = None if pd.isna(g) else int(g)
         for name, p in wanted.items():
             assert got[key][name] == pytest.approx(float(np.quantile(part["v"].to_numpy(), p)), abs=1e-12)
+
+
+def test_each_value_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @udf("double")
+    def counted(x):
+        seen.add(1)
+        return float(x)
+
+    group_percentiles(spark.range(100).select(counted("id").alias("v")), [], "v", {"median": 0.5})
+    assert seen.value == 100

@@ -70,7 +70,8 @@ def group_percentiles(
     range).  Returns ``keys`` and the columns of ``wanted``.
     """
     base = (
-        df.select(*keys, F.col(value).cast("double").alias("_v"))
+        # A generator keeps the filter from computing the value again.
+        df.select(*keys, F.explode(F.array(F.col(value).cast("double"))).alias("_v"))
         .filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
