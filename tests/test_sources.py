@@ -69,3 +69,14 @@ def test_prepare_job_splits_rows(spark, scratch_dir):
     prepared = spark.read.parquet(os.path.join(scratch_dir, "prepared")).count()
     quarantined = spark.read.parquet(os.path.join(scratch_dir, "quarantine")).count()
     assert prepared + quarantined == spark.read.parquet(os.path.join(folder, "flat_listings.parquet")).count()
+
+
+def test_filters_do_not_repeat_the_parsing_of_listing_files(spark, scratch_dir):
+    from valora.operators import prepare
+    from valora.sources import listing_csv
+
+    path = os.path.join(scratch_dir, "lines")
+    spark.createDataFrame([("kitchen_area;area",)], "value STRING").write.text(path)
+    rows = prepare.prepare_labelled(listing_csv.read_listing_files(spark, path), keep=("listing_id",))
+    filters = [line for line in rows._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter " in line]
+    assert filters and not any("array_position" in line for line in filters)

@@ -66,4 +66,5 @@ def read_listing_files(spark: SparkSession, path: str, sep: str = ";") -> DataFr
         cell = F.get("_cells", F.array_position("_header", name).cast("int") - 1)
         return _typed(F.nullif(strip_ws(cell), F.lit("")), dtype).alias(name)
 
-    return rows.select(*[typed(*item.split()) for item in LISTINGS_DDL.split(", ")])
+    # Filters are not pushed below a generator, so they don't repeat the parsing.
+    return rows.select(F.inline(F.array(F.struct(*[typed(*item.split()) for item in LISTINGS_DDL.split(", ")]))))
