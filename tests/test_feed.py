@@ -7,6 +7,7 @@ import datetime
 import pytest
 
 from tests.conftest import compare_with_sql, table_dir
+from valora.operators import prepare
 from valora.plans import feed as FJ
 from valora.sources import feed as fs
 
@@ -88,3 +89,9 @@ def test_merge_rerun_changes_nothing(spark, scratch_dir):
     b = spark.read.parquet(second).drop("source")
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_cleaning_parses_each_cell_once(spark):
+    feed = spark.createDataFrame([("a", 1, None, "listing_id")], "file_name STRING, line_no INT, received_at TIMESTAMP_NTZ, line STRING")
+    rows = prepare.prepare_labelled(fs.parse_feed(feed).rows, keep=("listing_id",))
+    assert 0 < rows._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= len(fs.FIELD_TYPES)

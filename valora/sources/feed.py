@@ -140,7 +140,8 @@ def classify(feed: DataFrame, header_lines: DataFrame | None = None) -> DataFram
     parsed = raw.select(
         *base,
         *[F.col(f"_r_{f}") for f in spec.FEED_FIELDS],
-        *[parse_value(F.col(f"_r_{f}"), FIELD_TYPES[f]).alias(f"_p_{f}") for f in spec.FEED_FIELDS],
+        # Filters are not pushed below a generator, so they don't repeat the parsing.
+        F.inline(F.array(F.struct(*[parse_value(F.col(f"_r_{f}"), FIELD_TYPES[f]).alias(f"_p_{f}") for f in spec.FEED_FIELDS]))),
     )
     kind = (
         F.when(strip_ws(F.col("_text")) == "", "blank")
