@@ -55,6 +55,18 @@ def test_recurring_strings_equal_brute_force():
         assert covered.tolist() == wanted.tolist()
 
 
+def test_the_size_of_a_group_changes_nothing(spark, monkeypatch):
+    # Pages share a line in pairs, all have the menu, and some rows repeat a page.
+    rows = [(i, f"https://a.example/{i}", f"{MENU}<div>line of words for pair{i // 2} only</div><div>unique{i} text</div>") for i in range(120)]
+    rows += [(200 + i, f"https://a.example/again{i}", "<div>one page that was stored many times over</div>") for i in range(40)]
+    df = spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING").repartition(3)
+    together = sorted(map(tuple, page_text.extract(df).collect()))
+    assert [row[2:] for row in together[:2]] == [("unique0 text", 14), ("unique1 text", 14)]
+    assert together[-1][2:] == ("one page that was stored many times over", 0)
+    monkeypatch.setattr(page_text, "GROUP_PAGES", 10)
+    assert sorted(map(tuple, page_text.extract(df).collect())) == together
+
+
 def test_large_hosts_and_empty_tables(spark, monkeypatch):
     monkeypatch.setattr(page_text, "GROUP_PAGES", 20)
     found = texts(spark, [(i, "https://a.example/x", f"{MENU}<div>unique{i} text</div>") for i in range(200)])

@@ -3,9 +3,10 @@
 Menus, adverts, notices and footers recur on many pages of a host, articles do
 not.  The pages of a host are therefore read together: their words form one
 stream, a suffix array brings equal strings next to each other, and blocks that
-consist mostly of strings found on several different pages are removed.  What
-stays is checked against the markup, which also knows what does not recur, such
-as reader comments, and the elements of hosts that have a single page.
+consist mostly of strings found on several different pages are removed.  Large
+hosts are read in groups, but the pages of a string are counted on the whole
+host.  What stays is checked against the markup, which also knows what does not
+recur, such as reader comments, and the elements of hosts that have a single page.
 
 Text inside an ``article`` or ``main`` element is kept even if it recurs, since
 copies of an article may lie on one host; it needs no comparison.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from hashlib import blake2b
 from html import unescape
 
 import numpy as np
@@ -28,7 +30,7 @@ from valora.sources.tables import read_table
 # Words of a string that recurs, and the share of a host's pages it must be on, two at least.
 RUN = 5
 PAGE_SHARE = 0.01
-# Pages compared together; larger hosts are dealt into groups of about this size by a hash.
+# Pages read together; larger hosts are dealt into groups of about this size by a hash.
 GROUP_PAGES = 1000
 
 MARKUP = re.compile(
@@ -120,12 +122,18 @@ def blocks(html: str) -> list[tuple[str, str]]:
     return found
 
 
-def recurring(streams: list[list[str]], pages: np.ndarray) -> list[np.ndarray]:
+def string_name(words: list[str]) -> int:
+    """A number that stands for a string of words in all tasks."""
+    return int.from_bytes(blake2b(" ".join(words).encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def recurring(streams: list[list[str]], pages: np.ndarray, known: set[int] | None = None) -> list[np.ndarray]:
     """For every word of each stream: whether it lies in a string of RUN words that is on several different ``pages``.
 
     The suffixes of all streams are sorted as far as RUN words decide, by
     doubling the length that their ranks cover.  A sign of its own after each
-    stream keeps strings from reaching into the next one.
+    stream keeps strings from reaching into the next one.  Where the streams are
+    only some of a host's, ``known`` names the strings that recur on the host.
     """
     sizes = np.fromiter(map(len, streams), np.int64, len(streams)) + 1
     numbers: dict[str, int] = {}
@@ -139,12 +147,18 @@ def recurring(streams: list[list[str]], pages: np.ndarray) -> list[np.ndarray]:
         following = np.append(ranks, np.zeros(step, np.int64))[step:]
         _, ranks = np.unique(ranks * (len(words) + 1) + following, return_inverse=True)
         covers += step
-    owner = pages[np.repeat(np.arange(len(streams)), sizes)]
-    order = np.lexsort((owner, ranks))
-    fresh = np.ones(len(order), bool)
-    fresh[1:] = (ranks[order][1:] != ranks[order][:-1]) | (owner[order][1:] != owner[order][:-1])
-    on_pages = np.bincount(ranks[order][fresh], minlength=1)
-    often = on_pages[ranks] >= max(2, PAGE_SHARE * len(np.unique(pages)))
+    stream_of = np.repeat(np.arange(len(streams)), sizes)
+    if known is None:
+        owner = pages[stream_of]
+        order = np.lexsort((owner, ranks))
+        fresh = np.ones(len(order), bool)
+        fresh[1:] = (ranks[order][1:] != ranks[order][:-1]) | (owner[order][1:] != owner[order][:-1])
+        often = (np.bincount(ranks[order][fresh], minlength=1) >= least_pages(len(np.unique(pages))))[ranks]
+    else:
+        _, firsts = np.unique(ranks, return_index=True)
+        within = firsts - (ends - sizes)[stream_of[firsts]]
+        strings = (streams[i][at : at + RUN] for i, at in zip(stream_of[firsts].tolist(), within.tolist()))
+        often = np.fromiter((len(string) == RUN and string_name(string) in known for string in strings), bool, len(firsts))[ranks]
     edges = np.zeros(len(words) + RUN + 1, np.int64)
     edges[: len(words)] += often
     edges[RUN : len(words) + RUN] -= often
@@ -152,6 +166,11 @@ def recurring(streams: list[list[str]], pages: np.ndarray) -> list[np.ndarray]:
     return [part[:-1] for part in np.split(covered, ends[:-1])] if len(ends) else []
 
 
+def least_pages(n: int) -> float:
+    """Different pages that a string must be on to recur on a host of ``n`` different pages."""
+    return max(2, PAGE_SHARE * n)
+
+
 PARSED = "struct<article: string, rest: array<struct<text: string, other: boolean>>>"
 
 
@@ -169,14 +188,45 @@ def _parsed(html: Column) -> Column:
     return parse(html)
 
 
-def _main_texts(group: pa.Table) -> pa.Table:
+def _strings(html: Column) -> Column:
+    """A number for the page's texts, equal for equal pages, and the names of the strings outside its article."""
+    @F.arrow_udf("struct<page: bigint, strings: array<bigint>>")
+    def name(pages: pa.Array) -> pa.Array:
+        rows = []
+        for page in pages.to_pylist():
+            found = blocks(page)
+            article, rest = ([text for text, mark in found if (mark == "article") == own] for own in (True, False))
+            words = [word for text in rest for word in text.split()]
+            strings = {string_name(words[at : at + RUN]) for at in range(len(words) - RUN + 1)}
+            rows.append({"page": string_name(["\n\n".join(article), *(f"\n{text}" for text in rest)]), "strings": sorted(strings)})
+        return pa.array(rows, pa.struct([("page", pa.int64()), ("strings", pa.list_(pa.int64()))]))
+
+    return name(html)
+
+
+def recurring_strings(named: DataFrame, large: DataFrame) -> DataFrame:
+    """``host`` and ``known``, the names of all strings that recur on it, for every host of ``large``.
+
+    A host has at most 1 / PAGE_SHARE times as many of them as its average page has strings.
+    """
+    own = named.join(F.broadcast(large.select("host")), "host", "left_semi")
+    pages = checkpoint(own.select("host", _strings(F.col("html")).alias("_s")).select("host", "_s.page", "_s.strings").distinct())
+    least = pages.groupBy("host").agg(F.greatest(F.lit(2), PAGE_SHARE * F.count("*")).alias("least"))
+    counts = pages.select("host", F.explode("strings").alias("string")).groupBy("host", "string").agg(F.count("*").alias("n"))
+    often = counts.join(F.broadcast(least), "host").filter("n >= least")
+    return large.select("host").join(often.groupBy("host").agg(F.collect_list("string").alias("known")), "host", "left") \
+        .select("host", F.coalesce("known", F.array().cast("array<bigint>")).alias("known"))
+
+
+def _main_texts(group: pa.Table, host: pa.Table) -> pa.Table:
     articles, rests = group["article"].to_pylist(), group["rest"].to_pylist()
     # Equal pages are one page.
     seen: dict[tuple, int] = {}
     pages = [seen.setdefault((article, *(b["text"] for b in rest)), len(seen)) for article, rest in zip(articles, rests)]
     streams = [[word for block in rest for word in block["text"].split()] for rest in rests]
+    known = set(host["known"][0].as_py()) if host.num_rows else None
     texts, removed = [], []
-    for article, rest, covered in zip(articles, rests, recurring(streams, np.array(pages, np.int64))):
+    for article, rest, covered in zip(articles, rests, recurring(streams, np.array(pages, np.int64), known)):
         kept, gone, at = [], 0, 0
         for block in rest:
             n = block["text"].count(" ") + 1
@@ -206,8 +256,11 @@ def extract(pages: DataFrame) -> DataFrame:
     dealt = lookup(named, large, ["host"]).withColumn("deal", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("groups", F.lit(1))))
     parsed = dealt.select("page_id", "url", "host", "deal", _parsed(F.col("html")).alias("_parsed")) \
         .select("page_id", "url", "host", "deal", "_parsed.*")
+    # Each group of a large host gets the strings that recur on the whole host.
+    known = large.join(recurring_strings(named, large), "host") \
+        .select("host", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)).alias("deal"), "known")
     kinds = dict(pages.select("page_id", "url").dtypes)
-    return parsed.groupBy("host", "deal").applyInArrow(
+    return parsed.groupBy("host", "deal").cogroup(known.groupBy("host", "deal")).applyInArrow(
         _main_texts, f"page_id {kinds['page_id']}, url {kinds['url']}, text string, n_recurring bigint")
 
 
