@@ -70,6 +70,19 @@ def test_components_of_no_edges(spark):
     assert component_of(spark.createDataFrame([], "a BIGINT, b BIGINT")).count() == 0
 
 
+def test_components_read_their_edges_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame([(1, 2), (2, 3), (7, 7), (9, 8)], "a BIGINT, b BIGINT").mapInArrow(count, "a BIGINT, b BIGINT")
+    assert {tuple(r) for r in component_of(edges).collect()} == {(1, 1), (2, 1), (3, 1), (7, 7), (8, 8), (9, 8)}
+    assert read.value == 4
+
+
 @pytest.mark.parametrize("k", [2, 5, 40])
 @pytest.mark.parametrize("merged", [True, False])
 def test_nearest_in_area_equals_sorting(spark, k, merged):

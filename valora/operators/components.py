@@ -15,7 +15,8 @@ def component_of(edges: DataFrame) -> DataFrame:
     included, and edges within a node disappear.  Hashes change from round to
     round, so about half of the nodes go each time, also in a long chain.
     """
-    left = checkpoint(edges.select("a", "b").filter("a != b").distinct())
+    edges = checkpoint(edges.select("a", "b").distinct())
+    left = edges.filter("a != b")
     nodes = checkpoint(edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node")))
     turn = 0
     while not left.isEmpty():

@@ -22,11 +22,11 @@ def group_listings_by_flat(spark: SparkSession, folder: str, max_area_gap: float
     posting time are close, directly or over a chain of such adverts.
     """
     listings = tables.listings(spark, folder).select("listing_id", *FLAT_KEY, "area", "posted_at")
-    known = component_of(advert_links(listings, max_area_gap, max_days))
-    flats = listings.select("listing_id").distinct().join(known, F.col("listing_id") == F.col("node"), "left") \
-        .select("listing_id", F.coalesce("lowest", "listing_id").alias("flat_id"))
-    sizes = flats.groupBy("flat_id").agg(F.count("*").alias("listings"))
-    return flats.join(sizes, "flat_id").select("listing_id", "flat_id", "listings")
+    linked = component_of(advert_links(listings, max_area_gap, max_days)).withColumnsRenamed({"node": "listing_id", "lowest": "flat_id"})
+    sizes = linked.groupBy("flat_id").agg(F.count("*").alias("listings"))
+    # Listings without links are flats of their own.
+    return listings.select("listing_id").distinct().join(linked.join(sizes, "flat_id"), "listing_id", "left") \
+        .select("listing_id", F.coalesce("flat_id", "listing_id").alias("flat_id"), F.coalesce("listings", F.lit(1)).alias("listings"))
 
 
 def advert_links(listings: DataFrame, max_area_gap: float, max_days: int) -> DataFrame:
@@ -35,34 +35,40 @@ def advert_links(listings: DataFrame, max_area_gap: float, max_days: int) -> Dat
     Adverts lie on a plane of area and time, cut into cells as wide as the
     largest gaps.  Those in one cell are all close, so each is linked with one of
     them.  Between neighbouring cells one close pair is enough, and it is found
-    among the outermost adverts of both.
+    among the outermost adverts of both.  All of a cell's outermost adverts are
+    found where the cell lies; only those that look back at a neighbour move there.
     """
     day = 86_400_000_000
     sound = (F.col("area").isNotNull() & (F.abs("area") < float("inf")) & F.col("posted_at").isNotNull()
              & F.col("house_id").isNotNull() & F.col("level").isNotNull() & F.col("rooms").isNotNull())
-    points = listings.filter(sound).select("listing_id", *FLAT_KEY, "area", epoch_micros(F.col("posted_at")).alias("at")).distinct()
+    points = listings.filter(sound).select("listing_id", *FLAT_KEY, "area", epoch_micros(F.col("posted_at")).alias("at"))
     cell = [*FLAT_KEY, "i", "j"]
-    placed = checkpoint(points.withColumn("i", F.floor(F.col("area") / max_area_gap)).withColumn("j", F.floor(F.col("at") / (max_days * day))))
-    firsts = placed.groupBy(*cell).agg(F.min("listing_id").alias("first"))
-    links = placed.join(firsts, cell).select(F.col("first").alias("a"), F.col("listing_id").alias("b"))
+    placed = points.withColumn("i", F.floor(F.col("area") / max_area_gap)).withColumn("j", F.floor(F.col("at") / (max_days * day)))
     area, at = F.col("area"), F.col("at")
-    for right, up in ((1, 0), (0, 1), (1, 1), (1, -1)):
-        # Coordinates that grow towards the neighbour; cells side by side are always close in the other one.
-        across, along = area * right, at * up
-        lower = _outermost(placed, cell, across, along)
-        upper = _outermost(placed, cell, -across, -along)
-        near = upper.select(*FLAT_KEY, (F.col("i") - right).alias("i"), (F.col("j") - up).alias("j"), F.col("listing_id").alias("b"),
-                            area.alias("area_b"), at.alias("at_b"))
-        close = (F.abs(F.col("area_b") - area) <= max_area_gap) & (F.abs(F.col("at_b") - at) <= max_days * day)
-        links = links.unionByName(lower.withColumnRenamed("listing_id", "a").join(near, cell).filter(close).select("a", "b"))
-    return links
-
-
-def _outermost(placed: DataFrame, cell: list[str], across: Column, along: Column) -> DataFrame:
-    """Adverts of each cell that no other of the cell equals or surpasses in both coordinates."""
+    edges = {"largest": (area, at), "smallest": (-area, -at), "earliest": (-at, area), "latest": (at, -area)}
+    for name, (across, along) in edges.items():
+        placed = placed.withColumn(name, _outermost(cell, across, along))
+    first = F.first("listing_id").over(Window.partitionBy(*cell).orderBy("at", "listing_id").rowsBetween(Window.unboundedPreceding, 0))
+    # Cells side by side are always close in the other coordinate, so there the very outermost of both are enough.
+    ways = [(1, 0, F.col("largest") == 2, F.col("smallest") == 2), (0, 1, F.col("latest") == 2, F.col("earliest") == 2),
+            (1, 1, F.col("largest") > 0, F.col("smallest") > 0), (1, -1, F.col("earliest") > 0, F.col("latest") > 0)]
+    ahead = F.array_compact(F.array(*[F.when(lower, way) for way, (_, _, lower, _) in enumerate(ways)]))
+    back = F.array_compact(F.array(*[F.when(upper, F.struct(F.lit(way).alias("way"), F.lit(right).alias("right"), F.lit(up).alias("up")))
+                                     for way, (right, up, _, upper) in enumerate(ways)]))
+    placed = checkpoint(placed.select("listing_id", *cell, "area", "at", first.alias("first"), ahead.alias("ahead"), back.alias("back")))
+    near = placed.select("*", F.inline("back")).select(*FLAT_KEY, (F.col("i") - F.col("right")).alias("i"), (F.col("j") - F.col("up")).alias("j"),
+                                                       "way", F.col("listing_id").alias("b"), area.alias("area_b"), at.alias("at_b"))
+    close = (F.abs(F.col("area_b") - area) <= max_area_gap) & (F.abs(F.col("at_b") - at) <= max_days * day)
+    across_cells = placed.filter(F.size("ahead") > 0).join(near, cell).filter(F.array_contains("ahead", F.col("way")) & close)
+    within_cells = placed.select(F.col("first").alias("a"), F.col("listing_id").alias("b"))
+    return within_cells.unionByName(across_cells.select(F.col("listing_id").alias("a"), "b")).filter("a != b")
+
+
+def _outermost(cell: list[str], across: Column, along: Column) -> Column:
+    """2 for the advert of a cell that is farthest ``across``, 1 for others that none equals or surpasses in both coordinates, else 0."""
     before = Window.partitionBy(*cell).orderBy(across.desc(), along.desc(), "listing_id").rowsBetween(Window.unboundedPreceding, -1)
     farthest = F.max(along).over(before)
-    return placed.withColumn("_new", farthest.isNull() | (along > farthest)).filter("_new").drop("_new")
+    return F.when(farthest.isNull(), 2).when(along > farthest, 1).otherwise(0)
 
 
 def comparable_listings(spark: SparkSession, folder: str, k: int = COMPARABLES) -> DataFrame:
