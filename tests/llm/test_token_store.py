@@ -1,13 +1,15 @@
 """The token store, against encoding each text with the tokenizers library."""
 
 import os
+import random
 import zlib
 from struct import pack
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from valora.llm import token_store
+from valora.llm import token_store, vocabulary
 from valora.llm.vocabulary import tokenizer_path
 
 
@@ -22,3 +24,14 @@ def test_stored_documents_equal_the_library(spark, scratch_dir):
         start += len(ids)
     found = token_store.stored_tokens(spark, scratch_dir).select("doc_id", "start", "n_tokens", "ids_crc32").collect()
     assert sorted(map(tuple, found)) == expected
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary folder")
+def test_columns_equal_single_texts(monkeypatch):
+    # Made up for the test: white space of every kind, nulls, and texts on both sides of a cut.
+    draw = random.Random(1)
+    texts = [None, "", " ", *["".join(draw.choices("aB'. \t\n\x85\xa0 　​ éÉ1", k=draw.randrange(40))) for _ in range(500)], "x" * 90 + " y", None]
+    monkeypatch.setattr(vocabulary, "COLUMN_BYTES", 50)
+    own = token_store.id_bytes(vocabulary.tokenizer_path())
+    for some in (texts, [*texts, "a\x1cb \x1f c"], [], [None]):
+        assert [ids.tobytes() for ids in own.of_column(pa.array(some, pa.string()))] == own.of_texts(some, b"".join)

@@ -71,13 +71,24 @@ def id_bytes(path: str) -> PieceIds:
 
     whole, ready = Tokenizer.from_file(path), Tokenizer.from_file(path)
     ready.normalizer = normalizers.Sequence([])
-    ready.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    ready.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
     for library in (whole, ready):
         library.no_truncation()
         library.no_padding()
 
-    def encode_all(library: Tokenizer, missing: list[str]) -> Iterator[bytes]:
-        for one in library.encode_batch_fast(missing, add_special_tokens=False):
+    suffix, names = ready.model.end_of_word_suffix, whole.get_vocab()
+    final = np.zeros(max(names.values()) + 1, bool)
+    final[[i for name, i in names.items() if name.endswith(suffix)]] = True
+
+    def encode_words(new: list[str]) -> Iterator[bytes]:
+        # Words are encoded as one text and told apart by the ids that end a word.
+        for at in range(0, len(new), 1000):
+            ids = np.array(ready.encode_batch_fast([" ".join(new[at : at + 1000])], add_special_tokens=False)[0].ids, "<u4")
+            stops, raw = [0, *(4 * np.flatnonzero(final[ids]) + 4).tolist()], ids.tobytes()
+            yield from (raw[a:b] for a, b in zip(stops, stops[1:]))
+
+    def encode_others(missing: list[str]) -> Iterator[bytes]:
+        for one in whole.encode_batch_fast(missing, add_special_tokens=False):
             ids = one.ids
             yield pack(f"<{len(ids)}I", *ids)
 
@@ -89,18 +100,20 @@ def id_bytes(path: str) -> PieceIds:
         new = list(needed - words.keys())
         if len(words) + len(new) > REMEMBERED:
             words.clear()
-            new = list(needed | {""})
-        words.update(zip(new, encode_all(ready, new)))
-        others = encode_all(whole, [piece for piece, pair in zip(missing, parts) if not pair])
+            words[""] = b""
+            new = list(needed - {""})
+        words.update(zip(new, encode_words(new), strict=True))
+        others = encode_others([piece for piece, pair in zip(missing, parts) if not pair])
         for pair in parts:
             yield words[pair[0]] + words[pair[1]] if pair else next(others)
 
     return PieceIds(encode_pieces)
 
 
-def serialise(texts: list[str | None], path: str, end_id: int = END_ID) -> list[bytes]:
+def serialise(texts: pa.Array | list[str | None], path: str, end_id: int = END_ID) -> list[bytes]:
     end = np.array([end_id], "<u4").tobytes()
-    return [ids + end for ids in id_bytes(path).of_texts(texts, b"".join)]
+    column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+    return [ids.tobytes() + end for ids in id_bytes(path).of_column(column)]
 
 
 def train_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
@@ -139,7 +152,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID
             return pa.RecordBatch.from_arrays([pa.array([v], t.type) for v, t in zip(row, BLOCK)], schema=BLOCK)
 
         for batch in batches:
-            for doc_id, raw in zip(batch.column(0).to_pylist(), serialise(batch.column(1).to_pylist(), tokenizer, end_id)):
+            for doc_id, raw in zip(batch.column(0).to_pylist(), serialise(batch.column(1), tokenizer, end_id)):
                 frame = compressor.compress(raw)
                 ids.append(doc_id)
                 counts.append(len(raw) // 4)

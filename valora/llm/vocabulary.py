@@ -10,13 +10,19 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Pieces remembered by one Python worker; beyond it the memory starts afresh.
 REMEMBERED = 800_000
 # Characters of text whose new pieces are encoded together.
 TOGETHER = 1_000_000
+# Bytes of a column's texts that are encoded together.
+COLUMN_BYTES = 1_000_000
 LONGEST_REMEMBERED = 64
 
 # str.split() also cuts at these four, which the vocabulary takes for signs.
@@ -35,6 +41,13 @@ def pieces(text: str) -> list[str]:
     return text.split()
 
 
+def column_pieces(texts: pa.Array) -> pa.ListArray:
+    """``pieces`` of every text of a column, with some empty pieces between; none for null."""
+    if pc.any(pc.match_substring_regex(texts, "[\x1c-\x1f]")).as_py():
+        return pa.array([pieces(text or "") for text in texts.to_pylist()], pa.list_(pa.string()))
+    return pc.utf8_split_whitespace(texts)
+
+
 class PieceIds:
     """Encodes texts piece by piece, computing those not seen lately with ``encode_all``."""
 
@@ -56,14 +69,41 @@ class PieceIds:
                 cut, size = [], 0
         return out + self._joined(cut, join)
 
+    def of_column(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """32-bit ids of each text of a column, whose pieces are told apart by Arrow instead of one by one."""
+        before = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // COLUMN_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(before)) + 1).tolist(), len(texts)]
+        for first, last in zip(cuts, cuts[1:]):
+            cut = column_pieces(texts[first:last])
+            coded = cut.flatten().dictionary_encode()
+            needed = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            new = self._learn(needed)
+            encoded = list(map(self.known.__getitem__, needed))
+            self._forget_long(new)
+            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+            stream = np.frombuffer(b"".join(encoded), "<u4")
+            piece = coded.indices.to_numpy()
+            counts = sizes[piece]
+            ends = np.append(0, np.cumsum(counts))
+            # Each piece's ids lie at its place in the stream.
+            ids = stream[np.repeat((np.cumsum(sizes) - sizes)[piece] - ends[:-1], counts) + np.arange(ends[-1])]
+            upto = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(cut), 0).to_numpy(zero_copy_only=False), dtype=np.int64))
+            yield from (ids[a:b] for a, b in zip(ends[upto[:-1]].tolist(), ends[upto[1:]].tolist()))
+
     def _joined(self, cut: list[list[str]], join: Callable[[Iterable[bytes]], bytes]) -> list[bytes]:
-        needed = set().union(*cut)
-        missing = list(needed.difference(self.known))
+        new = self._learn(set().union(*cut))
+        out = [join(map(self.known.__getitem__, one)) for one in cut]
+        self._forget_long(new)
+        return out
+
+    def _learn(self, needed: Collection[str]) -> list[str]:
+        missing = [piece for piece in needed if piece not in self.known]
         if len(self.known) + len(missing) > self.remembered:
             self.known = {p: self.known[p] for p in needed if p in self.known}
         self.known.update(zip(missing, self.encode_all(missing)))
-        out = [join(map(self.known.__getitem__, one)) for one in cut]
-        for piece in missing:
+        return missing
+
+    def _forget_long(self, new: list[str]) -> None:
+        for piece in new:
             if len(piece) > LONGEST_REMEMBERED:
                 del self.known[piece]
-        return out
