@@ -35,3 +35,23 @@ def test_columns_equal_single_texts(monkeypatch):
     own = token_store.id_bytes(vocabulary.tokenizer_path())
     for some in (texts, [*texts, "a\x1cb \x1f c"], [], [None]):
         assert [ids.tobytes() for ids in own.of_column(pa.array(some, pa.string()))] == own.of_texts(some, b"".join)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary folder")
+def test_a_word_is_remembered_once():
+    own = token_store.id_bytes.__wrapped__(vocabulary.tokenizer_path())
+    list(own.of_column(pa.array(["Word, word. WORD!", "word wörd WÖRD... (x)"])))
+    assert own.known.keys() == {"word", "wörd", "", ",", ".", "!", "...", "(x)"}
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary folder")
+def test_columns_of_odd_letters_equal_the_library():
+    # Made up for the test: letters whose lower case is longer or in another block, marks, contractions and reserved names.
+    draw = random.Random(2)
+    letters = "aAbsStT'’.,<|>#_9½ \nÉéİıŠßẞΣσς\u0301\u212aÅȺɏƁ中я"
+    texts = ["".join(draw.choices(letters, k=draw.randrange(30))) for _ in range(5000)]
+    texts += ["<|endoftext|>", "a<|ENDOFTEXT|> <|endoftext|>.", "word<|startoftext|>", "it's 'tis I'LL."]
+    library = Tokenizer.from_file(tokenizer_path())
+    expected = [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
+    found = token_store.id_bytes(tokenizer_path()).of_column(pa.array(texts, pa.string()))
+    assert [ids.tolist() for ids in found] == expected

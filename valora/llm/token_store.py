@@ -12,9 +12,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 from struct import pack
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valora.llm.common import text_or_empty
-from valora.llm.vocabulary import REMEMBERED, PieceIds, tokenizer_path
+from valora.llm.vocabulary import LATIN_WORD, PieceIds, tokenizer_path
 from valora.session import new_work_dir
 from valora.sources.tables import read_table
 
@@ -48,23 +48,15 @@ BLOCK_DDL = ("shard INT, first_doc BIGINT, last_doc BIGINT, start BIGINT, n_toke
              "offsets ARRAY<BIGINT>, counts ARRAY<BIGINT>, dictionary_hash STRING, frames BINARY")
 
 
-# A short piece of Latin letters, and the signs after it: the vocabulary always splits between them.
-_WORD_AND_SIGNS = re.compile("([a-z\xdf-\xf6\xf8-\u024f]{1,64})([!-/:-@\\[-`{-~]{0,64})")
-
-
-def plain_parts(piece: str) -> tuple[str, str] | None:
-    """The composed lower-case word and the signs that make up ``piece``, or None for any other piece."""
-    found = _WORD_AND_SIGNS.fullmatch((piece if piece.isascii() else unicodedata.normalize("NFC", piece)).lower())
-    return found and found.groups()
+# What the vocabulary never splits, if it is in lower case: a word of Latin letters, or signs.
+_UNSPLIT = re.compile(f"{LATIN_WORD}|^[{re.escape(punctuation)}]+$")
 
 
 @lru_cache(2)
 def id_bytes(path: str) -> PieceIds:
     """Encodes texts with the ``tokenizers`` library into little-endian 32-bit ids.
 
-    Most new pieces are a word seen before with other signs or capitals.  Words
-    are therefore remembered as well, and skip the normalising and splitting that
-    ``plain_parts`` has done.
+    New pieces that the vocabulary leaves whole skip its normalising and splitting.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer, normalizers, pre_tokenizers
@@ -82,8 +74,8 @@ def id_bytes(path: str) -> PieceIds:
 
     def encode_words(new: list[str]) -> Iterator[bytes]:
         # Words are encoded as one text and told apart by the ids that end a word.
-        for at in range(0, len(new), 1000):
-            ids = np.array(ready.encode_batch_fast([" ".join(new[at : at + 1000])], add_special_tokens=False)[0].ids, "<u4")
+        for at in range(0, len(new), 100):
+            ids = np.array(ready.encode_batch_fast([" ".join(new[at : at + 100])], add_special_tokens=False)[0].ids, "<u4")
             stops, raw = [0, *(4 * np.flatnonzero(final[ids]) + 4).tolist()], ids.tobytes()
             yield from (raw[a:b] for a, b in zip(stops, stops[1:]))
 
@@ -92,28 +84,22 @@ def id_bytes(path: str) -> PieceIds:
             ids = one.ids
             yield pack(f"<{len(ids)}I", *ids)
 
-    words: dict[str, bytes] = {"": b""}
-
     def encode_pieces(missing: list[str]) -> Iterator[bytes]:
-        parts = [plain_parts(piece) for piece in missing]
-        needed = {part for pair in parts if pair for part in pair}
-        new = list(needed - words.keys())
-        if len(words) + len(new) > REMEMBERED:
-            words.clear()
-            words[""] = b""
-            new = list(needed - {""})
-        words.update(zip(new, encode_words(new), strict=True))
-        others = encode_others([piece for piece, pair in zip(missing, parts) if not pair])
-        for pair in parts:
-            yield words[pair[0]] + words[pair[1]] if pair else next(others)
+        unsplit = [piece == piece.lower() and _UNSPLIT.match(piece) for piece in missing]
+        words = encode_words([piece for piece, alone in zip(missing, unsplit) if alone])
+        others = encode_others([piece for piece, alone in zip(missing, unsplit) if not alone])
+        return (next(words if alone else others) for alone in unsplit)
 
     return PieceIds(encode_pieces)
 
 
-def serialise(texts: pa.Array | list[str | None], path: str, end_id: int = END_ID) -> list[bytes]:
+def each_serialised(texts: pa.Array, path: str, end_id: int = END_ID) -> Iterator[bytes]:
     end = np.array([end_id], "<u4").tobytes()
-    column = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
-    return [ids.tobytes() + end for ids in id_bytes(path).of_column(column)]
+    return (ids.tobytes() + end for ids in id_bytes(path).of_column(texts))
+
+
+def serialise(texts: list[str | None], path: str, end_id: int = END_ID) -> list[bytes]:
+    return list(each_serialised(pa.array(texts, pa.string()), path, end_id))
 
 
 def train_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
@@ -152,7 +138,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID
             return pa.RecordBatch.from_arrays([pa.array([v], t.type) for v, t in zip(row, BLOCK)], schema=BLOCK)
 
         for batch in batches:
-            for doc_id, raw in zip(batch.column(0).to_pylist(), serialise(batch.column(1), tokenizer, end_id)):
+            for doc_id, raw in zip(batch.column(0).to_pylist(), each_serialised(batch.column(1), tokenizer, end_id)):
                 frame = compressor.compress(raw)
                 ids.append(doc_id)
                 counts.append(len(raw) // 4)
@@ -203,11 +189,11 @@ def read_store(spark: SparkSession, path: str, doc_ids: list[int] | None = None)
                 if needs != known_as:
                     raise ValueError(f"a block needs dictionary {needs}, the store has {known_as}")
                 starts = start + np.cumsum([0, *counts])
-                rows = [(doc, int(starts[i]), counts[i], reader.decompress(frames[offsets[i] : offsets[i + 1]]))
-                        for i, doc in enumerate(ids) if wanted is None or doc in wanted]
-                for at in range(0, len(rows), 1024):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t.type) for c, t in zip(zip(*rows[at : at + 1024]), out)], schema=out)
+                chosen = [i for i, doc in enumerate(ids) if wanted is None or doc in wanted]
+                for at in range(0, len(chosen), 1024):
+                    rows = [(ids[i], int(starts[i]), counts[i], reader.decompress(frames[offsets[i] : offsets[i + 1]]))
+                            for i in chosen[at : at + 1024]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), out)], schema=out)
 
     return placed.select(*columns).mapInArrow(documents, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")
 

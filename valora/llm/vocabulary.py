@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Collection, Iterable, Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,17 @@ import pyarrow.compute as pc
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Pieces remembered by one Python worker; beyond it the memory starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 # Characters of text whose new pieces are encoded together.
 TOGETHER = 1_000_000
 # Bytes of a column's texts that are encoded together.
-COLUMN_BYTES = 1_000_000
+COLUMN_BYTES = 4_000_000
 LONGEST_REMEMBERED = 64
 
 # str.split() also cuts at these four, which the vocabulary takes for signs.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Latin letters without combining marks; those after \xff include capitals.
+LATIN_WORD = "^[a-z\xdf-\xf6\xf8-\u024f]+$"
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 
 
@@ -48,6 +51,31 @@ def column_pieces(texts: pa.Array) -> pa.ListArray:
     return pc.utf8_split_whitespace(texts)
 
 
+def word_and_signs(distinct: pa.Array) -> pa.Array:
+    """Two parts of each piece: a word in lower-case Latin letters and the signs after it, else the piece itself and nothing.
+
+    The vocabulary always splits between the two, and many pieces share their parts.
+    """
+    lower = pc.utf8_lower(distinct)
+    word = pc.utf8_rtrim(lower, punctuation)
+    # The lower case of the dotted capital I is two characters, of which Arrow gives one.
+    plain = pc.and_not(pc.match_substring_regex(word, LATIN_WORD), pc.match_substring(distinct, "\u0130"))
+    parts = pc.if_else(plain, lower, distinct)
+    _, offsets, letters = parts.buffers()
+    starts = np.frombuffer(offsets, "i4")[parts.offset :][: len(parts) + 1]
+    bounds = np.repeat(starts, 2)[:-1]
+    bounds[1::2] = np.where(plain.to_numpy(zero_copy_only=False), starts[:-1] + pc.binary_length(word).to_numpy(), starts[1:])
+    return pa.StringArray.from_buffers(2 * len(parts), pa.py_buffer(bounds), letters)
+
+
+def chosen_runs(stream: np.ndarray, sizes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``stream`` is made of runs of these ``sizes``; the ``chosen`` ones, one after the other, and their sizes."""
+    counts = sizes[chosen]
+    ends = np.cumsum(counts)
+    shift = (np.cumsum(sizes) - sizes)[chosen] - ends + counts
+    return stream[np.repeat(shift, counts) + np.arange(counts.sum())], counts
+
+
 class PieceIds:
     """Encodes texts piece by piece, computing those not seen lately with ``encode_all``."""
 
@@ -76,17 +104,16 @@ class PieceIds:
         for first, last in zip(cuts, cuts[1:]):
             cut = column_pieces(texts[first:last])
             coded = cut.flatten().dictionary_encode()
-            needed = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+            parts = word_and_signs(coded.dictionary).dictionary_encode()
+            needed = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
             new = self._learn(needed)
             encoded = list(map(self.known.__getitem__, needed))
             self._forget_long(new)
             sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-            stream = np.frombuffer(b"".join(encoded), "<u4")
-            piece = coded.indices.to_numpy()
-            counts = sizes[piece]
-            ends = np.append(0, np.cumsum(counts))
-            # Each piece's ids lie at its place in the stream.
-            ids = stream[np.repeat((np.cumsum(sizes) - sizes)[piece] - ends[:-1], counts) + np.arange(ends[-1])]
+            # Ids of the distinct parts make up those of the distinct pieces, and these make up the texts.
+            ids, sizes = chosen_runs(np.frombuffer(b"".join(encoded), "<u4"), sizes, parts.indices.to_numpy())
+            ids, sizes = chosen_runs(ids, sizes.reshape(-1, 2).sum(axis=1), coded.indices.to_numpy())
+            ends = np.append(0, np.cumsum(sizes))
             upto = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(cut), 0).to_numpy(zero_copy_only=False), dtype=np.int64))
             yield from (ids[a:b] for a, b in zip(ends[upto[:-1]].tolist(), ends[upto[1:]].tolist()))
 
