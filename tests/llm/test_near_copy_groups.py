@@ -1,5 +1,7 @@
 """Near-copy groups against comparing all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -60,3 +62,25 @@ def test_a_family_of_two_thousand_different_copies(spark):
     df = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").repartition(8)
     found = ngram_join.similar_groups(df, ngram_join.Similarity(80, 5)).collect()
     assert {r.doc_id: (r.n_grams, r.component_id) for r in found} == groups(rows, 80, 5)
+
+
+def test_common_entries_stay_packed():
+    # Made up for the test: 4,000 sets of 500 entries; each pair of neighbours shares half of them.
+    rng = np.random.default_rng(2)
+    own = rng.integers(0, 256, (4000, 250, 6), np.uint8)
+    own = np.concatenate([own, np.repeat(rng.integers(0, 256, (2000, 250, 6), np.uint8), 2, axis=0)], axis=1)
+    nodes = np.arange(4000, dtype="<i8") - 2000
+    packed = nodes.tobytes(), np.full(4000, 500, "<u4").tobytes(), own.tobytes()
+    tracemalloc.start()
+    try:
+        found = list(ngram_join.common_entries(*packed))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    bucket, node = map(np.concatenate, zip(*found))
+    sets = {}
+    for b, n in zip(bucket.tolist(), node.tolist()):
+        sets.setdefault(b, []).append(n)
+    # One bucket for each pair, however many entries it shares.
+    assert sorted(map(sorted, sets.values())) == [[n, n + 1] for n in range(-2000, 2000, 2)]
+    assert peak < 3 * len(packed[2])

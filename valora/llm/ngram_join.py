@@ -36,6 +36,8 @@ LEAST_SEGMENT = 2
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Texts indexed together hold about so many n-grams.
 TOGETHER = 1_000_000
+# Index entries that are unpacked and sorted together.
+SORTED = 250_000
 
 
 def mixed(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -196,6 +198,41 @@ def profiles(docs: DataFrame, like: Similarity) -> DataFrame:
     return docs.withColumn("profile", profile("text")).drop("text")
 
 
+def common_entries(nodes: bytes, counts: bytes, entries: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets and their sets, for the entries that at least two different sets have.
+
+    ``entries`` holds six bytes each, ``counts`` says how many of them belong to each of ``nodes``.  They stay
+    packed; only entries that begin alike are unpacked and sorted together, about ``SORTED`` at a time.
+    """
+    packed = np.frombuffer(entries, np.uint8).reshape(-1, 6)
+    begin = np.frombuffer(entries, "<u2")[::3]
+    fingerprints, ends = np.frombuffer(nodes, "<i8"), np.cumsum(np.frombuffer(counts, "<u4"), dtype=np.int64)
+    slices = min(len(packed) // SORTED + 1, (1 << 16) - 1)
+    seen = np.empty(0, np.uint64)
+    for s in range(slices):
+        chosen = np.flatnonzero(begin % np.uint16(slices) == s)
+        if not len(chosen):
+            continue
+        keys = np.zeros((len(chosen), 8), np.uint8)
+        keys[:, 2:] = packed[chosen]
+        keys, owners = keys.view("<u8").ravel(), fingerprints[np.searchsorted(ends, chosen, side="right")]
+        order = np.lexsort((owners, keys))
+        keys, owners = keys[order], owners[order]
+        fresh = _changes(keys) | _changes(owners)
+        keys, owners = keys[fresh], owners[fresh]
+        starts = np.flatnonzero(_changes(keys))
+        sizes = np.append(starts[1:], len(keys)) - starts
+        # Many segments are shared by the very same sets; one bucket is enough for these.
+        whose = np.add.reduceat(mixed(owners.view(np.uint64)), starts)
+        several = np.flatnonzero(sizes > 1)
+        new, first = np.unique(whose[several], return_index=True)
+        unseen = ~np.isin(new, seen)
+        seen = np.append(seen, new[unseen])
+        kept = np.zeros(len(starts), bool)
+        kept[several[first[unseen]]] = True
+        yield np.repeat(whose.view(np.int64)[kept], sizes[kept]), owners[np.repeat(kept, sizes)]
+
+
 def shared_segments(docs: DataFrame, like: Similarity) -> DataFrame:
     """``bucket`` and ``node`` for all index entries that at least two different sets have.
 
@@ -234,35 +271,18 @@ def shared_segments(docs: DataFrame, like: Similarity) -> DataFrame:
             yield packed_rows(found)
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_part: dict[int, list] = {}
+        held = bytearray(), bytearray(), bytearray()
         for batch in batches:
-            for part, nodes, counts, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                keys = np.zeros((len(packed) // 6, 8), np.uint8)
-                keys[:, 2:] = np.frombuffer(packed, np.uint8).reshape(-1, 6)
-                owners = np.repeat(np.frombuffer(nodes, "<i8"), np.frombuffer(counts, "<u4"))
-                by_part.setdefault(part, []).append((keys.view("<u8").ravel(), owners))
-        for pairs in by_part.values():
-            keys, owners = (np.concatenate(c) for c in zip(*pairs))
-            pairs.clear()
-            order = np.lexsort((owners, keys))
-            keys, owners = keys[order], owners[order]
-            fresh = _changes(keys) | _changes(owners)
-            keys, owners = keys[fresh], owners[fresh]
-            starts = np.flatnonzero(_changes(keys))
-            sizes = np.append(starts[1:], len(keys)) - starts
-            # Many segments are shared by the very same sets; one bucket is enough for these.
-            whose = np.add.reduceat(mixed(owners.view(np.uint64)), starts)
-            _, first = np.unique(whose, return_index=True)
-            kept = np.zeros(len(starts), bool)
-            kept[first] = True
-            chosen = np.repeat(kept & (sizes > 1), sizes)
-            bucket = np.repeat(whose.view(np.int64), sizes)[chosen]
+            for row in zip(*batch.columns[1:]):
+                for kept, value in zip(held, row):
+                    kept += value.as_buffer()
+        for bucket, node in common_entries(*held):
             for at in range(0, len(bucket), 1 << 16):
-                yield pa.RecordBatch.from_arrays([pa.array(bucket[at : at + (1 << 16)]), pa.array(owners[chosen][at : at + (1 << 16)])],
-                                                 ["bucket", "node"])
+                yield pa.RecordBatch.from_arrays([pa.array(c[at : at + (1 << 16)]) for c in (bucket, node)], ["bucket", "node"])
 
     packed = docs.select("text").mapInArrow(entries, "part INT, nodes BINARY, counts BINARY, entries BINARY")
-    return packed.repartition(parts, "part").mapInArrow(groups, "bucket BIGINT, node BIGINT").distinct()
+    # By number and not by hash, so that no task holds several parts.
+    return packed.repartitionById(parts, "part").mapInArrow(groups, "bucket BIGINT, node BIGINT").distinct()
 
 
 def candidates(buckets: DataFrame, nodes: DataFrame, like: Similarity, spanning: bool) -> DataFrame:
