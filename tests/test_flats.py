@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ def check_nearest_in_area(spark, k):
     # Made up for the test: many ties in area and time.
     rng = random.Random(k)
     rows = [(i, START + dt.timedelta(days=rng.randrange(5)), rng.choice("ab"), rng.choice([40.0, 40.0, 41.5, rng.randrange(300, 900) / 10]), float(i)) for i in range(150)]
-    df = spark.createDataFrame([*rows, (999, START, "alone", 50.0, 1.0)], "listing_id BIGINT, ingested_at TIMESTAMP_NTZ, kind STRING, area DOUBLE, price_m2 DOUBLE")
+    df = spark.createDataFrame([*rows, (997, START, None, 50.0, 1.0), (998, START, None, 50.0, 1.0), (999, START, "alone", 50.0, 1.0)], "listing_id BIGINT, ingested_at TIMESTAMP_NTZ, kind STRING, area DOUBLE, price_m2 DOUBLE")
     found = {(r.listing_id, r.comp_rank): (r.comparable_id, r.area_diff, r.comparable_price_m2) for r in flats.nearest_in_area(df, ["kind"], k).collect()}
     expected = {}
     for i, _, kind, area, _ in rows:
@@ -107,6 +108,14 @@ def check_nearest_in_area(spark, k):
     assert found == expected
 
 
+def test_lists_of_neighbours_stay_where_they_are_made(spark):
+    df = spark.createDataFrame([(1, START, "a", 50.0, 1.0)], "listing_id BIGINT, ingested_at TIMESTAMP_NTZ, kind STRING, area DOUBLE, price_m2 DOUBLE")
+    execution = flats.nearest_in_area(df, ["kind"], 5)._jdf.queryExecution()
+    plan = execution.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert moved and not [columns for columns in moved if "_near#" in columns]
+
+
 def test_comparables_per_group(spark):
     folder = table_dir("sf0.001")
     per_listing = flats.comparable_listings(spark, folder).groupBy("listing_id").agg(F.count("*").alias("n"), F.max("comp_rank").alias("last"))

comparable_listings: answer each flat where its neighbours are found

Symptom: The query wrote 679 MB of shuffle data for 0.09 GB of listings.
Evidence: The last join moved every area's list of up to 66 neighbouring flats (268 MB), grouping by area repeated a shuffle that the window before it had done, and finding the areas next to a range's borders moved all areas.
Fix: Flats get their comparables in the task that holds their area; only flats beyond the first six of one area are joined, with that area's six. Areas are collected over the existing window, and ranges are cut to their outermost areas before these move.
Effect: at 1 GB of input CPU 1249 -> 843 s, shuffle 6.56 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 302 -> 304 MB; at 6 GB of input CPU 5889 -> 2417 s, shuffle 27.00 -> 16.35 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 5.13 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1389 -> 675 s, shuffle 6.55 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 302 -> 304 MB.

@@ -90,34 +90,51 @@ def nearest_in_area(flats: DataFrame, kind: list[str], k: int) -> DataFrame:
 
     Flats of equal area are cut to the first ``k + 1``, more are never needed.
     The distinct areas are sorted in ranges, so that no kind is one task's work,
-    and each area looks ``k`` places both ways.
+    and each area looks ``k`` places both ways.  The flats kept with an area get
+    their answer there; those cut off have the first ``k`` of their own area.
+    Flats with a part of their kind missing have no comparables.
     """
-    seat = F.row_number().over(Window.partitionBy(*kind, "area").orderBy(F.desc("ingested_at"), "listing_id"))
+    flats = flats.dropna(subset=kind)
+    alike = Window.partitionBy(*kind, "area").orderBy(F.desc("ingested_at"), "listing_id")
     facts = F.struct((-epoch_micros(F.col("ingested_at"))).alias("age"), "listing_id", "area", "price_m2")
-    spots = flats.withColumn("_seat", seat).filter(F.col("_seat") <= k + 1).groupBy(*kind, "area").agg(F.collect_list(facts).alias("_here"))
+    first = flats.withColumn("_seat", F.row_number().over(alike)).filter(F.col("_seat") <= k + 1)
+    # Collected over the window that is already sorted: grouping would move all rows once more.
+    spots = first.withColumn("_here", F.collect_list(facts).over(alike.rowsBetween(0, k))).filter("_seat = 1").select(*kind, "area", "_here")
     ranges = checkpoint(spots.repartitionByRange(*kind, "area").withColumn("_range", F.spark_partition_id()))
     known = ranges.withColumn("_own", F.lit(True)).unionByName(_beyond_borders(ranges, kind, k).withColumn("_own", F.lit(False)))
     around = Window.partitionBy(*kind, "_range").orderBy("area").rowsBetween(-k, k)
-    nearby = known.withColumn("_near", F.flatten(F.collect_list("_here").over(around))).filter("_own").select(*kind, "area", "_near")
-    ranked = F.array_sort(F.transform(
-        F.filter("_near", lambda other: other["listing_id"] != F.col("listing_id")),
-        lambda other: F.struct(F.abs(other["area"] - F.col("area")).alias("area_diff"), other["age"].alias("age"),
-                               other["listing_id"].alias("comparable_id"), other["price_m2"].alias("comparable_price_m2"))))
-    found = flats.join(nearby, [*kind, "area"]).select("listing_id", F.posexplode(F.slice(ranked, 1, k)).alias("place", "_other"))
+    nearby = known.withColumn("_near", F.flatten(F.collect_list("_here").over(around))).filter("_own")
+    kept = nearby.select("_here", _by_distance("_near", k + 1).alias("_ranked")).select(F.explode("_here.listing_id").alias("listing_id"), "_ranked")
+    crowded = ranges.filter(F.size("_here") > k).select(*kind, "area", _by_distance("_here", k + 1).alias("_ranked"))
+    cut_off = flats.select("listing_id", *kind, "area").join(crowded, [*kind, "area"]) \
+        .filter(~F.array_contains("_ranked.comparable_id", F.col("listing_id"))).select("listing_id", "_ranked")
+    others = F.filter("_ranked", lambda other: other["comparable_id"] != F.col("listing_id"))
+    found = kept.unionByName(cut_off).select("listing_id", F.posexplode(F.slice(others, 1, k)).alias("place", "_other"))
     return found.select("listing_id", (F.col("place") + 1).alias("comp_rank"), "_other.comparable_id", "_other.area_diff", "_other.comparable_price_m2")
 
 
+def _by_distance(flats: str, n: int) -> Column:
+    """The first ``n`` of an array of flats by distance from the row's area, then age and listing_id."""
+    return F.slice(F.sort_array(F.transform(flats, lambda other: F.struct(
+        F.abs(other["area"] - F.col("area")).alias("area_diff"), other["age"].alias("age"),
+        other["listing_id"].alias("comparable_id"), other["price_m2"].alias("comparable_price_m2")))), 1, n)
+
+
 def _beyond_borders(ranges: DataFrame, kind: list[str], k: int) -> DataFrame:
     """The ``k`` areas before and after each range of a kind, under that range's number.
 
-    They are all among the first and last ``k`` of the other ranges, so only these are sorted per kind.
+    Those after it are among the first ``k`` of the later ranges and those before
+    it among the last ``k`` of the earlier ones, so only these are moved and sorted per kind.
     """
-    within = Window.partitionBy(*kind, "_range")
-    ends = ranges.withColumn("_up", F.row_number().over(within.orderBy("area"))) \
-        .withColumn("_down", F.row_number().over(within.orderBy(F.desc("area")))).filter(F.least("_up", "_down") <= k)
-    line = Window.partitionBy(*kind).orderBy("area")
-    spot = F.struct("area", "_here")
-    before = F.when(F.col("_up") == 1, F.collect_list(spot).over(line.rowsBetween(-k, -1)))
-    after = F.when(F.col("_down") == 1, F.collect_list(spot).over(line.rowsBetween(1, k)))
-    both = F.flatten(F.array_compact(F.array(before, after)))
-    return ends.withColumn("_both", both).select(*kind, "_range", F.inline("_both"))
+    after, before = (_beyond(ranges, kind, k, order) for order in (F.asc("area"), F.desc("area")))
+    return after.unionByName(before)
+
+
+def _beyond(ranges: DataFrame, kind: list[str], k: int, order: Column) -> DataFrame:
+    """The ``k`` areas that follow each range of a kind in the given order."""
+    place = F.row_number().over(Window.partitionBy(*kind, "_range").orderBy(order))
+    ends = ranges.withColumn("_place", place).filter(F.col("_place") <= k)
+    line = Window.partitionBy(*kind).orderBy(order)
+    following = F.collect_list(F.struct("area", "_here")).over(line.rowsBetween(1, k))
+    last = ends.withColumn("_following", following).withColumn("_next", F.lead("_range").over(line)).filter("_next != _range")
+    return last.select(*kind, "_range", F.inline("_following"))
