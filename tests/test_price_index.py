@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import table_dir
 from valora import spec
-from valora.operators import prepare
+from valora.operators import moments, prepare
 from valora.plans import price_index
 from valora.sources import tables
 
@@ -38,3 +38,18 @@ def test_months_without_common_regions_have_no_index(spark, monkeypatch):
     assert found == {"2021-01": (2, 100.0), "2021-02": (1, pytest.approx(200.0, rel=1e-9)), "2021-03": (2, None)}
     monkeypatch.setattr(tables, "listings", lambda spark, folder: spark.createDataFrame([], tables.LISTINGS_DDL))
     assert price_index.quality_adjusted_price_index(spark, "").count() == 0
+
+
+def test_months_and_regions_are_added_up_in_pairs(spark):
+    # Made up for the test: no two rows share month, region and labels.
+    features = ("month", "region_code", *spec.CATEGORICAL_FEATURES)
+    rows = [(1, f"m{i % 20}", i // 20 % 15, *(str(i // 300 >> bit & 1) for bit in range(6)), 8.0, float(i)) for i in range(300 * 64)]
+    df = spark.createDataFrame(rows, ["all", *features, spec.NUMERIC_FEATURE, "target"])
+    sums = moments.sums_by_labels(df, "all", moments.groups_of(features), features)
+    # 64 combinations of six labels, 20 months, 15 regions, and pairs of these with each other and twelve labels.
+    assert sums.count() == 64 + 20 + 15 + 20 * 15 + (20 + 15) * 12
+    market = moments.moments(df, "all", features)[1]
+    inputs = pd.get_dummies(df.toPandas()[list(features)].astype(str), prefix_sep="=", dtype=float)
+    inputs[moments.ONE], inputs[spec.NUMERIC_FEATURE], inputs[moments.TARGET] = 1.0, 8.0, [row[-1] for row in rows]
+    inputs = inputs[market.names].to_numpy()
+    assert market.rows == len(rows) and np.allclose(market.sums, inputs.T @ inputs, rtol=1e-12)

quality_adjusted_price_index: add months and regions up in pairs

Symptom: The query shuffled 93 MB for 0.09 GB of listings and spent most of its time after the shuffle.
Evidence: Rows were grouped by month, region and six labels at once. 1,255,694 rows have 1,022,962 such combinations, so adding up saved nothing, and each combination was then split into 66 sums.
Fix: The fit only needs sums per pair of labels. One pass now groups by the six labels together, and by month and region alone and paired with each other label.
Effect: at 1 GB of input CPU 626 -> 238 s, shuffle 0.86 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 235 -> 68 MB; at 6 GB of input CPU 1772 -> 637 s, shuffle 5.06 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 369 -> 68 MB; with hot keys, at 1 GB of input CPU 730 -> 234 s, shuffle 0.87 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 41 -> 12 s, peak JVM execution memory of a task 235 -> 68 MB.

@@ -3,14 +3,15 @@
 Sums of products of all model inputs say everything about a set of rows that a
 least-squares fit needs, and sums of disjoint sets add up.  One pass over the
 rows therefore serves many fits: cross-validation, or a model for every year.
-Rows are first added up per combination of labels; the driver gets one number
-per pair of labels and group.
+Rows are first added up per combination of the model's labels and per pair with
+any other, such as months; the driver gets one number per pair of labels and group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -116,22 +117,49 @@ def _elastic_net(alike: np.ndarray, pull: np.ndarray, lasso: float, ridge: float
     return u
 
 
+def sums_by_labels(rows: DataFrame, by: str, groups: Sequence[Sequence[str]], features: Sequence[str]) -> DataFrame:
+    """Sums over prepared ``rows`` per value of ``by`` and combination of labels, once for each group of features.
+
+    ``group`` is the place of a row's group in ``groups``; features outside it are null.
+    """
+    x, y = F.col(spec.NUMERIC_FEATURE), F.col("target")
+    sums = {"n": F.count("*").cast("double"), "x": F.sum(x), "y": F.sum(y), "xx": F.sum(x * x), "xy": F.sum(x * y), "yy": F.sum(y * y)}
+    # Spark names a group by a number with a bit set for every feature left out.
+    left_out = [sum(1 << place for place, f in enumerate(reversed(features)) if f not in group) for group in groups]
+    place = F.array_position(F.array(*[F.lit(bits).cast("long") for bits in left_out]), F.grouping_id()) - 1
+    return rows.groupingSets([[by, *group] for group in groups], by, *features).agg(
+        place.alias("group"), *[value.alias(name) for name, value in sums.items()])
+
+
+def groups_of(features: Sequence[str]) -> list[tuple[str, ...]]:
+    """Groups of features that hold every pair of them once.
+
+    The model's own labels have few combinations.  With months or regions there
+    are almost as many as rows, so each of those stands alone and in pairs.
+    """
+    few = tuple(f for f in features if f in spec.CATEGORICAL_FEATURES)
+    many = [f for f in features if f not in few]
+    return [few, *[(f,) for f in many], *[(f, g) for i, f in enumerate(many) for g in (*many[i + 1:], *few)]]
+
+
 def moments(rows: DataFrame, by: str, features: Sequence[str] = tuple(spec.CATEGORICAL_FEATURES)) -> dict[object, Moments]:
     """Moments of prepared ``rows`` for every value of the column ``by``, all over the same inputs.
 
     The inputs are the labels in ``features``, named ``feature=label``, and the kitchen area.
     """
     number = spec.NUMERIC_FEATURE
-    x, y = F.col(number), F.col("target")
-    sums = {"n": F.count("*").cast("double"), "x": F.sum(x), "y": F.sum(y), "xx": F.sum(x * x), "xy": F.sum(x * y), "yy": F.sum(y * y)}
-    combined = rows.groupBy(by, *features).agg(*[value.alias(name) for name, value in sums.items()])
-    slots = [F.concat(F.lit(f"{f}="), F.col(f)) for f in features]
-    pairs = [(a, b, "n") for i, a in enumerate(slots) for b in slots[i:]]
-    pairs += [(slot, F.lit(name), value) for slot in slots for name, value in ((ONE, "n"), (number, "x"), (TARGET, "y"))]
-    pairs += [(F.lit(a), F.lit(b), value) for a, b, value in (
+    slots = {f: F.concat(F.lit(f"{f}="), F.col(f)) for f in features}
+    groups = groups_of(features)
+    entries = [[(slots[a], slots[b], "n") for a, b in combinations(group, 2)] for group in groups]
+    entries[0] += [(F.lit(a), F.lit(b), value) for a, b, value in (
         (ONE, ONE, "n"), (number, ONE, "x"), (TARGET, ONE, "y"), (number, number, "xx"), (number, TARGET, "xy"), (TARGET, TARGET, "yy"))]
-    entries = F.array(*[F.struct(a.alias("a"), b.alias("b"), F.col(value).alias("value")) for a, b, value in pairs])
-    found = combined.select(by, F.explode(entries).alias("_")).groupBy(by, "_.a", "_.b").agg(F.sum("_.value").alias("value")).collect()
+    for f, slot in slots.items():
+        entries[0 if f in groups[0] else groups.index((f,))] += [
+            (slot, slot, "n"), (slot, F.lit(ONE), "n"), (slot, F.lit(number), "x"), (slot, F.lit(TARGET), "y")]
+    told = [F.when(F.col("group") == place, F.array(*[F.struct(a.alias("a"), b.alias("b"), F.col(value).alias("value")) for a, b, value in of]))
+            for place, of in enumerate(entries)]
+    combined = sums_by_labels(rows, by, groups, features)
+    found = combined.select(by, F.explode(F.coalesce(*told)).alias("_")).groupBy(by, "_.a", "_.b").agg(F.sum("_.value").alias("value")).collect()
     names = sorted({row[side] for row in found for side in ("a", "b")})
     place = {name: i for i, name in enumerate(names)}
     groups: dict[object, Moments] = {}
