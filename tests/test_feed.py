@@ -95,3 +95,8 @@ def test_cleaning_parses_each_cell_once(spark):
     feed = spark.createDataFrame([("a", 1, None, "listing_id")], "file_name STRING, line_no INT, received_at TIMESTAMP_NTZ, line STRING")
     rows = prepare.prepare_labelled(fs.parse_feed(feed).rows, keep=("listing_id",))
     assert 0 < rows._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= len(fs.FIELD_TYPES)
+
+
+def test_quotes_of_a_cell_are_removed_once(spark):
+    plan = fs.classify(_feed(spark, {"a.csv": ["listing_id;price", '1;"2"']}))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('^"(.*)"$') == 1

@@ -167,3 +167,17 @@ def test_feed_headers_and_lines_land_apart(spark, scratch_dir, order):
     assert expected.rows.count() > 0
     _same(io.read_batches(spark, os.path.join(out, "rows"), SJ.FEED_ROWS_DDL).drop("batch_id"), expected.rows)
     _same(SJ.read_feed_quarantine(spark, out), expected.quarantine)
+
+
+def test_lines_meet_their_headers_in_one_join(spark, monkeypatch):
+    plans = []
+
+    def watched(*args):
+        classified = classify(*args)
+        plans.append(classified._jdf.queryExecution().analyzed().toString())
+        return classified
+
+    classify = feed_source.classify
+    monkeypatch.setattr(feed_source, "classify", watched)
+    assert SJ.score_listing_feed_stream(spark, table_dir("sf0.001")).count() > 0
+    assert plans and all(plan.count("Join ") == 1 for plan in plans)

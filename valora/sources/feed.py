@@ -76,10 +76,11 @@ def header_name(c: Column) -> Column:
     return F.lower(strip_ws(F.regexp_replace(c, "^\ufeff", "")))
 
 
-def clean_cell(c: Column) -> Column:
-    """Trim, drop one pair of surrounding double quotes, and map the null tokens to null."""
-    unquoted = F.regexp_replace(strip_ws(c), r'^"(.*)"$', "$1")
-    return F.when(~unquoted.isin(spec.FEED_NULL_TOKENS), unquoted)
+def clean_cells(cells: Column) -> Column:
+    """Trim every cell, drop one pair of surrounding double quotes, and map the null tokens to null."""
+    # Two steps, because a function of array elements computes an expression as often as it names it.
+    unquoted = F.transform(cells, lambda c: F.regexp_replace(strip_ws(c), r'^"(.*)"$', "$1"))
+    return F.transform(unquoted, lambda c: F.when(~c.isin(spec.FEED_NULL_TOKENS), c))
 
 
 def parse_value(c: Column, kind: str) -> Column:
@@ -112,22 +113,25 @@ def classify(feed: DataFrame, header_lines: DataFrame | None = None) -> DataFram
     """Every data line (after line 1) with its kind (blank, field_count, bad_listing_id, row) and parsed cells.
 
     ``header_lines`` supplies the header rows when they are kept apart from
-    the lines, as in a stream.  The work is staged in three projections (split, clean, parse) so each cell
+    the lines, as in a stream; ``has_header`` tells whether a line's file has one.
+    The work is staged in projections (split, clean, parse) so each cell
     expression is computed once and the generated code stays compact.
     """
     lines = feed.filter(F.col("line_no") > 1)
     hdr = headers(feed if header_lines is None else header_lines)
-    joined = lines.join(hdr, "file_name", "left")
-    text = F.regexp_replace("line", "\r$", "")
-    split_ = joined.select(
+    joined = lines.join(hdr.withColumn("has_header", F.lit(True)), "file_name", "left")
+    text = joined.withColumn("_text", F.regexp_replace("line", "\r$", "")).withColumn("_cells", F.split("_text", ";", -1))
+    split_ = text.select(
         "file_name",
         "line_no",
         "received_at",
         "line",
+        "has_header",
         "header_fields",
-        text.alias("_text"),
-        F.transform(F.split(text, ";", -1), clean_cell).alias("_clean"),
-        F.size(F.split(text, ";", -1)).alias("_fields"),
+        "_text",
+        # without a header no cell has a name, so none is read
+        F.when(F.col("header_fields").isNotNull(), clean_cells(F.col("_cells"))).alias("_clean"),
+        F.size("_cells").alias("_fields"),
         *[F.col(f"_pos_{f}") for f in spec.FEED_FIELDS],
     )
 
@@ -135,7 +139,7 @@ def classify(feed: DataFrame, header_lines: DataFrame | None = None) -> DataFram
         pos = F.col(f"_pos_{f}")
         return F.when(pos > 0, F.try_element_at(F.col("_clean"), pos))
 
-    base = ["file_name", "line_no", "received_at", "line", "header_fields", "_text", "_fields"]
+    base = ["file_name", "line_no", "received_at", "line", "has_header", "header_fields", "_text", "_fields"]
     raw = split_.select(*base, *[cell(f).alias(f"_r_{f}") for f in spec.FEED_FIELDS])
     parsed = raw.select(
         *base,
@@ -155,6 +159,7 @@ def classify(feed: DataFrame, header_lines: DataFrame | None = None) -> DataFram
         "line_no",
         "received_at",
         "line",
+        F.coalesce("has_header", F.lit(False)).alias("has_header"),
         kind.alias("kind"),
         *[F.col(f"_p_{f}") for f in spec.FEED_FIELDS],
         bad.cast("int").alias("bad_cells"),

@@ -199,14 +199,14 @@ class FeedBatchWriter:
         return os.path.join(self.path("waiting"), f"batch_id={batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("file_name", "line_no", "received_at", "line").persist()
+        batch = batch.select("file_name", "line_no", "received_at", "line")
+        if batch_id > 0:
+            batch = batch.unionByName(self.spark.read.schema(HEADERS_DDL).parquet(self.waiting(batch_id - 1)))
+        batch = batch.persist()
         # headers first, so this batch's lines see them through the store
         arrived = batch.filter(F.col("line_no") == 1).withColumn("day", _arrival_day())
         io.write_batch(arrived, self.path("headers"), batch_id, ("day",))
         lines = batch.filter(F.col("line_no") > 1)
-        if batch_id > 0:
-            lines = lines.unionByName(self.spark.read.schema(HEADERS_DDL).parquet(self.waiting(batch_id - 1)))
-        lines = lines.persist()
         days = [row["day"] for row in lines.select(_arrival_day().alias("day")).distinct().collect()]
         header_lines = (
             io.read_batches(self.spark, self.path("headers"), f"{HEADERS_DDL}, day STRING")
@@ -214,10 +214,11 @@ class FeedBatchWriter:
             .drop("batch_id", "day")
             .dropDuplicates(["file_name"])
         )
+        parsed = feed_source.classify(lines, header_lines).persist()
         # A folder of its own per batch: writing into one that cached lines were read from would drop them.
-        lines.join(header_lines, "file_name", "left_anti").write.mode("overwrite").parquet(self.waiting(batch_id))
-        ready = lines.join(header_lines, "file_name", "left_semi")
-        classified = feed_source.classify(ready, header_lines).persist()
+        waiting = parsed.filter(~F.col("has_header")).select("file_name", "line_no", "received_at", "line")
+        waiting.write.mode("overwrite").parquet(self.waiting(batch_id))
+        classified = parsed.filter("has_header")
         rows = feed_source.typed_rows(classified)
         io.write_batch(rows, self.path("rows"), batch_id)
         io.write_batch(feed_source.quarantined(classified), self.path("quarantine"), batch_id)
@@ -227,8 +228,7 @@ class FeedBatchWriter:
             keep = ("file_name", "line_no", "listing_id")
             kept = prepare.prepare_unlabelled(rows, keep=keep)
             io.write_batch(score.value_listings(kept, self.model, keep=keep), self.path("estimates"), batch_id)
-        classified.unpersist()
-        lines.unpersist()
+        parsed.unpersist()
         batch.unpersist()
 
 
